@@ -33,6 +33,40 @@ SNAPSHOT_COLUMNS = ["asof_date", "isin", "date", "earliest_date", "prev_date", "
 RAW_COLUMNS = REQUIRED_COLUMNS["holdings_history"]
 
 
+# Reference SQL (DuckDB) for queries plain SQL can state; tests compare the jobs with it.
+# Distinct (instrument, isin) pairs and the ISIN the snapshots resolve each to.
+ISIN_RESOLUTION_SQL = r"""
+SELECT instrument, isin,
+       coalesce(nullif(upper(trim(isin, E' \t\n\r\x0B\x0C ')), ''),
+                upper(trim(instrument, E' \t\n\r\x0B\x0C '))) AS resolved_isin,
+       coalesce(nullif(upper(trim(isin, E' \t\n\r\x0B\x0C ')), ''),
+                upper(trim(instrument, E' \t\n\r\x0B\x0C ')))
+         <> upper(trim(instrument, E' \t\n\r\x0B\x0C ')) AS differs,
+       count(*) AS rows
+FROM holdings_history GROUP BY instrument, isin
+"""
+
+# Investor types as stored, with trimmed text, blankness, rows and distinct instruments.
+INVESTOR_TYPE_PROFILE_SQL = r"""
+SELECT investor_type, trim(investor_type, E' \t\n\r\x0B\x0C ') AS trimmed,
+       coalesce(trim(investor_type, E' \t\n\r\x0B\x0C ') = '', false) AS is_blank,
+       count(*) AS rows, count(DISTINCT instrument) AS instruments
+FROM holdings_history GROUP BY investor_type
+"""
+
+# Per period: rows, distinct rows, repeated distinct rows and surplus copies.
+HOLDINGS_DUPLICATE_AUDIT_SQL = r"""
+WITH copies AS (
+  SELECT period_date, count(*) AS c FROM holdings_history
+  GROUP BY instrument, period_date, isin, holdings_date, earliest_holdings_date,
+           prev_holdings_date, cons_filing_date, investor_type, shares_held, fetched_at)
+SELECT period_date, CAST(sum(c) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       count(*) FILTER (WHERE c > 1) AS duplicate_groups,
+       CAST(sum(c) - count(*) AS BIGINT) AS extra_rows
+FROM copies GROUP BY period_date
+"""
+
+
 # Canonical table ---------------------------------------------------------------------------
 
 def normalize_holdings(history: DataFrame) -> DataFrame:

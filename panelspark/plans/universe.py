@@ -16,6 +16,26 @@ REQUEST_BATCH_SIZE = 20
 REPORT_URL_TEMPLATE = "https://example.com/reports?id=%s"
 
 
+# Reference SQL (DuckDB) for queries plain SQL can state; tests compare the jobs with it.
+# Report-request URLs, one per listed non-empty identifier.
+REPORT_REQUEST_MANIFEST_SQL = r"""
+SELECT list_row, trim(company_id, E' \t\n\r\x0B\x0C ') AS company_id,
+       'https://example.com/reports?id=' || trim(company_id, E' \t\n\r\x0B\x0C ') AS url
+FROM company_ids
+WHERE company_id IS NOT NULL AND trim(company_id, E' \t\n\r\x0B\x0C ') <> ''
+"""
+
+# Cleaned, distinct, well-formed ISINs with the first list row giving each.
+LOAD_UNIVERSE_SQL = r"""
+SELECT upper(trim(raw_isin, E' \t\n\r\x0B\x0C ')) AS isin, min(list_row) AS first_row
+FROM isin_universe
+WHERE raw_isin IS NOT NULL
+  AND regexp_full_match(upper(trim(raw_isin, E' \t\n\r\x0B\x0C ')),
+                        '[A-Z]{2}[A-Z0-9]{9}[0-9]')
+GROUP BY 1
+"""
+
+
 def clean_universe(raw: DataFrame, id_col: str = "raw_isin", order_col: str = "list_row") -> DataFrame:
     """Distinct well-formed ISINs (trimmed, upper-cased) with the first list row giving each."""
     isin = normalize_id(id_col)
