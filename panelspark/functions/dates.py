@@ -19,30 +19,32 @@ US_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 MONTH_NAME_DATE = r"\A(" + "|".join(MONTH_ABBREVIATIONS) + r")-([0-9]{2})-([0-9]{4})\z"
 
 
-def _group(t: Column, pattern: str, idx: int) -> Column:
-    return F.nullif(F.regexp_extract(t, pattern, idx), F.lit("")).cast("int")
+def _int(c: Column) -> Column:
+    return c.try_cast("int")
 
 
 def parse_date_text(c: Column | str) -> Column:
     """Trimmed text as TIMESTAMP_NTZ, trying ISO, then M/d/yyyy, then MMM-dd-yyyy; else null.
 
-    The parts are extracted with anchored patterns and assembled with
-    ``try_make_timestamp_ntz``, so impossible dates (2019-02-30) give null and the result does
-    not depend on the session time zone.
+    One anchored pattern per layout checks the shape; the parts are then cut out by position
+    (or split on '/') and assembled with ``try_make_timestamp_ntz``, so impossible dates
+    (2019-02-30) give null and the result does not depend on the session time zone.
     """
     t = trim_edges(c)
     zero = F.lit(0)
+    has_time = F.length(t) > 10
     iso = F.try_make_timestamp_ntz(
-        _group(t, ISO_DATE, 1), _group(t, ISO_DATE, 2), _group(t, ISO_DATE, 3),
-        F.coalesce(_group(t, ISO_DATE, 4), zero), F.coalesce(_group(t, ISO_DATE, 5), zero),
-        F.coalesce(_group(t, ISO_DATE, 6), zero))
-    us = F.try_make_timestamp_ntz(
-        _group(t, US_DATE, 3), _group(t, US_DATE, 1), _group(t, US_DATE, 2), zero, zero, zero)
+        _int(F.substring(t, 1, 4)), _int(F.substring(t, 6, 2)), _int(F.substring(t, 9, 2)),
+        F.when(has_time, _int(F.substring(t, 12, 2))).otherwise(zero),
+        F.when(has_time, _int(F.substring(t, 15, 2))).otherwise(zero),
+        F.when(has_time, _int(F.substring(t, 18, 2))).otherwise(zero))
+    parts = F.split(t, "/")
+    us = F.try_make_timestamp_ntz(_int(F.get(parts, 2)), _int(F.get(parts, 0)),
+                                  _int(F.get(parts, 1)), zero, zero, zero)
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
-                             F.regexp_extract(t, MONTH_NAME_DATE, 1)).cast("int")
-    named = F.try_make_timestamp_ntz(
-        _group(t, MONTH_NAME_DATE, 3), F.nullif(month, F.lit(0)), _group(t, MONTH_NAME_DATE, 2),
-        zero, zero, zero)
+                             F.substring(t, 1, 3)).cast("int")
+    named = F.try_make_timestamp_ntz(_int(F.substring(t, 8, 4)), month,
+                                     _int(F.substring(t, 5, 2)), zero, zero, zero)
     return (F.when(t.rlike(ISO_DATE), iso)
             .when(t.rlike(US_DATE), us)
             .when(t.rlike(MONTH_NAME_DATE), named))

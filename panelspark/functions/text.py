@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing whitespace, Unicode spaces (tabs, no-break spaces) included.
-# Spark's trim() only removes ASCII spaces, so identifiers and labels use this pattern.
+# Leading or trailing whitespace, Unicode spaces (tabs, no-break spaces) included, as a pattern.
 EDGE_SPACE = r"(?U)^\s+|\s+$"
 # Any run of whitespace, newlines included.
 WHITESPACE_RUN = r"(?U)\s+"
+# The Unicode White_Space characters (what EDGE_SPACE strips): tab to carriage return, space,
+# next line, no-break space, ogham space, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c: Column | str) -> Column:
@@ -17,8 +21,12 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_edges(c: Column | str) -> Column:
-    """Strip outer whitespace of any kind; null stays null."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    """Strip outer whitespace of any kind; null stays null.
+
+    Spark's one-argument trim() removes only ASCII spaces; trimming the explicit White_Space
+    set is a character scan, much cheaper than the equivalent regular expression.
+    """
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def collapse_whitespace(c: Column | str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from panelspark.operators.ranking import assign_chunks, row_number_within
 from panelspark.plans import filings, financials, holdings, year_panel
 from panelspark.plans.universe import universe_of
-from panelspark.session import local_path, work_dir
+from panelspark.session import local_path, ship_package, work_dir
 from panelspark.sinks.stata import stata_names, write_dta_files
 from panelspark.sinks.xlsx_writer import MAX_SHEET_ROWS, write_workbook
 
@@ -61,6 +61,7 @@ def snapshot_export_files(snapshots: DataFrame, by_type: DataFrame, out_dir: str
 
 
 def _write_bytype(bt: DataFrame, out_dir: str, names: dict[str, str]) -> DataFrame:
+    ship_package(bt.sparkSession)
     folder = local_path(out_dir)
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -122,6 +123,7 @@ def write_consolidated_workbook(cells: DataFrame, out_dir: str,
     (``<base>_<k>.xlsx``), each holding part k of every sheet. Returns, per sheet in
     first-file order: sheet, sheet_pos, data_rows, columns.
     """
+    ship_package(cells.sparkSession)
     sheets = filings.first_file_sheets(cells).select("sheet", "sheet_pos")
     columns = filings.consolidated_columns(cells)
     # Headers only: at most one row per sheet and column reaches the driver.
@@ -178,6 +180,7 @@ def write_panel_workbooks(panel: DataFrame, out_dir: str, marker: str = ".") ->
     Above 2^20 - 1 rows a file's panel is split into numbered workbooks.
     Returns (file_name, rows).
     """
+    ship_package(panel.sparkSession)
     limit = MAX_SHEET_ROWS - 1
     rendered = panel.withColumn("value_text", F.coalesce(
         year_panel.plain_decimal(F.col("value")), F.lit(marker)))

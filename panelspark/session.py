@@ -24,7 +24,8 @@ def build_session(master: str = "local[8]", app_name: str = "panelspark",
     """A session with the recommended settings, for local runs and tests."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -65,3 +66,33 @@ def work_dir(spark: SparkSession, job: str) -> str:
 def local_path(path: str) -> str:
     """A filesystem path for Python code on executors (strips a 'file:' scheme)."""
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+_SHIPPED: dict[tuple[int, str], bool] = {}
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a package importable by the session's Python workers (once per session).
+
+    Jobs that run Python on executors (decoding, file writers, lookups) pickle references to
+    functions of this package; the package is zipped on the driver and handed to
+    ``addPyFile``, which distributes it to every executor.
+    """
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    key = (id(spark.sparkContext), package_dir)
+    if _SHIPPED.get(key):
+        return
+    parent, name = os.path.split(package_dir)
+    folder = tempfile.mkdtemp(prefix="panelspark-ship-")
+    archive = os.path.join(folder, f"{name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED[key] = True

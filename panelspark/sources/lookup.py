@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from panelspark.session import ship_package
+
 STATUS_FIELDS = [T.StructField("attempts", T.IntegerType()),
                  T.StructField("status", T.StringType()),
                  T.StructField("last_error", T.StringType())]
@@ -49,6 +51,7 @@ def batched_lookup(requests: DataFrame, fetch: Callable, reply_schema: T.StructT
     ``last_error``, then the ``reply_schema`` fields (null on the status row of a failed
     request).
     """
+    ship_package(requests.sparkSession)
     request_fields = [f for f in requests.schema.fields if f.name != keys_col]
     out_schema = T.StructType(request_fields + STATUS_FIELDS + list(reply_schema.fields))
     request_names = [f.name for f in request_fields]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.text import base_name
+from panelspark.session import ship_package
 
 CELL_SCHEMA = "_file string, _sheet string, _sheet_pos int, _row bigint, cells array<string>"
 # Matches .xlsx in any letter case; binaryFile's glob is case-sensitive.
@@ -62,6 +63,7 @@ def decode_workbooks(spark: SparkSession, folder: str, glob: str = XLSX_GLOB) ->
     ``_file`` is the path relative to ``folder``; ``_row`` is the row number written in the
     sheet, so blank rows keep their place.
     """
+    ship_package(spark)
     root = folder[len("file:"):] if folder.startswith("file:") else folder
     root = root.rstrip("/") + "/"
     files = list_workbooks(spark, folder, glob).select("path", "content")

@@ -26,16 +26,29 @@ def _replace_year(df: DataFrame, path: str, year: int) -> None:
 
 def refresh_years(spark: SparkSession, history: DataFrame, universe: DataFrame, years: list[int],
                   out_dir: str) -> None:
-    """Recompute snapshots, totals and status of ``years`` and replace their partitions."""
-    for year in sorted(years):
-        if not FIRST_YEAR <= year <= LAST_YEAR:
-            continue
-        rows = history.where(F.year("period_date") == year)
-        snaps = holdings_snapshots(rows, universe, year, year).checkpoint(eager=True)
-        status = snapshot_year_status(rows, universe, year, year, snapshots=snaps)
-        _replace_year(snaps, f"{out_dir}/snapshots", year)
-        _replace_year(holdings_by_type(snaps), f"{out_dir}/by_type", year)
-        _replace_year(status, f"{out_dir}/status", year)
+    """Recompute snapshots, totals and status of ``years`` and replace their partitions.
+
+    All touched years are computed in one plan and written with dynamic partition overwrite;
+    a touched year whose snapshot came out empty (it failed) has its old partitions replaced
+    by an empty one, so no stale rows survive.
+    """
+    years = sorted(y for y in set(years) if FIRST_YEAR <= y <= LAST_YEAR)
+    if not years:
+        return
+    rows = history.where(F.year("period_date").isin(years))
+    snaps = holdings_snapshots(rows, universe).checkpoint(eager=True)
+    status = snapshot_year_status(rows, universe, snapshots=snaps).where(
+        F.year("asof_date").isin(years))
+    by_type = holdings_by_type(snaps)
+    for table, df in (("snapshots", snaps), ("by_type", by_type), ("status", status)):
+        (df.withColumn("asof_year", F.year("asof_date")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("asof_year")
+         .parquet(f"{out_dir}/{table}"))
+    written = {r[0] for r in snaps.select(F.year("asof_date")).distinct().collect()}
+    for year in years:
+        if year not in written:
+            for table, df in (("snapshots", snaps), ("by_type", by_type)):
+                _replace_year(df, f"{out_dir}/{table}", year)
 
 
 def start_snapshot_refresh(stream: DataFrame, universe: DataFrame, out_dir: str, checkpoint: str):
