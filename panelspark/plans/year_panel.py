@@ -63,12 +63,34 @@ def classify_year_header(cells: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_
         F.when(role == "year", year).alias("year"))
 
 
-def _header_summary(header: DataFrame) -> DataFrame:
-    is_key = (F.col("role") == "metadata") & (F.lower("label") == "isin")
-    return header.groupBy("source_file").agg(
-        F.count(F.when(F.col("role") == "year", 1)).alias("year_columns"),
-        F.count_distinct(F.when(F.col("role") == "year", F.col("year"))).alias("distinct_years"),
-        F.min(F.when(is_key, F.col("position"))).alias("key_pos"))
+def _file_headers(cells: DataFrame, lo: int, hi: int) -> DataFrame:
+    """One row per code sheet with its classified columns and header facts.
+
+    Columns: source_file, max_row, columns ARRAY<STRUCT<position, label, role, year>> in
+    position order, key_pos, year_columns, distinct_years. A single aggregation over rows 0 and
+    2 plus one over row numbers; every later fact is an array function on this row.
+    """
+    header = classify_year_header(cells, lo, hi)
+    per_file = header.groupBy("source_file").agg(F.array_sort(F.collect_list(
+        F.struct("position", "label", "role", "year"))).alias("columns"))
+    rows = first_sheets(cells).groupBy(F.col("_file").alias("source_file")).agg(
+        F.max("_row").alias("max_row"))
+    cols = F.coalesce(F.col("columns"), F.array().cast(
+        "array<struct<position:int,label:string,role:string,year:int>>"))
+    years = F.filter(cols, lambda c: c["role"] == "year")
+    keys = F.filter(cols, lambda c: (c["role"] == "metadata") & (F.lower(c["label"]) == "isin"))
+    return rows.join(per_file, "source_file", "left").select(
+        "source_file", "max_row", cols.alias("columns"),
+        F.get(keys, 0)["position"].alias("key_pos"),
+        F.size(years).alias("year_columns"),
+        F.size(F.array_distinct(F.transform(years, lambda c: c["year"]))).alias("distinct_years"))
+
+
+def _error_column() -> Column:
+    return (F.when(F.col("max_row") < 3, "too_few_rows")
+            .when(F.col("year_columns") == 0, "no_year_column")
+            .when(F.col("key_pos").isNull(), "no_isin_column")
+            .when(F.col("year_columns") > F.col("distinct_years"), "repeated_year"))
 
 
 def balanced_panel_file_status(cells: DataFrame, header: DataFrame | None = None,
@@ -78,25 +100,15 @@ def balanced_panel_file_status(cells: DataFrame, header: DataFrame | None = None
     Checks in order: too_few_rows, no_year_column, no_isin_column, repeated_year.
     Columns: source_file, ok, error, year_columns, data_rows.
     """
-    header = header if header is not None else classify_year_header(cells, lo, hi)
-    sheets = first_sheets(cells)
-    summary = _header_summary(header)
-    files = sheets.groupBy("_file").agg(F.max("_row").alias("max_row")).withColumnRenamed(
-        "_file", "source_file")
-    keyed = (sheets.where(F.col("_row") >= 3)
-             .join(summary.select(F.col("source_file").alias("_file"), "key_pos"), "_file")
+    files = _file_headers(cells, lo, hi)
+    keyed = (first_sheets(cells).where(F.col("_row") >= 3)
+             .join(files.select(F.col("source_file").alias("_file"), "key_pos"), "_file")
              .where(F.get(F.col("cells"), F.col("key_pos")).isNotNull())
-             .groupBy("_file").agg(F.count(F.lit(1)).alias("data_rows"))
-             .withColumnRenamed("_file", "source_file"))
-    status = files.join(summary, "source_file", "left").join(keyed, "source_file", "left")
-    year_columns = F.coalesce(F.col("year_columns"), F.lit(0))
-    error = (F.when(F.col("max_row") < 3, "too_few_rows")
-             .when(year_columns == 0, "no_year_column")
-             .when(F.col("key_pos").isNull(), "no_isin_column")
-             .when(year_columns > F.col("distinct_years"), "repeated_year"))
-    return status.select(
+             .groupBy(F.col("_file").alias("source_file")).agg(F.count(F.lit(1)).alias("data_rows")))
+    error = _error_column()
+    return files.join(keyed, "source_file", "left").select(
         "source_file", error.isNull().alias("ok"), error.alias("error"),
-        year_columns.cast("int").alias("year_columns"),
+        F.col("year_columns").cast("int").alias("year_columns"),
         F.coalesce(F.col("data_rows"), F.lit(0)).cast("bigint").alias("data_rows"))
 
 
@@ -108,25 +120,19 @@ def panel_layout(cells: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) ->
     metadata_columns (metadata positions other than the key, repeats counted).
     One row per file, so later joins against data rows stay cheap.
     """
-    header = classify_year_header(cells, lo, hi)
-    status = balanced_panel_file_status(cells, header, lo, hi).where("ok").select("source_file")
-    summary = _header_summary(header).select("source_file", "key_pos")
-    h = header.join(summary, "source_file").join(status, "source_file", "left_semi")
-    meta = h.where((F.col("role") == "metadata") & (F.col("position") != F.col("key_pos")))
-    first_meta = meta.groupBy("source_file", "label").agg(F.min("position").alias("position"))
-    meta_arrays = first_meta.groupBy("source_file").agg(
-        F.array_sort(F.collect_list(F.struct("position", "label"))).alias("metadata"))
-    meta_counts = meta.groupBy("source_file").agg(F.count(F.lit(1)).alias("metadata_columns"))
-    year_arrays = h.where(F.col("role") == "year").groupBy("source_file").agg(
-        F.array_sort(F.collect_list(F.struct("position", "year"))).alias("years"))
-    return (summary.join(status, "source_file", "left_semi")
-            .join(year_arrays, "source_file")
-            .join(meta_arrays, "source_file", "left")
-            .join(meta_counts, "source_file", "left")
-            .select("source_file", "key_pos", "years",
-                    F.coalesce("metadata", F.array().cast(
-                        "array<struct<position:int,label:string>>")).alias("metadata"),
-                    F.coalesce("metadata_columns", F.lit(0)).cast("int").alias("metadata_columns")))
+    files = _file_headers(cells, lo, hi).where(_error_column().isNull())
+    meta = F.filter("columns", lambda c: (c["role"] == "metadata")
+                    & (c["position"] != F.col("key_pos")))
+    labels = F.array_distinct(F.transform(meta, lambda c: c["label"]))
+    first_meta = F.transform(labels, lambda lab: F.struct(
+        F.array_min(F.transform(F.filter(meta, lambda c: c["label"] == lab),
+                                lambda c: c["position"])).alias("position"),
+        lab.alias("label")))
+    years = F.transform(F.filter("columns", lambda c: c["role"] == "year"),
+                        lambda c: F.struct(c["position"].alias("position"), c["year"].alias("year")))
+    return files.select("source_file", "key_pos", years.alias("years"),
+                        F.array_sort(first_meta).alias("metadata"),
+                        F.size(meta).cast("int").alias("metadata_columns"))
 
 
 def data_rows(cells: DataFrame, layout: DataFrame) -> DataFrame:
