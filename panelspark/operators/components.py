@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.session import materialize
+
 
 def connected_components(edges: DataFrame, node_col: str = "node", token_col: str = "token",
                          max_rounds: int = 100) -> DataFrame:
@@ -19,18 +21,18 @@ def connected_components(edges: DataFrame, node_col: str = "node", token_col: st
     ``edges`` holds (node, token) pairs; a node without tokens needs a row with a null token.
     """
     e = edges.select(F.col(node_col).alias("node"), F.col(token_col).alias("token")).distinct()
-    e = e.checkpoint(eager=True)
+    e = materialize(e)
     links = e.where(F.col("token").isNotNull())
-    labels = e.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    labels = materialize(e.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         token_label = (links.join(labels, "node").groupBy("token")
                        .agg(F.min("label").alias("tlabel")))
         proposed = (links.join(token_label, "token").groupBy("node")
                     .agg(F.min("tlabel").alias("plabel")))
-        updated = (labels.join(proposed, "node", "left")
-                   .select("node", F.least("label", F.coalesce("plabel", "label")).alias("label"),
-                           (F.col("plabel") < F.col("label")).alias("_changed"))
-                   .checkpoint(eager=True))
+        updated = materialize(
+            labels.join(proposed, "node", "left")
+            .select("node", F.least("label", F.coalesce("plabel", "label")).alias("label"),
+                    (F.col("plabel") < F.col("label")).alias("_changed")))
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

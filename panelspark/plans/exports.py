@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from panelspark.operators.ranking import assign_chunks, row_number_within
 from panelspark.plans import filings, financials, holdings, year_panel
 from panelspark.plans.universe import universe_of
-from panelspark.session import local_path, ship_package, work_dir
+from panelspark.session import local_path, materialize, ship_package, work_dir
 from panelspark.sinks.stata import stata_names, write_dta_files
 from panelspark.sinks.xlsx_writer import MAX_SHEET_ROWS, write_workbook
 
@@ -57,7 +57,7 @@ def snapshot_export_files(snapshots: DataFrame, by_type: DataFrame, out_dir: str
     manifest = (snap_files.withColumn("kind", F.lit("snapshot"))
                 .unionByName(bt_files.withColumn("kind", F.lit("bytype"))))
     year = F.regexp_extract("file_name", r"SharesHeld([0-9]{4})", 1).cast("int")
-    return manifest.select(year.alias("year"), "file_name", "kind", "rows").checkpoint(eager=True)
+    return materialize(manifest.select(year.alias("year"), "file_name", "kind", "rows"))
 
 
 def _write_bytype(bt: DataFrame, out_dir: str, names: dict[str, str]) -> DataFrame:
@@ -108,9 +108,9 @@ def write_financial_panel_chunks(panel: DataFrame, out_dir: str,
     firsts = chunked.groupBy("_file_name", "chunk").agg(
         F.min_by("company_name", "row_number").alias("first_company_name"),
         F.max_by("company_name", "row_number").alias("last_company_name"))
-    return files.join(firsts.withColumnRenamed("_file_name", "file_name"), "file_name").select(
-        F.col("chunk").cast("int"), "file_name", "rows", "first_company_name",
-        "last_company_name").checkpoint(eager=True)
+    return materialize(files.join(firsts.withColumnRenamed("_file_name", "file_name"), "file_name")
+                       .select(F.col("chunk").cast("int"), "file_name", "rows",
+                               "first_company_name", "last_company_name"))
 
 
 # Workbooks -------------------------------------------------------------------------------
@@ -165,7 +165,7 @@ def write_consolidated_workbook(cells: DataFrame, out_dir: str,
 
     parts = numbered.withColumn("_parts", F.coalesce(parts_total, F.lit(1)))
     written = parts.groupBy("_part").applyInPandas(write, "file_name string, rows long")
-    written.checkpoint(eager=True)
+    materialize(written)
     counts = rows.groupBy("sheet").agg(F.count(F.lit(1)).alias("data_rows"))
     ncols = columns.groupBy("sheet").agg(F.count(F.lit(1)).cast("int").alias("columns"))
     return (sheets.join(counts, "sheet", "left").join(ncols, "sheet", "left")
@@ -209,8 +209,8 @@ def write_panel_workbooks(panel: DataFrame, out_dir: str, marker: str = ".") ->
                        [("Sheet1", [(0, header)] + [(i, r) for i, r in enumerate(body, 1)])])
         return pd.DataFrame({"file_name": [name], "rows": [len(pdf)]})
 
-    return tagged.groupBy("source_file", "_part").applyInPandas(
-        write, "file_name string, rows long").checkpoint(eager=True)
+    return materialize(tagged.groupBy("source_file", "_part").applyInPandas(
+        write, "file_name string, rows long"))
 
 
 def _cell_value(text: str):
@@ -227,7 +227,7 @@ def _cell_value(text: str):
 def run_snapshot_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     history = holdings.history_of(spark, data_dir)
     universe = universe_of(spark, data_dir)
-    snaps = holdings.holdings_snapshots(history, universe).checkpoint(eager=True)
+    snaps = materialize(holdings.holdings_snapshots(history, universe))
     return snapshot_export_files(snaps, holdings.holdings_by_type(snaps),
                                  work_dir(spark, "snapshot-export"))
 

@@ -9,7 +9,7 @@ from panelspark.functions.text import normalize_id
 from panelspark.operators.headers import resolve_headers
 from panelspark.plans import financials, holdings, year_panel
 from panelspark.plans.universe import universe_of
-from panelspark.session import work_dir
+from panelspark.session import materialize, work_dir
 from panelspark.sinks.stata import stata_names
 
 
@@ -149,7 +149,7 @@ def run_panel_universe_overlap(spark, data_dir):
 
 def run_impute_panel_gaps(spark, data_dir):
     # The panel feeds three aggregates; materialise it once instead of deriving it three times.
-    panel = year_panel.balanced_panel(year_panel._cells(spark, data_dir)).checkpoint(eager=True)
+    panel = materialize(year_panel.balanced_panel(year_panel._cells(spark, data_dir)))
     return impute_panel_gaps(panel)
 
 

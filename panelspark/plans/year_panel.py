@@ -20,6 +20,7 @@ from panelspark.functions.numbers import parse_number, parse_year
 from panelspark.functions.text import clean_label, normalize_id, trim_edges
 from panelspark.operators.components import connected_components
 from panelspark.operators.ranking import assign_chunks
+from panelspark.session import materialize
 from panelspark.sources.tables import read_table
 
 FIRST_YEAR, LAST_YEAR = 2000, 2024
@@ -196,9 +197,11 @@ def balanced_panel(cells: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR)
     the key when the file has that year's column (repeated keys fan out), else one row with a
     null value. Metadata comes from the key's lowest-numbered data row, nulls included.
     """
-    layout = panel_layout(cells, lo, hi)
+    # The layout (one row per file) and the first rows (one per key) are each read twice
+    # below; materialising them keeps both branches from recomputing the header pipeline.
+    layout = materialize(panel_layout(cells, lo, hi))
     rows = data_rows(cells, layout)
-    firsts = first_row_metadata_struct(rows)
+    firsts = materialize(first_row_metadata_struct(rows))
     observed = (rows.select("source_file", "isin", "cells", "years")
                 .join(firsts, ["source_file", "isin"])
                 .select("source_file", "isin", F.col("first.meta").alias("meta"), "cells",

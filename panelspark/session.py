@@ -96,3 +96,13 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
                     z.write(full, os.path.relpath(full, parent))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED[key] = True
+
+
+def materialize(df):
+    """Write ``df`` to the session's checkpoint folder and return a DataFrame reading it.
+
+    This cuts the lineage (a lost executor no longer recomputes everything upstream) and fixes
+    the rows for plans that read them twice, such as exact numbering by partition offsets.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelspark.plans.holdings import (FIRST_YEAR, LAST_YEAR, RAW_COLUMNS, SNAPSHOT_COLUMNS,
                                        holdings_by_type, holdings_snapshots, snapshot_year_status)
+from panelspark.session import materialize
 from panelspark.streaming.sources import run_to_end
 
 TABLES = ("snapshots", "by_type", "status")
@@ -36,7 +37,7 @@ def refresh_years(spark: SparkSession, history: DataFrame, universe: DataFrame,
     if not years:
         return
     rows = history.where(F.year("period_date").isin(years))
-    snaps = holdings_snapshots(rows, universe).checkpoint(eager=True)
+    snaps = materialize(holdings_snapshots(rows, universe))
     status = snapshot_year_status(rows, universe, snapshots=snaps).where(
         F.year("asof_date").isin(years))
     by_type = holdings_by_type(snaps)
