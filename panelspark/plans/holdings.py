@@ -66,6 +66,42 @@ SELECT period_date, CAST(sum(c) AS BIGINT) AS rows, count(*) AS distinct_rows,
 FROM copies GROUP BY period_date
 """
 
+# Distinct share texts that are not finite plain decimals, with their counts.
+SHARES_PARSE_FAILURES_SQL = r"""
+SELECT shares_held AS text, count(*) AS occurrences
+FROM holdings_history
+WHERE shares_held IS NOT NULL
+GROUP BY shares_held
+HAVING NOT regexp_full_match(trim(shares_held, E' \t\n\r\x0B\x0C '),
+                             '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    OR coalesce(NOT isfinite(TRY_CAST(trim(shares_held, E' \t\n\r\x0B\x0C ') AS DOUBLE)), true)
+"""
+
+# Per period: rows, first and last fetch, lower-median and maximum delay, rows after the next
+# quarter end.
+ARRIVAL_DELAY_PROFILE_SQL = r"""
+WITH d AS (
+  SELECT period_date, fetched_at,
+         date_diff('day', period_date, CAST(fetched_at AS DATE)) AS delay,
+         last_day(make_date(year(period_date), quarter(period_date) * 3, 1)) AS qe
+  FROM holdings_history)
+SELECT period_date, count(*) AS rows, min(fetched_at) AS first_fetched_at,
+       max(fetched_at) AS last_fetched_at,
+       CAST(quantile_disc(delay, 0.5) AS INTEGER) AS median_delay_days,
+       CAST(max(delay) AS INTEGER) AS max_delay_days,
+       count(*) FILTER (WHERE CAST(fetched_at AS DATE) >=
+           CASE WHEN qe > period_date THEN qe ELSE last_day(qe + INTERVAL 3 MONTH) END)
+         AS rows_after_next_period
+FROM d GROUP BY period_date
+"""
+
+# Instruments holding at least 1% of all rows, counted exactly.
+HEAVY_HITTER_INSTRUMENTS_SQL = r"""
+WITH c AS (SELECT instrument, count(*) AS n FROM holdings_history GROUP BY instrument),
+     t AS (SELECT count(*) AS total FROM holdings_history)
+SELECT instrument, n AS approx_rows, n / total AS share FROM c, t WHERE n >= 0.01 * total
+"""
+
 
 # Canonical table ---------------------------------------------------------------------------
 

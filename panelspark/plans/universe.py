@@ -35,6 +35,22 @@ WHERE raw_isin IS NOT NULL
 GROUP BY 1
 """
 
+# Cleaned ISINs in first-seen order, twenty per request batch.
+BATCH_UNIVERSE_REQUESTS_SQL = r"""
+WITH u AS (
+  SELECT upper(trim(raw_isin, E' \t\n\r\x0B\x0C ')) AS isin, min(list_row) AS first_row
+  FROM isin_universe
+  WHERE raw_isin IS NOT NULL
+    AND regexp_full_match(upper(trim(raw_isin, E' \t\n\r\x0B\x0C ')),
+                          '[A-Z]{2}[A-Z0-9]{9}[0-9]')
+  GROUP BY 1),
+r AS (SELECT isin, row_number() OVER (ORDER BY first_row, isin) AS rn FROM u)
+SELECT CAST((rn - 1) // 20 AS INTEGER) AS batch, CAST(count(*) AS INTEGER) AS keys,
+       arg_min(isin, rn) AS first_isin, arg_max(isin, rn) AS last_isin,
+       list(isin ORDER BY rn) AS isins
+FROM r GROUP BY 1
+"""
+
 
 def clean_universe(raw: DataFrame, id_col: str = "raw_isin", order_col: str = "list_row") -> DataFrame:
     """Distinct well-formed ISINs (trimmed, upper-cased) with the first list row giving each."""

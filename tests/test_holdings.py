@@ -116,6 +116,10 @@ TABLES = ("holdings_history", "isin_universe", "company_ids")
     ("holdings_duplicate_audit", h.run_holdings_duplicate_audit, h.HOLDINGS_DUPLICATE_AUDIT_SQL),
     ("report_request_manifest", u.run_report_request_manifest, u.REPORT_REQUEST_MANIFEST_SQL),
     ("load_universe", u.run_load_universe, u.LOAD_UNIVERSE_SQL),
+    ("shares_parse_failures", h.run_shares_parse_failures, h.SHARES_PARSE_FAILURES_SQL),
+    ("arrival_delay_profile", h.run_arrival_delay_profile, h.ARRIVAL_DELAY_PROFILE_SQL),
+    ("heavy_hitter_instruments", h.run_heavy_hitter_instruments, h.HEAVY_HITTER_INSTRUMENTS_SQL),
+    ("batch_universe_requests", u.run_batch_universe_requests, u.BATCH_UNIVERSE_REQUESTS_SQL),
 ])
 def test_against_reference_sql(spark, data_root, name, job, sql):
     folder = os.path.join(data_root, "sf0.01")
