@@ -23,7 +23,8 @@ from panelspark.functions.text import coalesce_id, normalize_id, trim_edges
 from panelspark.operators.checks import require_columns
 from panelspark.operators.latest import latest_per_key
 from panelspark.plans.universe import universe_of
-from panelspark.sources.tables import read_table, REQUIRED_COLUMNS
+from panelspark.session import materialize
+from panelspark.sources.tables import REQUIRED_COLUMNS, read_table
 
 FIRST_YEAR, LAST_YEAR = 2000, 2024
 CANONICAL_COLUMNS = ["instrument", "period_date", "isin", "holdings_date", "earliest_date",
@@ -333,15 +334,24 @@ def fallback_quarter_rows(history: DataFrame, universe: DataFrame, lo: int = FIR
                            "investor_type", "shares_held", "fetched_at")
 
 
-def _typed_selection(history: DataFrame, universe: DataFrame, lo: int, hi: int) -> DataFrame:
+def snapshot_inputs(history: DataFrame, universe: DataFrame, lo: int = FIRST_YEAR,
+                    hi: int = LAST_YEAR) -> DataFrame:
+    """The typed rows every snapshot year starts from, materialised once.
+
+    Universe rows of each year's selection (year-end rows, or all the year's rows when it has
+    none) with parsed dates and shares and the resolved ISIN. Every snapshot output and status
+    check is an aggregate or join over this table, so the raw history is read once for the
+    selection (plus a two-column pass for the year-end flags), not once per consumer.
+    """
     s = _selected_rows(history, universe, lo, hi)
-    return s.select(
+    typed = s.select(
         "asof_date", "used_fallback", coalesce_id("isin", "instrument").alias("isin"),
         parse_date_text("holdings_date").alias("date"),
         parse_date_text("earliest_holdings_date").alias("earliest_date"),
         parse_date_text("prev_holdings_date").alias("prev_date"),
         parse_date_text("cons_filing_date").alias("cons_filing_date"),
         "investor_type", parse_number("shares_held").alias("shares_held"))
+    return materialize(typed)
 
 
 def _year_checks(typed: DataFrame) -> DataFrame:
@@ -360,9 +370,9 @@ def _error(input_rows: Column, valued: Column, typed: Column) -> Column:
 
 
 def holdings_snapshots(history: DataFrame, universe: DataFrame, lo: int = FIRST_YEAR,
-                       hi: int = LAST_YEAR) -> DataFrame:
+                       hi: int = LAST_YEAR, typed: DataFrame | None = None) -> DataFrame:
     """Year-end snapshots for ``lo``..``hi`` over the universe, failed years left out."""
-    typed = _typed_selection(history, universe, lo, hi)
+    typed = typed if typed is not None else snapshot_inputs(history, universe, lo, hi)
     checks = _year_checks(typed).where(
         _error(F.col("input_rows"), F.col("_valued"), F.col("_typed")).isNull())
     good = typed.join(F.broadcast(checks.select("asof_date", "_dated")), "asof_date")
@@ -374,12 +384,14 @@ def holdings_snapshots(history: DataFrame, universe: DataFrame, lo: int = FIRST_
 
 
 def snapshot_year_status(history: DataFrame, universe: DataFrame, lo: int = FIRST_YEAR,
-                         hi: int = LAST_YEAR, snapshots: DataFrame | None = None) -> DataFrame:
+                         hi: int = LAST_YEAR, snapshots: DataFrame | None = None,
+                         typed: DataFrame | None = None) -> DataFrame:
     """One row per year end: ok, used_fallback, input and output rows, first error."""
     spark = history.sparkSession
-    typed = _typed_selection(history, universe, lo, hi)
+    typed = typed if typed is not None else snapshot_inputs(history, universe, lo, hi)
     checks = _year_checks(typed)
-    snapshots = snapshots if snapshots is not None else holdings_snapshots(history, universe, lo, hi)
+    if snapshots is None:
+        snapshots = holdings_snapshots(history, universe, lo, hi, typed=typed)
     out = snapshots.groupBy("asof_date").agg(F.count(F.lit(1)).alias("output_rows"))
     calendar = spark.range(lo, hi + 1).select(year_end(F.col("id").cast("int")).alias("asof_date"))
     status = calendar.join(checks, "asof_date", "left").join(out, "asof_date", "left")

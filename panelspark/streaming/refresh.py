@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.plans.holdings import (FIRST_YEAR, LAST_YEAR, RAW_COLUMNS, SNAPSHOT_COLUMNS,
-                                       holdings_by_type, holdings_snapshots, snapshot_year_status)
+                                       holdings_by_type, holdings_snapshots, snapshot_inputs,
+                                       snapshot_year_status)
 from panelspark.session import materialize
 from panelspark.streaming.sources import run_to_end
 
@@ -37,8 +38,9 @@ def refresh_years(spark: SparkSession, history: DataFrame, universe: DataFrame,
     if not years:
         return
     rows = history.where(F.year("period_date").isin(years))
-    snaps = materialize(holdings_snapshots(rows, universe))
-    status = snapshot_year_status(rows, universe, snapshots=snaps).where(
+    typed = snapshot_inputs(rows, universe)
+    snaps = materialize(holdings_snapshots(rows, universe, typed=typed))
+    status = snapshot_year_status(rows, universe, snapshots=snaps, typed=typed).where(
         F.year("asof_date").isin(years))
     by_type = holdings_by_type(snaps)
     for table, df in (("snapshots", snaps), ("by_type", by_type), ("status", status)):
