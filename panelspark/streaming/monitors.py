@@ -60,9 +60,10 @@ def hourly_arrival_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # Fetch sessions ----------------------------------------------------------------------------
 
-def _sessionize(rows: DataFrame, start_col: str, end_col: str, gap: str) -> DataFrame:
-    """Assign ``_sid`` to intervals per instrument, merging gaps below ``gap`` (gaps and islands)."""
-    w = Window.partitionBy("instrument").orderBy(start_col, end_col)
+def _sessionize(rows: DataFrame, start_col: str, end_col: str, gap: str,
+                keys: tuple[str, ...] = ("instrument",)) -> DataFrame:
+    """Assign ``_sid`` to intervals per ``keys``, merging gaps below ``gap`` (gaps and islands)."""
+    w = Window.partitionBy(*keys).orderBy(start_col, end_col)
     prev_end = F.max(end_col).over(w.rowsBetween(Window.unboundedPreceding, -1))
     new = prev_end.isNull() | ((F.col(start_col) - prev_end) >= F.expr(f"INTERVAL {gap}"))
     flagged = rows.withColumn("_new", new.cast("int"))
@@ -73,14 +74,20 @@ def _sessionize(rows: DataFrame, start_col: str, end_col: str, gap: str) -> Data
 def start_fetch_sessions(stream: DataFrame, state_dir: str, checkpoint: str, gap: str = SESSION_GAP):
     """Per batch: the batch's own sessions and their distinct periods."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("instrument", "fetched_at", "period_date")
-        s = _sessionize(rows.withColumn("_end", F.col("fetched_at")), "fetched_at", "_end", gap)
-        sessions = s.groupBy("instrument", "_sid").agg(
+        # Sessions are cut per instrument and day, so a busy instrument's rows spread over many
+        # tasks; pieces of one session split at midnight are rejoined by the final merge, which
+        # joins any pieces closer than the gap.
+        rows = batch.select("instrument", "fetched_at", "period_date",
+                            F.to_date("fetched_at").alias("_day"))
+        s = _sessionize(rows.withColumn("_end", F.col("fetched_at")), "fetched_at", "_end", gap,
+                        ("instrument", "_day"))
+        sessions = s.groupBy("instrument", "_day", "_sid").agg(
             F.min("fetched_at").alias("session_start"), F.max("fetched_at").alias("session_end"),
             F.count(F.lit(1)).alias("rows"))
-        periods = s.select("instrument", "_sid", "period_date").distinct().join(
-            sessions.select("instrument", "_sid", "session_start"), ["instrument", "_sid"]).drop("_sid")
-        _overwrite_batch(sessions.drop("_sid"), f"{state_dir}/sessions", batch_id)
+        periods = s.select("instrument", "_day", "_sid", "period_date").distinct().join(
+            sessions.select("instrument", "_day", "_sid", "session_start"),
+            ["instrument", "_day", "_sid"]).drop("_sid", "_day")
+        _overwrite_batch(sessions.drop("_sid", "_day"), f"{state_dir}/sessions", batch_id)
         _overwrite_batch(periods, f"{state_dir}/periods", batch_id)
 
     return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -94,3 +94,23 @@ def test_incremental_refresh_matches_batch(spark, data_root, scratch):
         "asof_date", "ok", "used_fallback", "input_rows", "output_rows", "error")
     batch_status = h.snapshot_year_status(hist, uni).where(F.col("input_rows") > 0)
     assert rows_of(status.where(F.col("input_rows") > 0)) == rows_of(batch_status)
+
+
+def test_session_across_midnight_and_batches(spark, scratch):
+    import datetime as dt
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    base = dt.datetime(2020, 1, 1, 23, 40)
+    # Made-up deliveries: 23:40 and 00:05 (next day) in different files, then 01:00 alone.
+    times = [[base], [base + dt.timedelta(minutes=25)], [base + dt.timedelta(minutes=80)]]
+    for i, ts in enumerate(times):
+        pd.DataFrame({"instrument": ["X"] * len(ts), "period_date": [dt.date(2019, 12, 31)] * len(ts),
+                      "fetched_at": ts}).to_parquet(
+            os.path.join(src, f"holdings_history_{i}.parquet"), index=False, coerce_timestamps="us")
+    st, ck = os.path.join(scratch, "state"), os.path.join(scratch, "ck")
+    run_to_end(monitors.start_fetch_sessions(history_stream(spark, src, max_files_per_trigger=1),
+                                             st, ck))
+    got = sorted((r.session_start, r.session_end, r.rows)
+                 for r in monitors.fetch_sessions(spark, st).collect())
+    assert got == [(base, base + dt.timedelta(minutes=25), 2),
+                   (base + dt.timedelta(minutes=80), base + dt.timedelta(minutes=80), 1)]
