@@ -5,6 +5,8 @@ from panelspark.operators.ranking import assign_chunks, global_row_number
 from panelspark.operators.headers import resolve_headers
 from panelspark.operators.latest import latest_per_key
 from panelspark.operators.components import connected_components
+from panelspark.operators.columns import rename_aliases, select_present
 
 __all__ = ["require_columns", "require_rows", "assign_chunks", "global_row_number",
-           "resolve_headers", "latest_per_key", "connected_components"]
+           "resolve_headers", "latest_per_key", "connected_components", "rename_aliases",
+           "select_present"]

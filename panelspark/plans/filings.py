@@ -110,14 +110,21 @@ def sheet_rows(cells: DataFrame, headers: DataFrame) -> DataFrame:
         filing_year.alias("filing_year"), fields.alias("fields"))
 
 
-def consolidate_filings(cells: DataFrame) -> DataFrame:
-    """One table per sheet of the first workbook, stacked over all processed workbooks.
+def consolidate_filings(cells: DataFrame, scope: str = "first") -> DataFrame:
+    """One table per sheet, stacked over all processed workbooks.
 
+    ``scope='first'`` takes the sheets of the first workbook in path order (sheets only later
+    files hold are ignored); ``scope='all'`` takes every sheet name any workbook holds.
     Columns: sheet, source_file, source_row, company_name, filing_year, fields.
     """
     proc = processed_cells(cells)
-    scope = proc.where(F.col("_file") == first_file(cells)).select("_sheet").distinct()
-    in_scope = proc.join(scope, "_sheet", "left_semi")
+    if scope == "first":
+        sheets = proc.where(F.col("_file") == first_file(cells)).select("_sheet").distinct()
+        in_scope = proc.join(sheets, "_sheet", "left_semi")
+    elif scope == "all":
+        in_scope = proc
+    else:
+        raise ValueError(f"unknown scope {scope!r}; use 'first' or 'all'")
     headers = resolve_headers(in_scope)
     return sheet_rows(in_scope, headers)
 

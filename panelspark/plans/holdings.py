@@ -33,6 +33,20 @@ SNAPSHOT_COLUMNS = ["asof_date", "isin", "date", "earliest_date", "prev_date", "
                     "investor_type", "shares_held", "used_fallback"]
 RAW_COLUMNS = REQUIRED_COLUMNS["holdings_history"]
 
+# Labels a provider reply may use for each holdings field, in order of preference; the
+# history table's own column name comes last.
+PROVIDER_ALIASES = {
+    "instrument": ["Instrument"],
+    "holdings_date": ["TR.HoldingsDate", "Holdings Date", "Date"],
+    "earliest_holdings_date": ["TR.EarliestHoldingsDate", "Earliest Holdings Date"],
+    "prev_holdings_date": ["TR.prevHoldingsDate", "Previous Holdings Date", "Prev Holdings Date"],
+    "cons_filing_date": ["TR.ConsHoldFilingDate", "Consolidated Holdings Filing Date",
+                         "Cons Hold Filing Date"],
+    "shares_held": ["TR.SharesHeld", "Investor Shares Held"],
+    "investor_type": ["TR.InvestorType", "Investor Type", "Investor Type Description"],
+    "isin": ["TR.ISIN", "ISIN", "ISIN Code"],
+}
+
 
 # Reference SQL (DuckDB) for queries plain SQL can state; tests compare the jobs with it.
 # Distinct (instrument, isin) pairs and the ISIN the snapshots resolve each to.
@@ -154,6 +168,31 @@ def read_canonical(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*CANONICAL_COLUMNS)
 
 
+def history_from_reply(reply: DataFrame, period_col: str = "asof_date",
+                       fetched_col: str | None = None) -> DataFrame:
+    """A provider reply (provider labels) in the history layout the snapshot jobs read.
+
+    Labels are mapped with ``PROVIDER_ALIASES`` (aliases of one field coalesced in order); the
+    request's date becomes ``period_date``; absent fields become null text. Requires an
+    instrument, shares and investor type label, checked on the schema only.
+    """
+    from panelspark.operators.columns import rename_aliases
+    renamed = rename_aliases(reply, {k: [*v, k] for k, v in PROVIDER_ALIASES.items()})
+    require_columns(renamed, ["instrument", "shares_held", "investor_type"], what="provider reply")
+    fetched = F.col(fetched_col) if fetched_col else F.current_timestamp().cast("timestamp_ntz")
+    cols = []
+    for c in RAW_COLUMNS:
+        if c == "period_date":
+            cols.append(F.col(period_col).cast("date").alias(c))
+        elif c == "fetched_at":
+            cols.append(fetched.alias(c))
+        elif c in renamed.columns:
+            cols.append(F.col(c).cast("string").alias(c))
+        else:
+            cols.append(F.lit(None).cast("string").alias(c))
+    return renamed.select(*cols)
+
+
 # Profiles of the raw history ---------------------------------------------------------------
 
 def holdings_date_parsing(history: DataFrame) -> DataFrame:

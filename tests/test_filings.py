@@ -71,3 +71,8 @@ def test_repeated_and_blank_headers(spark):
            for r in resolve_headers(cells).orderBy("position").collect()]
     assert got == [(0, "Unnamed: 0", False), (1, "Pages", True), (2, "Pages.1", True),
                    (3, "Unnamed: 3", False), (4, "Unnamed: 9", False), (5, "Unnamed: 5", False)]
+
+
+def test_all_sheets_scope(spark):
+    rows = filings.consolidate_filings(fixture(spark), scope="all").collect()
+    assert {r.sheet for r in rows} == {"Filings", "Notes", "Extra"}

@@ -133,3 +133,21 @@ def test_against_reference_sql(spark, data_root, name, job, sql):
 
 def _order(row):
     return tuple((x is None, str(x)) for x in row)
+
+
+def test_provider_reply_aliases(spark):
+    from panelspark.operators.columns import rename_aliases
+    # A made-up provider reply using two labels for the same date field.
+    reply = spark.createDataFrame(
+        [("US0000000011", None, "2020-12-31", "Bank", "100", "us0000000011")],
+        "Instrument string, `TR.HoldingsDate` string, `Holdings Date` string, "
+        "`Investor Type` string, `Investor Shares Held` string, ISIN string")
+    renamed = rename_aliases(reply, {"date": ["TR.HoldingsDate", "Holdings Date"]})
+    assert renamed.columns[0] == "date" and renamed.collect()[0].date == "2020-12-31"
+    hist = h.history_from_reply(reply.withColumn("asof_date", F.lit("2020-12-31")))
+    assert hist.columns == h.RAW_COLUMNS
+    row = hist.collect()[0]
+    assert (row.instrument, row.holdings_date, row.investor_type, row.shares_held, row.isin) == (
+        "US0000000011", "2020-12-31", "Bank", "100", "us0000000011")
+    snaps = h.holdings_snapshots(hist, universe(spark), 2020, 2020).collect()
+    assert [(r.isin, r.shares_held) for r in snaps] == [(U, 100.0)]
