@@ -48,7 +48,7 @@ PROVIDER_ALIASES = {
 }
 
 
-# Reference SQL (DuckDB) for queries plain SQL can state; tests compare the jobs with it.
+# SQL definitions (DuckDB dialect) of queries plain SQL can state; tests compare the jobs with them.
 # Distinct (instrument, isin) pairs and the ISIN the snapshots resolve each to.
 ISIN_RESOLUTION_SQL = r"""
 SELECT instrument, isin,

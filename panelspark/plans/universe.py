@@ -16,7 +16,7 @@ REQUEST_BATCH_SIZE = 20
 REPORT_URL_TEMPLATE = "https://example.com/reports?id=%s"
 
 
-# Reference SQL (DuckDB) for queries plain SQL can state; tests compare the jobs with it.
+# SQL definitions (DuckDB dialect) of queries plain SQL can state; tests compare the jobs with them.
 # Report-request URLs, one per listed non-empty identifier.
 REPORT_REQUEST_MANIFEST_SQL = r"""
 SELECT list_row, trim(company_id, E' \t\n\r\x0B\x0C ') AS company_id,

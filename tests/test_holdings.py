@@ -121,7 +121,7 @@ TABLES = ("holdings_history", "isin_universe", "company_ids")
     ("heavy_hitter_instruments", h.run_heavy_hitter_instruments, h.HEAVY_HITTER_INSTRUMENTS_SQL),
     ("batch_universe_requests", u.run_batch_universe_requests, u.BATCH_UNIVERSE_REQUESTS_SQL),
 ])
-def test_against_reference_sql(spark, data_root, name, job, sql):
+def test_against_sql_definition(spark, data_root, name, job, sql):
     folder = os.path.join(data_root, "sf0.01")
     con = duckdb.connect()
     for t in TABLES:
