@@ -29,7 +29,13 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int, *partitions: str)
 # Hourly arrivals ---------------------------------------------------------------------------
 
 def hour_start(ts):
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    """The whole hour a TIMESTAMP_NTZ falls in, computed on wall-clock fields.
+
+    ``date_trunc`` would pass through the session time zone, which shifts hours around
+    daylight-saving changes.
+    """
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
 
 
 def start_hourly_arrivals(stream: DataFrame, state_dir: str, checkpoint: str):
@@ -128,10 +134,10 @@ def watermarked_period_totals_stream(stream: DataFrame, delay: str = "180 days")
         F.col("period_date").cast("timestamp").alias("event_time"),
         parse_number("shares_held").alias("shares_held"))
     agg = (events.withWatermark("event_time", delay)
-           .groupBy("instrument", F.window("event_time", "1 day").alias("w"))
+           .groupBy("instrument", "event_time")
            .agg(F.count(F.lit(1)).alias("rows"), F.count("shares_held").alias("valued_rows"),
                 F.sum("shares_held").alias("shares_total")))
-    return agg.select("instrument", F.to_date(F.col("w.start")).alias("period_date"), "rows",
+    return agg.select("instrument", F.to_date("event_time").alias("period_date"), "rows",
                       "valued_rows", "shares_total")
 
 
