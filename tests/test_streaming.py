@@ -114,3 +114,28 @@ def test_session_across_midnight_and_batches(spark, scratch):
                  for r in monitors.fetch_sessions(spark, st).collect())
     assert got == [(base, base + dt.timedelta(minutes=25), 2),
                    (base + dt.timedelta(minutes=80), base + dt.timedelta(minutes=80), 1)]
+
+
+def test_watermark_drops_late_quarters(spark, scratch):
+    import datetime as dt
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    d = dt.date
+    # Made-up deliveries: the last file brings a row for a quarter already behind the watermark
+    # (late rows are judged against the watermark of the previous batch) and one still open.
+    files = [[("X", d(2020, 3, 31), "10"), ("X", d(2020, 3, 31), "5")],
+             [("X", d(2021, 6, 30), "7")],
+             [("X", d(2022, 12, 31), "2")],
+             [("X", d(2020, 3, 31), "100"), ("X", d(2021, 6, 30), "1")]]
+    for i, rows in enumerate(files):
+        path = os.path.join(src, f"holdings_history_{i}.parquet")
+        pd.DataFrame(rows, columns=["instrument", "period_date", "shares_held"]).to_parquet(
+            path, index=False)
+        # The file source takes files in modification order; space them a minute apart.
+        os.utime(path, (1_600_000_000 + 60 * i, 1_600_000_000 + 60 * i))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run_to_end(monitors.start_watermarked_period_totals(
+        history_stream(spark, src, max_files_per_trigger=1), out, ck, delay="90 days"))
+    got = sorted((r.period_date, r.rows, r.shares_total) for r in spark.read.parquet(out).collect())
+    # 2020-03-31 was final before its late row arrived; 2021-06-30 still took its second row.
+    assert got[:2] == [(d(2020, 3, 31), 2, 15.0), (d(2021, 6, 30), 2, 8.0)]
