@@ -29,6 +29,38 @@ FORM_COLUMN = "Form Type"
 FILINGS_SHEET = "Filings"
 WORKBOOK_NAME = "Appended_SheetsAll.xlsx"
 
+# SQL definitions (DuckDB dialect) of queries plain SQL can state; tests compare the jobs with them.
+# Every file with its base name, lock and workbook flags, path order and sheet count.
+LIST_WORKBOOK_FILES_SQL = r"""
+WITH f AS (
+  SELECT _file AS source_file, regexp_extract(_file, '[^/]*$') AS base_name,
+         CAST(count(DISTINCT _sheet) AS INTEGER) AS sheets
+  FROM filing_cells GROUP BY _file),
+g AS (
+  SELECT *, starts_with(base_name, '~$') AS is_lock,
+         ends_with(lower(base_name), '.xlsx') AS is_workbook FROM f),
+h AS (SELECT *, is_workbook AND NOT is_lock AS processed FROM g)
+SELECT source_file, base_name, is_lock, is_workbook, processed,
+       CASE WHEN processed
+            THEN CAST(row_number() OVER (PARTITION BY processed ORDER BY source_file) AS INTEGER)
+       END AS file_order,
+       sheets
+FROM h
+"""
+
+# Sheets of the first processed workbook, with how many processed workbooks hold each name.
+FIRST_FILE_SHEETS_SQL = r"""
+WITH p AS (
+  SELECT * FROM filing_cells
+  WHERE ends_with(lower(regexp_extract(_file, '[^/]*$')), '.xlsx')
+    AND NOT starts_with(regexp_extract(_file, '[^/]*$'), '~$')),
+first AS (SELECT min(_file) AS f FROM p),
+s AS (SELECT _sheet AS sheet, CAST(min(_sheet_pos) AS INTEGER) AS sheet_pos
+      FROM p, first WHERE _file = first.f GROUP BY _sheet),
+h AS (SELECT _sheet AS sheet, count(DISTINCT _file) AS files_with_sheet FROM p GROUP BY _sheet)
+SELECT s.sheet, s.sheet_pos, h.files_with_sheet FROM s LEFT JOIN h USING (sheet)
+"""
+
 
 def is_lock_file(path: Column) -> Column:
     return base_name(path).startswith("~$")

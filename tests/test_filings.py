@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
+import duckdb
+import pytest
+
 from panelspark.plans import filings
 from conftest import cell_table
 
@@ -76,3 +81,17 @@ def test_repeated_and_blank_headers(spark):
 def test_all_sheets_scope(spark):
     rows = filings.consolidate_filings(fixture(spark), scope="all").collect()
     assert {r.sheet for r in rows} == {"Filings", "Notes", "Extra"}
+
+
+@pytest.mark.parametrize("job,sql", [
+    (filings.run_list_workbook_files, filings.LIST_WORKBOOK_FILES_SQL),
+    (filings.run_first_file_sheets, filings.FIRST_FILE_SHEETS_SQL),
+])
+def test_against_sql_definition(spark, data_root, job, sql):
+    folder = os.path.join(data_root, "sf0.01")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW filing_cells AS SELECT * FROM read_parquet('{folder}/filing_cells.parquet')")
+    key = lambda row: tuple((x is None, str(x)) for x in row)
+    expected = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=key)
+    got = sorted((tuple(r) for r in job(spark, folder).collect()), key=key)
+    assert got == expected
