@@ -351,16 +351,26 @@ def year_end_primary_rows(history: DataFrame, universe: DataFrame, lo: int = FIR
         c for c in RAW_COLUMNS if c not in ("period_date",)])
 
 
-def _selected_rows(history: DataFrame, universe: DataFrame, lo: int, hi: int) -> DataFrame:
-    """Rows a year's snapshot starts from, with asof_date and used_fallback."""
+def _selected_rows(history: DataFrame, universe: DataFrame, lo: int, hi: int,
+                   per_key_fallback: bool = False) -> DataFrame:
+    """Rows a year's snapshot starts from, with asof_date and used_fallback.
+
+    By default one year-end row anywhere in the universe suppresses the year's fallback for
+    every ISIN; ``per_key_fallback`` decides per instrument instead.
+    """
     in_range = history.where(F.col("period_date").between(dt.date(lo, 1, 1), dt.date(hi, 12, 31)))
     rows = (in_universe(in_range, universe)
             .withColumn("asof_date", year_end(F.year("period_date")))
             .withColumn("_is_year_end", F.col("period_date") == F.col("asof_date")))
-    years = rows.groupBy("asof_date").agg(F.max("_is_year_end").alias("_has_year_end"))
-    # At most one row per calendar year: a proven bound for the broadcast.
-    selected = (rows.join(F.broadcast(years), "asof_date")
-                .where(F.col("_is_year_end") | ~F.col("_has_year_end"))
+    if per_key_fallback:
+        rows = rows.withColumn("_key", normalize_id("instrument"))
+        flags = rows.groupBy("asof_date", "_key").agg(F.max("_is_year_end").alias("_has_year_end"))
+        selected = rows.join(flags, ["asof_date", "_key"]).drop("_key")
+    else:
+        years = rows.groupBy("asof_date").agg(F.max("_is_year_end").alias("_has_year_end"))
+        # At most one row per calendar year: a proven bound for the broadcast.
+        selected = rows.join(F.broadcast(years), "asof_date")
+    selected = (selected.where(F.col("_is_year_end") | ~F.col("_has_year_end"))
                 .withColumn("used_fallback", ~F.col("_has_year_end")))
     return selected.drop("_is_year_end", "_has_year_end")
 
@@ -374,7 +384,7 @@ def fallback_quarter_rows(history: DataFrame, universe: DataFrame, lo: int = FIR
 
 
 def snapshot_inputs(history: DataFrame, universe: DataFrame, lo: int = FIRST_YEAR,
-                    hi: int = LAST_YEAR) -> DataFrame:
+                    hi: int = LAST_YEAR, per_key_fallback: bool = False) -> DataFrame:
     """The typed rows every snapshot year starts from, materialised once.
 
     Universe rows of each year's selection (year-end rows, or all the year's rows when it has
@@ -382,7 +392,7 @@ def snapshot_inputs(history: DataFrame, universe: DataFrame, lo: int = FIRST_YEA
     check is an aggregate or join over this table, so the raw history is read once for the
     selection (plus a two-column pass for the year-end flags), not once per consumer.
     """
-    s = _selected_rows(history, universe, lo, hi)
+    s = _selected_rows(history, universe, lo, hi, per_key_fallback)
     typed = s.select(
         "asof_date", "used_fallback", coalesce_id("isin", "instrument").alias("isin"),
         parse_date_text("holdings_date").alias("date"),
@@ -397,7 +407,7 @@ def _year_checks(typed: DataFrame) -> DataFrame:
     """One row per selected year: counts behind the status checks."""
     nonblank = F.col("investor_type").isNull() | (trim_edges("investor_type") != "")
     return typed.groupBy("asof_date").agg(
-        F.first("used_fallback").alias("used_fallback"),
+        F.max("used_fallback").alias("used_fallback"),
         F.count(F.lit(1)).alias("input_rows"), F.count("date").alias("_dated"),
         F.count("shares_held").alias("_valued"), F.count(F.when(nonblank, 1)).alias("_typed"))
 

@@ -151,3 +151,10 @@ def test_provider_reply_aliases(spark):
         "US0000000011", "2020-12-31", "Bank", "100", "us0000000011")
     snaps = h.holdings_snapshots(hist, universe(spark), 2020, 2020).collect()
     assert [(r.isin, r.shares_held) for r in snaps] == [(U, 100.0)]
+
+
+def test_per_key_fallback(spark):
+    typed = h.snapshot_inputs(history(spark), universe(spark), 2020, 2020, per_key_fallback=True)
+    snaps = h.holdings_snapshots(history(spark), universe(spark), 2020, 2020, typed=typed)
+    got = sorted(((r.isin, r.shares_held, r.used_fallback) for r in snaps.collect()), key=_order)
+    assert got == [(FI, 70.0, True), (U, 100.0, False), (U, 50.0, False), (U, None, False)]
