@@ -126,18 +126,24 @@ def normalize_holdings(history: DataFrame) -> DataFrame:
     Bad values become null; nothing here can fail a job.
     """
     require_columns(history, RAW_COLUMNS, what="holdings history")
-    return history.select(
-        normalize_id("instrument").alias("instrument"), "period_date",
+    return history.select(*_canonical_columns())
+
+
+def _canonical_columns() -> list[Column]:
+    """Canonical columns as expressions over the raw history columns."""
+    return [
+        normalize_id("instrument").alias("instrument"), F.col("period_date"),
         coalesce_id("isin", "instrument").alias("isin"),
         parse_date_text("holdings_date").alias("holdings_date"),
         parse_date_text("earliest_holdings_date").alias("earliest_date"),
         parse_date_text("prev_holdings_date").alias("prev_date"),
         parse_date_text("cons_filing_date").alias("cons_filing_date"),
-        "investor_type", parse_number("shares_held").alias("shares_held"), "fetched_at")
+        F.col("investor_type"), parse_number("shares_held").alias("shares_held"),
+        F.col("fetched_at")]
 
 
-def quarantine_rows(history: DataFrame) -> DataFrame:
-    """Raw rows whose non-empty shares_held or holdings_date text does not parse, with reasons."""
+def _quarantine_reason(history: DataFrame) -> Column:
+    """Why a raw row cannot be fully parsed (null when it can)."""
     def failed(raw: str, parsed: Column) -> Column:
         text = trim_edges(raw)
         return text.isNotNull() & (text != "") & parsed.isNull()
@@ -146,7 +152,13 @@ def quarantine_rows(history: DataFrame) -> DataFrame:
     bad_date = failed("holdings_date", parse_date_text("holdings_date"))
     reason = F.concat_ws("; ", F.when(bad_shares, F.lit("unparseable shares_held")),
                          F.when(bad_date, F.lit("unparseable holdings_date")))
-    return history.where(bad_shares | bad_date).select(*RAW_COLUMNS, reason.alias("reason"))
+    return F.when(bad_shares | bad_date, reason)
+
+
+def quarantine_rows(history: DataFrame) -> DataFrame:
+    """Raw rows whose non-empty shares_held or holdings_date text does not parse, with reasons."""
+    reason = _quarantine_reason(history)
+    return history.where(reason.isNotNull()).select(*RAW_COLUMNS, reason.alias("reason"))
 
 
 def with_period_year(df: DataFrame) -> DataFrame:
@@ -154,12 +166,23 @@ def with_period_year(df: DataFrame) -> DataFrame:
 
 
 def write_canonical(history: DataFrame, out_dir: str, mode: str = "overwrite") -> dict[str, str]:
-    """Write the canonical table partitioned by period year, and the quarantine table."""
+    """Write the canonical table partitioned by period year, and the quarantine table.
+
+    One pass parses every row: the canonical rows carry, for unparseable rows only, the raw
+    row and the reason in a nullable ``_quarantine`` column. The quarantine table is then read
+    back from that column (a small, pushed-down read) instead of parsing the history twice.
+    """
     canonical_path = f"{out_dir}/canonical"
     quarantine_path = f"{out_dir}/quarantine"
-    with_period_year(normalize_holdings(history)).write.mode(mode).partitionBy(
-        "period_year").parquet(canonical_path)
-    quarantine_rows(history).write.mode(mode).parquet(quarantine_path)
+    require_columns(history, RAW_COLUMNS, what="holdings history")
+    reason = _quarantine_reason(history)
+    raw = F.struct(*[F.col(c) for c in RAW_COLUMNS], reason.alias("reason"))
+    flagged = history.select(*_canonical_columns(),
+                             F.when(reason.isNotNull(), raw).alias("_quarantine"))
+    with_period_year(flagged).write.mode(mode).partitionBy("period_year").parquet(canonical_path)
+    spark = history.sparkSession
+    (spark.read.parquet(canonical_path).where(F.col("_quarantine").isNotNull())
+     .select("_quarantine.*").write.mode(mode).parquet(quarantine_path))
     return {"canonical": canonical_path, "quarantine": quarantine_path}
 
 
