@@ -158,3 +158,16 @@ def test_per_key_fallback(spark):
     snaps = h.holdings_snapshots(history(spark), universe(spark), 2020, 2020, typed=typed)
     got = sorted(((r.isin, r.shares_held, r.used_fallback) for r in snaps.collect()), key=_order)
     assert got == [(FI, 70.0, True), (U, 100.0, False), (U, 50.0, False), (U, None, False)]
+
+
+def test_canonical_write_round_trip(spark, scratch):
+    hist = history(spark)
+    paths = h.write_canonical(hist, scratch)
+    canon = h.read_canonical(spark, paths["canonical"])
+    assert sorted(map(tuple, canon.collect()), key=_order) == sorted(
+        map(tuple, h.normalize_holdings(hist).collect()), key=_order)
+    quarantine = spark.read.parquet(paths["quarantine"]).collect()
+    assert sorted((r.shares_held, r.reason) for r in quarantine) == [
+        ("n.a.", "unparseable shares_held"), ("n.a.", "unparseable shares_held")]
+    years = {r.period_year for r in spark.read.parquet(paths["canonical"]).select("period_year").collect()}
+    assert years == {2016, 2017, 2018, 2019, 2020}
