@@ -110,6 +110,25 @@ SELECT period_date, count(*) AS rows, min(fetched_at) AS first_fetched_at,
 FROM d GROUP BY period_date
 """
 
+# Each distinct holdings date text and how it parses under the three layouts.
+HOLDINGS_DATE_PARSING_SQL = r"""
+WITH t AS (
+  SELECT holdings_date AS text, trim(holdings_date, E' \t\n\r\x0B\x0C ') AS s
+  FROM holdings_history WHERE holdings_date IS NOT NULL)
+SELECT text,
+  CASE WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN try_strptime(s, '%Y-%m-%d')
+       WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(s, '%Y-%m-%d %H:%M:%S')
+       WHEN regexp_full_match(s, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+         THEN try_strptime(s, '%m/%d/%Y')
+       WHEN regexp_full_match(s, '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{2}-[0-9]{4}')
+         THEN try_strptime(s, '%b-%d-%Y')
+  END AS parsed,
+  count(*) AS rows
+FROM t GROUP BY text, s
+"""
+
 # Instruments holding at least 1% of all rows, counted exactly.
 HEAVY_HITTER_INSTRUMENTS_SQL = r"""
 WITH c AS (SELECT instrument, count(*) AS n FROM holdings_history GROUP BY instrument),

@@ -120,6 +120,7 @@ TABLES = ("holdings_history", "isin_universe", "company_ids")
     ("arrival_delay_profile", h.run_arrival_delay_profile, h.ARRIVAL_DELAY_PROFILE_SQL),
     ("heavy_hitter_instruments", h.run_heavy_hitter_instruments, h.HEAVY_HITTER_INSTRUMENTS_SQL),
     ("batch_universe_requests", u.run_batch_universe_requests, u.BATCH_UNIVERSE_REQUESTS_SQL),
+    ("holdings_date_parsing", h.run_holdings_date_parsing, h.HOLDINGS_DATE_PARSING_SQL),
 ])
 def test_against_sql_definition(spark, data_root, name, job, sql):
     folder = os.path.join(data_root, "sf0.01")
