@@ -48,6 +48,21 @@ SELECT source_file, base_name, is_lock, is_workbook, processed,
 FROM h
 """
 
+# Unique column names per file, sheet and position of both cell tables.
+RESOLVED_HEADERS_SQL = r"""
+WITH c AS (SELECT * FROM filing_cells UNION ALL SELECT * FROM results_cells),
+w AS (SELECT _file, _sheet, max(len(cells)) AS width FROM c GROUP BY _file, _sheet),
+hd AS (SELECT _file, _sheet, first(cells) AS header FROM c WHERE _row = 0 GROUP BY _file, _sheet),
+p AS (SELECT w._file, w._sheet, CAST(g.pos AS INTEGER) AS position, hd.header[g.pos + 1] AS label
+      FROM w LEFT JOIN hd USING (_file, _sheet), range(w.width) AS g(pos)),
+b AS (SELECT *, CASE WHEN label IS NULL OR label = '' THEN 'Unnamed: ' || position ELSE label END AS base FROM p),
+n AS (SELECT *, row_number() OVER (PARTITION BY _file, _sheet, base ORDER BY position) - 1 AS k FROM b)
+SELECT _file AS source_file, _sheet AS sheet, position, label,
+       CASE WHEN k = 0 THEN base ELSE base || '.' || k END AS column_name,
+       NOT starts_with(CASE WHEN k = 0 THEN base ELSE base || '.' || k END, 'Unnamed') AS kept
+FROM n
+"""
+
 # Sheets of the first processed workbook, with how many processed workbooks hold each name.
 FIRST_FILE_SHEETS_SQL = r"""
 WITH p AS (

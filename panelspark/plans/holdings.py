@@ -129,6 +129,35 @@ SELECT text,
 FROM t GROUP BY text, s
 """
 
+# Universe rows served under a year end from 2000 to 2024, stored values unchanged.
+YEAR_END_PRIMARY_ROWS_SQL = r"""
+SELECT period_date AS asof_date, instrument, isin, holdings_date, earliest_holdings_date,
+       prev_holdings_date, cons_filing_date, investor_type, shares_held, fetched_at
+FROM holdings_history
+WHERE month(period_date) = 12 AND day(period_date) = 31 AND year(period_date) BETWEEN 2000 AND 2024
+  AND upper(trim(instrument, E' \t\n\r\x0B\x0C ')) IN (
+  SELECT upper(trim(raw_isin, E' \t\n\r\x0B\x0C ')) AS isin
+  FROM isin_universe
+  WHERE raw_isin IS NOT NULL
+    AND regexp_full_match(upper(trim(raw_isin, E' \t\n\r\x0B\x0C ')), '[A-Z]{2}[A-Z0-9]{9}[0-9]'))
+"""
+
+# All of a year's universe rows, for years without any year-end universe row.
+FALLBACK_QUARTER_ROWS_SQL = r"""
+WITH r AS (
+  SELECT * FROM holdings_history
+  WHERE year(period_date) BETWEEN 2000 AND 2024
+    AND upper(trim(instrument, E' \t\n\r\x0B\x0C ')) IN (
+  SELECT upper(trim(raw_isin, E' \t\n\r\x0B\x0C ')) AS isin
+  FROM isin_universe
+  WHERE raw_isin IS NOT NULL
+    AND regexp_full_match(upper(trim(raw_isin, E' \t\n\r\x0B\x0C ')), '[A-Z]{2}[A-Z0-9]{9}[0-9]'))),
+y AS (SELECT DISTINCT year(period_date) AS y FROM r WHERE month(period_date) = 12 AND day(period_date) = 31)
+SELECT make_date(year(period_date), 12, 31) AS asof_date, instrument, period_date, isin,
+       holdings_date, investor_type, shares_held, fetched_at
+FROM r WHERE year(period_date) NOT IN (SELECT y FROM y)
+"""
+
 # Instruments holding at least 1% of all rows, counted exactly.
 HEAVY_HITTER_INSTRUMENTS_SQL = r"""
 WITH c AS (SELECT instrument, count(*) AS n FROM holdings_history GROUP BY instrument),

@@ -86,11 +86,13 @@ def test_all_sheets_scope(spark):
 @pytest.mark.parametrize("job,sql", [
     (filings.run_list_workbook_files, filings.LIST_WORKBOOK_FILES_SQL),
     (filings.run_first_file_sheets, filings.FIRST_FILE_SHEETS_SQL),
+    (filings.run_resolved_headers, filings.RESOLVED_HEADERS_SQL),
 ])
 def test_against_sql_definition(spark, data_root, job, sql):
     folder = os.path.join(data_root, "sf0.01")
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW filing_cells AS SELECT * FROM read_parquet('{folder}/filing_cells.parquet')")
+    for t in ("filing_cells", "results_cells"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     key = lambda row: tuple((x is None, str(x)) for x in row)
     expected = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=key)
     got = sorted((tuple(r) for r in job(spark, folder).collect()), key=key)

@@ -121,6 +121,8 @@ TABLES = ("holdings_history", "isin_universe", "company_ids")
     ("heavy_hitter_instruments", h.run_heavy_hitter_instruments, h.HEAVY_HITTER_INSTRUMENTS_SQL),
     ("batch_universe_requests", u.run_batch_universe_requests, u.BATCH_UNIVERSE_REQUESTS_SQL),
     ("holdings_date_parsing", h.run_holdings_date_parsing, h.HOLDINGS_DATE_PARSING_SQL),
+    ("year_end_primary_rows", h.run_year_end_primary_rows, h.YEAR_END_PRIMARY_ROWS_SQL),
+    ("fallback_quarter_rows", h.run_fallback_quarter_rows, h.FALLBACK_QUARTER_ROWS_SQL),
 ])
 def test_against_sql_definition(spark, data_root, name, job, sql):
     folder = os.path.join(data_root, "sf0.01")
