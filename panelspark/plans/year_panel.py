@@ -36,6 +36,34 @@ PANEL_COLUMNS = ["source_file", "isin", "year", *STANDARD_METADATA.values(), "ot
                  "value"]
 EXPORT_CHUNK_ROWS = 100_000
 
+# SQL definition (DuckDB dialect) of the header classification; tests compare the job with it.
+CLASSIFY_YEAR_HEADER_SQL = r"""
+WITH h AS (
+  SELECT _file, _row, cells FROM year_sheet_cells WHERE _sheet_pos = 0 AND _row IN (0, 2)),
+e AS (
+  SELECT _file, _row, unnest(cells) AS cell, unnest(range(len(cells))) AS position FROM h),
+g AS (
+  SELECT _file, position,
+         max(cell) FILTER (WHERE _row = 0) AS raw_label,
+         max(cell) FILTER (WHERE _row = 2) AS raw_year
+  FROM e GROUP BY _file, position),
+c AS (
+  SELECT _file, position,
+         coalesce(trim(regexp_replace(raw_label, '[\s\x0B\x{85}\p{Z}]+', ' ', 'g'), ' '), '') AS label,
+         trim(raw_year, E' \t\n\r\x0B\x0C ') AS y
+  FROM g),
+t AS (
+  SELECT *, CASE WHEN regexp_full_match(y, '[+-]?[0-9]+') AND TRY_CAST(y AS INTEGER) BETWEEN 2000 AND 2024
+                 THEN TRY_CAST(y AS INTEGER) END AS yr
+  FROM c)
+SELECT _file AS source_file, CAST(position AS INTEGER) AS position, label,
+       CASE WHEN lower(label) = 'year' AND yr IS NOT NULL THEN 'year'
+            WHEN label = '' OR lower(label) = 'year' THEN 'dropped'
+            ELSE 'metadata' END AS role,
+       CASE WHEN lower(label) = 'year' THEN yr END AS year
+FROM t
+"""
+
 
 def first_sheets(cells: DataFrame) -> DataFrame:
     """Rows of each workbook's first sheet (position 0)."""

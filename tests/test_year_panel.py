@@ -152,3 +152,17 @@ def test_identity_clusters_match_union_find(spark):
         groups.setdefault(find(n), []).append(n)
     expected = {n: (min(g), len(g)) for g in groups.values() for n in g}
     assert got == expected
+
+
+def test_classify_against_sql_definition(spark, data_root):
+    import os
+
+    import duckdb
+    folder = os.path.join(data_root, "sf0.01")
+    con = duckdb.connect()
+    con.execute("CREATE VIEW year_sheet_cells AS SELECT * FROM "
+                f"read_parquet('{folder}/year_sheet_cells.parquet')")
+    key = lambda row: tuple((x is None, str(x)) for x in row)
+    expected = sorted((tuple(r) for r in con.execute(yp.CLASSIFY_YEAR_HEADER_SQL).fetchall()), key=key)
+    got = sorted((tuple(r) for r in yp.run_classify_year_header(spark, folder).collect()), key=key)
+    assert got == expected
