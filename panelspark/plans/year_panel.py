@@ -64,6 +64,49 @@ SELECT _file AS source_file, CAST(position AS INTEGER) AS position, label,
 FROM t
 """
 
+# Shared part of the status and melt definitions: classification, per-file facts, data rows.
+_PANEL_INPUTS_SQL = "WITH cls AS (" + CLASSIFY_YEAR_HEADER_SQL + r"""),
+files AS (
+  SELECT _file, max(_row) AS max_row FROM year_sheet_cells WHERE _sheet_pos = 0 GROUP BY _file),
+summ AS (
+  SELECT source_file,
+         count(*) FILTER (WHERE role = 'year') AS year_columns,
+         count(DISTINCT year) FILTER (WHERE role = 'year') AS distinct_years,
+         min(position) FILTER (WHERE role = 'metadata' AND lower(label) = 'isin') AS key_pos
+  FROM cls GROUP BY source_file),
+st AS (
+  SELECT f._file AS source_file, f.max_row, coalesce(s.year_columns, 0) AS year_columns,
+         s.distinct_years, s.key_pos,
+         CASE WHEN f.max_row < 3 THEN 'too_few_rows'
+              WHEN coalesce(s.year_columns, 0) = 0 THEN 'no_year_column'
+              WHEN s.key_pos IS NULL THEN 'no_isin_column'
+              WHEN s.year_columns > s.distinct_years THEN 'repeated_year' END AS error
+  FROM files f LEFT JOIN summ s ON s.source_file = f._file),
+keyed AS (
+  SELECT y._file, y._row, y.cells, st.key_pos, st.error
+  FROM year_sheet_cells y JOIN st ON st.source_file = y._file
+  WHERE y._sheet_pos = 0 AND y._row >= 3 AND y.cells[st.key_pos + 1] IS NOT NULL)
+"""
+
+# One row per code sheet: whether it can become a panel and the first failed check.
+BALANCED_PANEL_FILE_STATUS_SQL = _PANEL_INPUTS_SQL + r"""
+SELECT st.source_file, st.error IS NULL AS ok, st.error, CAST(st.year_columns AS INTEGER) AS year_columns,
+       coalesce(k.n, 0) AS data_rows
+FROM st LEFT JOIN (SELECT _file, count(*) AS n FROM keyed GROUP BY _file) k ON k._file = st.source_file
+"""
+
+# Year columns of passing sheets melted into (file, row, isin, year, value).
+YEAR_SHEET_LONG_SQL = _PANEL_INPUTS_SQL + r"""
+SELECT k._file AS source_file, k._row AS source_row,
+       trim(k.cells[k.key_pos + 1], E' \t\n\r\x0B\x0C ') AS isin, c.year,
+       CASE WHEN regexp_full_match(trim(k.cells[c.position + 1], E' \t\n\r\x0B\x0C '),
+                                   '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             AND isfinite(TRY_CAST(trim(k.cells[c.position + 1], E' \t\n\r\x0B\x0C ') AS DOUBLE))
+            THEN TRY_CAST(trim(k.cells[c.position + 1], E' \t\n\r\x0B\x0C ') AS DOUBLE) END AS value
+FROM keyed k JOIN cls c ON c.source_file = k._file AND c.role = 'year'
+WHERE k.error IS NULL
+"""
+
 
 def first_sheets(cells: DataFrame) -> DataFrame:
     """Rows of each workbook's first sheet (position 0)."""

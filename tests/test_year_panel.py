@@ -154,7 +154,12 @@ def test_identity_clusters_match_union_find(spark):
     assert got == expected
 
 
-def test_classify_against_sql_definition(spark, data_root):
+@pytest.mark.parametrize("job,sql", [
+    (yp.run_classify_year_header, yp.CLASSIFY_YEAR_HEADER_SQL),
+    (yp.run_balanced_panel_file_status, yp.BALANCED_PANEL_FILE_STATUS_SQL),
+    (yp.run_year_sheet_long, yp.YEAR_SHEET_LONG_SQL),
+])
+def test_against_sql_definition(spark, data_root, job, sql):
     import os
 
     import duckdb
@@ -163,6 +168,6 @@ def test_classify_against_sql_definition(spark, data_root):
     con.execute("CREATE VIEW year_sheet_cells AS SELECT * FROM "
                 f"read_parquet('{folder}/year_sheet_cells.parquet')")
     key = lambda row: tuple((x is None, str(x)) for x in row)
-    expected = sorted((tuple(r) for r in con.execute(yp.CLASSIFY_YEAR_HEADER_SQL).fetchall()), key=key)
-    got = sorted((tuple(r) for r in yp.run_classify_year_header(spark, folder).collect()), key=key)
+    expected = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=key)
+    got = sorted((tuple(r) for r in job(spark, folder).collect()), key=key)
     assert got == expected
