@@ -107,6 +107,39 @@ FROM keyed k JOIN cls c ON c.source_file = k._file AND c.role = 'year'
 WHERE k.error IS NULL
 """
 
+# Per passing sheet, key and metadata column: the value on the key's first data row.
+FIRST_ROW_METADATA_SQL = _PANEL_INPUTS_SQL + r""",
+meta AS (
+  SELECT c.source_file, c.label AS column_name, min(c.position) AS position
+  FROM cls c JOIN summ s USING (source_file)
+  WHERE c.role = 'metadata' AND c.position <> s.key_pos GROUP BY 1, 2),
+kr AS (
+  SELECT _file, trim(cells[key_pos + 1], E' \t\n\r\x0B\x0C ') AS isin, _row, cells
+  FROM keyed WHERE error IS NULL),
+fr AS (SELECT _file, isin, min(_row) AS first_row FROM kr GROUP BY 1, 2)
+SELECT fr._file AS source_file, fr.isin, m.column_name, fr.first_row,
+       trim(kr.cells[m.position + 1], E' \t\n\r\x0B\x0C ') AS value
+FROM fr JOIN kr ON kr._file = fr._file AND kr.isin = fr.isin AND kr._row = fr.first_row
+JOIN meta m ON m.source_file = fr._file
+"""
+
+# Per passing sheet: panel rows (fan-out included), exported columns and distinct keys.
+PANEL_SHAPE_SQL = _PANEL_INPUTS_SQL + r""",
+kr AS (
+  SELECT _file, trim(cells[key_pos + 1], E' \t\n\r\x0B\x0C ') AS isin FROM keyed WHERE error IS NULL),
+k AS (SELECT _file, count(*) AS data_rows, count(DISTINCT isin) AS isins FROM kr GROUP BY _file),
+mc AS (
+  SELECT c.source_file, count(*) AS metadata_columns
+  FROM cls c JOIN summ s USING (source_file)
+  WHERE c.role = 'metadata' AND c.position <> s.key_pos GROUP BY 1)
+SELECT st.source_file,
+       coalesce(k.data_rows * st.year_columns + k.isins * (25 - st.year_columns), 0) AS rows,
+       CAST(coalesce(mc.metadata_columns, 0) + 3 AS INTEGER) AS columns,
+       coalesce(k.isins, 0) AS isins
+FROM st LEFT JOIN k ON k._file = st.source_file LEFT JOIN mc ON mc.source_file = st.source_file
+WHERE st.error IS NULL
+"""
+
 
 def first_sheets(cells: DataFrame) -> DataFrame:
     """Rows of each workbook's first sheet (position 0)."""

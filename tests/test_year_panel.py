@@ -158,6 +158,8 @@ def test_identity_clusters_match_union_find(spark):
     (yp.run_classify_year_header, yp.CLASSIFY_YEAR_HEADER_SQL),
     (yp.run_balanced_panel_file_status, yp.BALANCED_PANEL_FILE_STATUS_SQL),
     (yp.run_year_sheet_long, yp.YEAR_SHEET_LONG_SQL),
+    (yp.run_first_row_metadata, yp.FIRST_ROW_METADATA_SQL),
+    (yp.run_panel_shape, yp.PANEL_SHAPE_SQL),
 ])
 def test_against_sql_definition(spark, data_root, job, sql):
     import os
