@@ -27,6 +27,46 @@ UNIT = "A Million"
 EXPORT_CHUNK_ROWS = 100_000
 EXPORT_FILE_PATTERN = "Transformed_Panel_Data_Part_{chunk}.dta"
 
+# SQL definitions (DuckDB dialect) of queries plain SQL can state; tests compare the jobs with them.
+# Every distinct measure label of the Results headers, split under both layouts.
+MEASURE_LABEL_PARTS_SQL = r"""
+WITH l AS (
+  SELECT _file, unnest(cells) AS label FROM results_cells WHERE _sheet = 'Results' AND _row = 0),
+d AS (
+  SELECT label, count(DISTINCT _file) AS files FROM l
+  WHERE label IS NOT NULL AND label <> ''
+    AND label NOT IN ('Company name Latin alphabet', 'Country', 'Country ISO code')
+  GROUP BY label),
+g AS (
+  SELECT label, files,
+         nullif(regexp_extract(label, '(.+)\n(.+)[\s\x0B\x{85}\p{Z}](.+)$', 1), '') AS g1,
+         nullif(regexp_extract(label, '(.+)\n(.+)[\s\x0B\x{85}\p{Z}](.+)$', 2), '') AS g2,
+         nullif(regexp_extract(label, '(.+)\n(.+)[\s\x0B\x{85}\p{Z}](.+)$', 3), '') AS g3
+  FROM d)
+SELECT label, g1 AS variable,
+       CASE WHEN regexp_full_match(g3, '[0-9]{4}') AND NOT regexp_full_match(g2, '[0-9]{4}') THEN g3 ELSE g2 END AS year,
+       CASE WHEN regexp_full_match(g3, '[0-9]{4}') AND NOT regexp_full_match(g2, '[0-9]{4}') THEN g2 ELSE g3 END AS currency,
+       g2 AS coded_year, g3 AS coded_currency, files
+FROM g
+"""
+
+# Every distinct measure label split on single spaces.
+SPLIT_MEASURE_LABELS_SQL = r"""
+WITH l AS (
+  SELECT unnest(cells) AS label FROM results_cells WHERE _sheet = 'Results' AND _row = 0),
+d AS (
+  SELECT DISTINCT label FROM l
+  WHERE label IS NOT NULL AND label <> ''
+    AND label NOT IN ('Company name Latin alphabet', 'Country', 'Country ISO code')),
+f AS (SELECT label, string_split(label, ' ') AS parts FROM d)
+SELECT label,
+       CASE WHEN len(parts) > 3 THEN replace(array_to_string(parts[1:len(parts) - 3], ' '), chr(10), ' ')
+            ELSE '' END AS variable,
+       parts[len(parts)] AS year,
+       CASE WHEN len(parts) >= 2 THEN parts[len(parts) - 1] END AS currency
+FROM f
+"""
+
 
 def results_sheets(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("_sheet") == RESULTS_SHEET)

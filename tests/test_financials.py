@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
+import duckdb
+import pytest
+
 from panelspark.plans import financials
 from conftest import cell_table
 
@@ -60,3 +65,17 @@ def test_coverage_and_stats(spark):
     chunks = financials.financial_panel_export_chunks(panel, size=2).orderBy("chunk").collect()
     assert [(c.chunk, c.file_name, c.rows) for c in chunks] == [
         (1, "Transformed_Panel_Data_Part_1.dta", 2), (2, "Transformed_Panel_Data_Part_2.dta", 1)]
+
+
+@pytest.mark.parametrize("job,sql", [
+    (financials.run_measure_label_parts, financials.MEASURE_LABEL_PARTS_SQL),
+    (financials.run_split_measure_labels, financials.SPLIT_MEASURE_LABELS_SQL),
+])
+def test_against_sql_definition(spark, data_root, job, sql):
+    folder = os.path.join(data_root, "sf0.01")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW results_cells AS SELECT * FROM read_parquet('{folder}/results_cells.parquet')")
+    key = lambda row: tuple((x is None, str(x)) for x in row)
+    expected = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=key)
+    got = sorted((tuple(r) for r in job(spark, folder).collect()), key=key)
+    assert got == expected
