@@ -35,6 +35,31 @@ WHERE raw_isin IS NOT NULL
 GROUP BY 1
 """
 
+# Expected ISIN check digit of each cleaned universe ISIN and whether it matches.
+ISIN_CHECK_DIGIT_AUDIT_SQL = r"""
+WITH un AS (
+  SELECT DISTINCT upper(trim(raw_isin, E' \t\n\r\x0B\x0C ')) AS isin
+  FROM isin_universe
+  WHERE raw_isin IS NOT NULL
+    AND regexp_full_match(upper(trim(raw_isin, E' \t\n\r\x0B\x0C ')), '[A-Z]{2}[A-Z0-9]{9}[0-9]')),
+d AS (
+  SELECT isin,
+         reverse(array_to_string(list_transform(string_split(substr(isin, 1, 11), ''),
+             lambda c: CASE WHEN c BETWEEN '0' AND '9' THEN c ELSE CAST(ascii(c) - 55 AS VARCHAR) END), '')) AS r
+  FROM un),
+s AS (
+  SELECT isin,
+         list_sum(list_transform(string_split(r, ''), lambda x, i:
+             CASE WHEN i % 2 = 1
+                  THEN CASE WHEN CAST(x AS INTEGER) * 2 > 9 THEN CAST(x AS INTEGER) * 2 - 9
+                            ELSE CAST(x AS INTEGER) * 2 END
+                  ELSE CAST(x AS INTEGER) END)) AS total
+  FROM d)
+SELECT isin, CAST((10 - total % 10) % 10 AS INTEGER) AS expected_digit,
+       (10 - total % 10) % 10 = CAST(substr(isin, 12, 1) AS INTEGER) AS valid
+FROM s
+"""
+
 # Cleaned ISINs in first-seen order, twenty per request batch.
 BATCH_UNIVERSE_REQUESTS_SQL = r"""
 WITH u AS (

@@ -123,6 +123,7 @@ TABLES = ("holdings_history", "isin_universe", "company_ids")
     ("holdings_date_parsing", h.run_holdings_date_parsing, h.HOLDINGS_DATE_PARSING_SQL),
     ("year_end_primary_rows", h.run_year_end_primary_rows, h.YEAR_END_PRIMARY_ROWS_SQL),
     ("fallback_quarter_rows", h.run_fallback_quarter_rows, h.FALLBACK_QUARTER_ROWS_SQL),
+    ("isin_check_digit_audit", u.run_isin_check_digit_audit, u.ISIN_CHECK_DIGIT_AUDIT_SQL),
 ])
 def test_against_sql_definition(spark, data_root, name, job, sql):
     folder = os.path.join(data_root, "sf0.01")
