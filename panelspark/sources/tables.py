@@ -21,10 +21,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry enough per-row parsing work to be worth spreading over all cores.
-SPREAD_TABLES = {"holdings_history"}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` and check its required columns."""
     df = spark.read.parquet(table_path(data_dir, name))
@@ -32,17 +28,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if required:
         from panelspark.operators.checks import require_columns
         require_columns(df, required, strict=True, what=name)
-    return spread(df) if name in SPREAD_TABLES else df
-
-
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``partitions`` tasks (default: the cluster's parallelism).
+    return df
 
-    A file written as one row group is scanned by one task, leaving every other core idle
-    during the parsing that follows. Large inputs already scan as many splits and are
-    returned unchanged, so no shuffle is added at scale.
-    """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
