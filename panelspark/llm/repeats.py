@@ -129,7 +129,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED
         raise ValueError("seed_words must be at most window, and window at most 256")
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = materialize(_anchor_rows(docs, window, seed_words))
+    # Used twice and hashed twice: storing all anchors would take most of the disk this job needs.
+    rows = _anchor_rows(docs, window, seed_words)
     shared = (rows.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .where("low < high").select("anchor"))
     rows = materialize(rows.join(shared, "anchor"))
@@ -167,8 +168,10 @@ def _gaps(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def cut(text: str, spans) -> str:
+def cut(text: str | None, spans) -> str | None:
     """``text`` without the words in ``spans`` and the white space after each of them."""
+    if text is None:
+        return None
     raw = text.encode("utf-8", "replace")
     begin, _ = _gaps(raw)
     gone = covered(len(begin), spans)
@@ -188,19 +191,18 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED
     ``n_chars``, where there is such a column, is counted anew for changed texts. Rows without a
     doc_id neither lose words nor count as holders; rows that share a doc_id count as one document.
     """
-    spans = repeated_spans(docs, window, seed_words)
-    cut_text = F.pandas_udf(lambda texts, spans: pd.Series([cut(t, s) for t, s in zip(texts, spans)], dtype=object),
-                            "string")
-    changed = (docs.select(F.col("doc_id").alias("_doc"), F.col("text").alias("_text"))
-               .join(spans.withColumnRenamed("doc_id", "_doc"), "_doc")
-               .select("_doc", F.xxhash64("_text").alias("_key"), cut_text("_text", "spans").alias("_cut"))
-               .dropDuplicates(["_doc", "_key"]))
-    joined = docs.join(changed, (docs["doc_id"] == changed["_doc"]) & (F.xxhash64(docs["text"]) == changed["_key"]), "left")
-    text = F.when(F.col("_doc").isNull(), docs["text"]).otherwise(F.col("_cut"))
-    columns = {"text": text, "n_chars": F.when(F.col("_doc").isNull(), docs["n_chars"])
-               .otherwise(F.length("_cut"))} if "n_chars" in docs.columns else {"text": text}
-    return joined.select(*[columns[c].cast(docs.schema[c].dataType).alias(c) if c in columns else docs[c]
-                           for c in docs.columns])
+    spans = repeated_spans(docs, window, seed_words).select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
+
+    @F.pandas_udf("string")
+    def cut_text(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([t if s is None else cut(t, s) for t, s in zip(texts, spans)], dtype=object)
+
+    joined = docs.join(spans, docs["doc_id"] == F.col("_doc"), "left").withColumn(
+        "text", cut_text(docs["text"], "_spans"))
+    if "n_chars" in docs.columns:
+        joined = joined.withColumn("n_chars", F.when(F.col("_doc").isNull(), F.col("n_chars"))
+                                   .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
+    return joined.select(docs.columns)
 
 
 def repeat_report(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED_WORDS) -> DataFrame:
