@@ -113,8 +113,7 @@ def _window_rows(docs: DataFrame, edges: DataFrame, window: int) -> DataFrame:
             if parts:
                 yield pd.concat(parts)
 
-    spots = edges.groupBy("doc_id").agg(F.collect_list("spot").alias("spots"))
-    return docs.where("text IS NOT NULL").join(spots, "doc_id").select("doc_id", "text", "spots").mapInPandas(
+    return docs.where("text IS NOT NULL").join(edges, "doc_id").select("doc_id", "text", "spots").mapInPandas(
         run, "doc_id long, start long, left long, right long")
 
 
@@ -137,12 +136,16 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED
     spans = rows.groupBy("anchor", "span").agg(F.min("doc_id").alias("holder"))
     # Anchors whose surroundings are not the same everywhere.
     mixed = (spans.groupBy("anchor").agg(F.min("span").alias("a"), F.max("span").alias("b"))
-             .where("a != b").select("anchor"))
-    rows = rows.join(spans, ["anchor", "span"])
-    whole = rows.where("holder < doc_id").select(
-        "doc_id", F.shiftright("spot", 8).alias("start"),
-        (F.shiftright("spot", 8) + F.col("spot").bitwiseAND(255) + window).alias("end"))
-    edges = rows.where("holder = doc_id").join(mixed, "anchor").select("doc_id", "spot")
+             .where("a != b").select("anchor", F.lit(True).alias("mixed")))
+    found = materialize(
+        rows.join(spans.join(mixed, "anchor", "left"), ["anchor", "span"])
+        .where("holder < doc_id OR mixed").groupBy("doc_id")
+        .agg(F.collect_list(F.expr("IF(holder < doc_id, spot, NULL)")).alias("whole"),
+             F.collect_list(F.expr("IF(holder = doc_id, spot, NULL)")).alias("edges")))
+    whole = (found.select("doc_id", F.explode("whole").alias("spot"))
+             .select("doc_id", F.shiftright("spot", 8).alias("start"),
+                     (F.shiftright("spot", 8) + F.col("spot").bitwiseAND(255) + window).alias("end")))
+    edges = found.where(F.size("edges") > 0).select("doc_id", F.col("edges").alias("spots"))
     single = materialize(_window_rows(docs, edges, window))
     holders = single.groupBy("left", "right").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("high"))
     parts = (single.join(holders.where("holder < high"), ["left", "right"]).where("holder < doc_id")
