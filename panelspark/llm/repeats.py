@@ -25,7 +25,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.session import materialize, ship_package
@@ -79,6 +80,23 @@ def anchors(hashes: WordHashes, count: int, window: int, seed_words: int) -> tup
     return first, last, seeds[picks[first]], span + place.astype(np.uint64) * np.uint64(_BASES[0])
 
 
+def squeezed(text: Column) -> Column:
+    """Each text compressed on its own, to halve what a shuffle of whole texts writes."""
+    @F.pandas_udf("binary")
+    def squeeze(texts: pd.Series) -> pd.Series:
+        encoder = zstandard.ZstdCompressor(level=3)
+        return pd.Series([None if t is None else encoder.compress(t.encode("utf-8", "replace")) for t in texts],
+                         dtype=object)
+
+    return squeeze(text)
+
+
+def _open(packed: pd.Series) -> Iterator[bytes | None]:
+    """The texts that ``squeezed`` has compressed, as UTF-8."""
+    decoder = zstandard.ZstdDecompressor()
+    return (None if x is None else decoder.decompress(x) for x in packed)
+
+
 def _anchor_rows(docs: DataFrame, window: int, seed_words: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -101,8 +119,8 @@ def _window_rows(docs: DataFrame, edges: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
-            for doc_id, text, spots in zip(batch["doc_id"], batch["text"], batch["spots"]):
-                words = text.encode("utf-8", "replace").split()
+            for doc_id, text, spots in zip(batch["doc_id"], _open(batch["packed"]), batch["spots"]):
+                words = text.split()
                 first, count = spots >> 8, (spots & 255) + 1
                 if not len(words) >= int((first + count).max()) + window - 1:
                     continue  # another row of this doc_id with a longer text
@@ -113,7 +131,8 @@ def _window_rows(docs: DataFrame, edges: DataFrame, window: int) -> DataFrame:
             if parts:
                 yield pd.concat(parts)
 
-    return docs.where("text IS NOT NULL").join(edges, "doc_id").select("doc_id", "text", "spots").mapInPandas(
+    packed = docs.where("text IS NOT NULL").select("doc_id", squeezed(F.col("text")).alias("packed"))
+    return packed.join(edges, "doc_id").select("doc_id", "packed", "spots").mapInPandas(
         run, "doc_id long, start long, left long, right long")
 
 
@@ -163,20 +182,18 @@ def covered(count: int, spans) -> np.ndarray:
     return np.cumsum(steps)[:count] > 0
 
 
-def _gaps(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Byte positions at which the words of a text begin and end."""
+def _word_starts(text: bytes) -> np.ndarray:
+    """Byte positions at which the words of a text begin."""
     raw = np.frombuffer(text, np.uint8)
-    word = np.concatenate([[False], (raw != 32) & ((raw < 9) | (raw > 13)), [False]])
-    edges = np.flatnonzero(word[1:] != word[:-1])
-    return edges[::2], edges[1::2]
+    word = (raw != 32) & ((raw < 9) | (raw > 13))
+    return np.flatnonzero(word & ~np.concatenate([[False], word[:-1]]))
 
 
-def cut(text: str | None, spans) -> str | None:
-    """``text`` without the words in ``spans`` and the white space after each of them."""
-    if text is None:
-        return None
-    raw = text.encode("utf-8", "replace")
-    begin, _ = _gaps(raw)
+def cut(raw: bytes, spans) -> bytes:
+    """A UTF-8 text without the words in ``spans`` and the white space after each of them."""
+    if spans is None:
+        return raw
+    begin = _word_starts(raw)
     gone = covered(len(begin), spans)
     edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.view(np.int8), [0]])))
     begin = np.append(begin, len(raw))
@@ -184,7 +201,7 @@ def cut(text: str | None, spans) -> str | None:
     for a, b in zip(edges[::2], edges[1::2]):
         pieces.append(raw[at:begin[a]])
         at = begin[b]
-    return b"".join([*pieces, raw[at:]]).decode("utf-8")
+    return b"".join([*pieces, raw[at:]])
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED_WORDS) -> DataFrame:
@@ -198,10 +215,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED
 
     @F.pandas_udf("string")
     def cut_text(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([t if s is None else cut(t, s) for t, s in zip(texts, spans)], dtype=object)
+        return pd.Series([None if t is None else cut(t, s).decode("utf-8") for t, s in zip(_open(texts), spans)],
+                         dtype=object)
 
-    joined = docs.join(spans, docs["doc_id"] == F.col("_doc"), "left").withColumn(
-        "text", cut_text(docs["text"], "_spans"))
+    joined = (docs.withColumn("text", squeezed(F.col("text")))
+              .join(spans, F.col("doc_id") == F.col("_doc"), "left").withColumn("text", cut_text("text", "_spans")))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(F.col("_doc").isNull(), F.col("n_chars"))
                                    .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
@@ -216,8 +234,8 @@ def repeat_report(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED_
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch["text"], batch["spans"]):
-                words = (text or "").encode("utf-8", "replace").split()
+            for text, spans in zip(_open(batch["packed"]), batch["spans"]):
+                words = (text or b"").split()
                 total = len(words)
                 if spans is not None:
                     gone = covered(total, spans)
@@ -228,7 +246,8 @@ def repeat_report(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED_
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     spans = repeated_spans(docs, window, seed_words)
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInPandas(
+    packed = docs.select("doc_id", squeezed(F.col("text")).alias("packed"))
+    return packed.join(spans, "doc_id", "left").select("doc_id", "packed", "spans").mapInPandas(
         run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
