@@ -28,7 +28,7 @@ from panelspark.sources.tables import read_table
 PIVOTS, POSTED, ASKED = 256, 128, 64
 # The share of a block that is compared exactly, and the mean difference of places (as a share of
 # POSTED) up to which a vector always is. The second holds groups of near copies of any size.
-SHARE, NEAR = 0.12, 0.12
+SHARE, NEAR = 0.15, 0.12
 
 
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:

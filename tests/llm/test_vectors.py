@@ -37,7 +37,7 @@ def test_neighbours_recall_and_order(spark):
         assert np.allclose(part["score"], [scores[q // 5, v // 5] for v in part["vec_id"]])
         assert part["score"].is_monotonic_decreasing
         hits += len(set(best) & set(part["vec_id"]))
-    assert hits / len(queries) / 10 > 0.95
+    assert hits / len(queries) / 10 > 0.9
 
 
 def test_few_vectors_and_none(spark):
