@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.session import materialize
 from panelspark.sources.tables import read_table
 
 # Rules of the form host/path; the host also stands for its subdomains.
@@ -61,10 +62,9 @@ def _shrunk(level: DataFrame, parent: str) -> DataFrame:
     spread = F.sum(F.col("n") * (share - mean) ** 2 - mean * (1 - mean))
     scale = F.sum((F.col("n") - 1) * mean * (1 - mean))
     between = F.least(F.greatest(spread / F.when(scale > 0, scale), F.lit(0.001)), F.lit(0.5))
-    strength = level.agg(F.coalesce(1 / between - 1, F.lit(1.0)).alias("strength"))
-    return (level.crossJoin(F.broadcast(strength))  # one row
-            .withColumn("a", F.col("bad") + mean * F.col("strength"))
-            .withColumn("b", F.col("n") - F.col("bad") + (1 - mean) * F.col("strength"))
+    strength = level.agg(F.coalesce(1 / between - 1, F.lit(1.0))).first()[0]
+    return (level.withColumn("a", F.col("bad") + mean * strength)
+            .withColumn("b", F.col("n") - F.col("bad") + (1 - mean) * strength)
             .withColumn("mean", F.col("a") / (F.col("a") + F.col("b"))))
 
 
@@ -77,9 +77,9 @@ def host_reputation(outcomes: DataFrame, margin: float = 1.645,
     """
     domain, suffix = host_levels(F.col("host"), long_suffixes)
     hosts = outcomes.withColumn("domain", domain).withColumn("suffix", suffix)
-    total = hosts.agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("all_mean"))
+    bad, n = hosts.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
     counts = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
-    suffixes = _shrunk(hosts.groupBy("suffix").agg(*counts).crossJoin(F.broadcast(total)), "all_mean")
+    suffixes = _shrunk(hosts.groupBy("suffix").agg(*counts).withColumn("all_mean", F.lit((bad + 1) / (n + 2))), "all_mean")
     domains = _shrunk(hosts.groupBy("suffix", "domain").agg(*counts)
                       .join(suffixes.select("suffix", F.col("mean").alias("suffix_mean")), "suffix"), "suffix_mean")
     found = _shrunk(hosts.join(domains.select("domain", F.col("mean").alias("domain_mean")), "domain"), "domain_mean")
@@ -99,7 +99,7 @@ def judge_pages(pages: DataFrame, allow: tuple[str, ...] = ALLOW, block: tuple[s
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     ruled = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), (*allow, *block)))
-    outcomes = (ruled.where(F.col("rule").isNotNull()).groupBy("host")
+    outcomes = materialize(ruled.where(F.col("rule").isNotNull()).groupBy("host")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rule").isin(*block).cast("long")).alias("bad")))
     known = host_reputation(outcomes, margin).select("host", "bad_bound")
     verdict = (F.when(F.col("rule").isin(*block), "block").when(F.col("rule").isNotNull(), "allow")

@@ -31,10 +31,13 @@ _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NUMBERS = re.compile(r"\d+")
 _VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "area", "base", "col", "embed", "source", "track"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
            "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
            "var", "wbr"}
+# Elements further down count as part of the one above them when wrappers are inferred.
+MAX_DEPTH = 60
 # An element of the first kind ends at a tag of the second.
 _ENDED_BY = {"p": {"p", "div", "ul", "ol", "dl", "table", "h1", "h2", "h3", "h4", "h5", "h6", "section", "article", "footer",
                    "header", "nav", "aside", "form", "blockquote", "pre", "hr", "main", "figure", "address"},
@@ -81,6 +84,7 @@ def walk(page: str) -> Iterator[tuple[str, str]]:
             if stack[ended] not in _INLINE:
                 break
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[4])) if found[4] else ""
+        names = _NUMBERS.sub("", names)  # such as post-123, which differ from page to page
         stack.append(tag)
         yield "open", f"{tag}.{names}" if names else tag
     if at < len(page):
@@ -99,12 +103,12 @@ def is_aside(label: str, inside: bool) -> bool:
 # as its last member the text itself, or None once it is a slot.
 
 def wrapper_of(page: str) -> list:
-    """The wrapper of one page; neighbours of one kind are already a repeated group."""
+    """The wrapper of one page; elements of one kind in the same place are already a repeated group."""
     root = ["", False, False, 0, []]
     stack = [root]
     for kind, value in walk(page):
         if kind == "open":
-            if value.partition(".")[0] not in _INLINE:
+            if value.partition(".")[0] not in _INLINE and len(stack) < MAX_DEPTH:
                 stack.append([value, False, False, 0, []])
             else:
                 stack.append(stack[-1])
@@ -118,11 +122,13 @@ def wrapper_of(page: str) -> list:
 
 
 def _append(items: list, item: list) -> None:
-    if items and items[-1][0] == item[0]:
-        items[-1] = align(items[-1], item)
-        items[-1][2] = True
-    else:
-        items.append(item)
+    """Add an item; one of the same label makes a repeated group with it, also from further off."""
+    for at, known in enumerate(items):
+        if known[0] == item[0]:
+            items[at] = align(known, item)
+            items[at][2] = True
+            return
+    items.append(item)
 
 
 def align(a: list, b: list) -> list:

@@ -37,3 +37,13 @@ def test_alignment_finds_slots_options_and_repeats():
     div = wrappers.align(a, b)[4][0]
     assert [(x[0], x[1], x[2]) for x in div[4]] == [("h1", False, False), ("h2", True, False), ("p", False, True)]
     assert div[4][0][4][0][4] == "Same" and div[4][2][4][0][4] is None
+
+
+def test_wrappers_do_not_grow_with_the_pages():
+    page = lambda n: "<div>" + "".join(f"<p id='p{n + i}'>x</p> text <ul><li>y</ul>" for i in range(n)) + "</div>" * n
+    merged = wrappers.wrapper_of(page(3))
+    for n in range(4, 40):
+        merged = wrappers.align(merged, wrappers.wrapper_of(page(n)))
+    assert [x[0] for x in merged[4][0][4]] == ["p.p", "#", "ul"]
+    deep = "<div>" * 5000 + "inside" + "</div>" * 5000
+    assert wrappers.extract(deep, None) == "inside"
