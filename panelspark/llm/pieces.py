@@ -181,11 +181,12 @@ def encoding_digest(docs: DataFrame, model: str) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = merge_encoder(model)
+        names = [str(i) for i in range(encoder.model.get_piece_size())]
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 ids = encoder.encode(text or "")
-                rows.append((len(ids), digest(",".join(map(str, ids))), digest(encoder.model.decode(ids))))
+                rows.append((len(ids), digest(",".join(map(names.__getitem__, ids))), digest(encoder.model.decode(ids))))
             yield pd.concat([batch[["doc_id"]], pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"],
                                                              index=batch.index)], axis=1)
 

@@ -241,7 +241,8 @@ def host_wrappers(pages: DataFrame, held_hosts: int = 2_000) -> DataFrame:
                 if len(known) > held_hosts:
                     yield table()
                     known.clear()
-        yield table()
+        if known:
+            yield table()
 
     def whole(parts: pd.DataFrame) -> pd.DataFrame:
         wrappers = [json.loads(x) for x in sorted(parts["wrapper"])]
