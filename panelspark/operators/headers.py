@@ -20,7 +20,8 @@ def resolve_headers(cells: DataFrame, header_row: int = 0) -> DataFrame:
     """Unique column names per file, sheet and position, the way a header-row reader names them.
 
     Positions run over the sheet's width. A null or empty label becomes 'Unnamed: <position>';
-    a name already used earlier in the row gets '.1', its next repeat '.2', and so on.
+    a name already used earlier in the row gets '.1', its next repeat '.2', and so on, leaving out
+    names that another column has as its label.
     ``kept`` is false for names starting with 'Unnamed' (case-sensitive).
 
     Columns: source_file, sheet, sheet_pos, position, label, column_name, kept.
@@ -44,10 +45,12 @@ def resolve_headers(cells: DataFrame, header_row: int = 0) -> DataFrame:
     # Repeats are numbered in position order within one header row: a small window per sheet.
     rank = F.row_number().over(
         Window.partitionBy("source_file", "sheet", "_base").orderBy("position")) - 1
-    resolved = named.withColumn(
-        "column_name",
-        F.when(rank == 0, F.col("_base")).otherwise(F.concat(F.col("_base"), F.lit("."),
-                                                             rank.cast("string"))))
+    taken = F.collect_set("_base").over(Window.partitionBy("source_file", "sheet"))
+    resolved = named.withColumn("_rank", rank).withColumn("_taken", taken).withColumn(
+        "column_name", F.expr("""
+            IF(_rank = 0, _base, concat(_base, '.', get(filter(
+                sequence(1, _rank + size(_taken)),
+                n -> NOT array_contains(_taken, concat(_base, '.', n))), _rank - 1)))"""))
     return (resolved.withColumn("kept", ~F.col("column_name").startswith("Unnamed"))
             .select("source_file", "sheet", "sheet_pos", "position", "label", "column_name",
                     "kept"))

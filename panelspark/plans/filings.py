@@ -181,10 +181,12 @@ def consolidated_columns(cells: DataFrame) -> DataFrame:
     proc = processed_cells(cells)
     scope = proc.where(F.col("_file") == first_file(cells)).select(
         F.col("_sheet").alias("sheet")).distinct()
-    headers = resolve_headers(proc).where("kept").join(scope, "sheet", "left_semi")
+    resolved = resolve_headers(proc).join(scope, "sheet", "left_semi")
+    headers = resolved.where("kept")
     firsts = headers.groupBy("sheet", "column_name").agg(
         F.min(F.struct("source_file", "position")).alias("_first"))
-    first_holder = headers.groupBy("sheet").agg(F.min("source_file").alias("_holder"))
+    # The first file that holds the sheet, also if none of its columns is kept.
+    first_holder = resolved.groupBy("sheet").agg(F.min("source_file").alias("_holder"))
     f = firsts.join(first_holder, "sheet")
     in_first = F.col("_first.source_file") == F.col("_holder")
     named = f.where(F.col("column_name") != COMPANY_COLUMN).select(

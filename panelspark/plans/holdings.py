@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.dates import parse_date_text, year_end
-from panelspark.functions.numbers import parse_number
+from panelspark.functions.numbers import NUMBER, parse_number
 from panelspark.functions.text import coalesce_id, normalize_id, trim_edges
 from panelspark.operators.checks import require_columns
 from panelspark.operators.latest import latest_per_key
@@ -280,7 +280,7 @@ def shares_parse_failures(history: DataFrame) -> DataFrame:
     """Distinct non-null share texts that are not finite numbers, with their counts."""
     g = (history.where(F.col("shares_held").isNotNull())
          .groupBy(F.col("shares_held").alias("text")).agg(F.count(F.lit(1)).alias("occurrences")))
-    return g.where(parse_number("text").isNull())
+    return g.where(~trim_edges("text").rlike(NUMBER))
 
 
 def isin_resolution(history: DataFrame) -> DataFrame:

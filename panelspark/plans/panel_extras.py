@@ -111,7 +111,8 @@ def panel_csv_round_trip(cells: DataFrame, out_dir: str) -> DataFrame:
     spark = cells.sparkSession
     wide = appended_results(cells)
     path = f"{out_dir}/results_csv"
-    wide.write.mode("overwrite").option("header", True).option("quoteAll", True).csv(path)
+    (wide.write.mode("overwrite").option("header", True).option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return (spark.read.option("header", True).option("multiLine", True)
             .option("inferSchema", True).csv(path))
 

@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -64,7 +65,12 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 
 def local_path(path: str) -> str:
-    """A filesystem path for Python code on executors (strips a 'file:' scheme)."""
+    """A filesystem path for Python code on executors (strips a 'file:' scheme).
+
+    Paths of other storage are an error: files written there by local means would be lost.
+    """
+    if "://" in path and not path.startswith("file:"):
+        raise ValueError(f"{path} is not a folder that executors can open as local files")
     return path[len("file:"):] if path.startswith("file:") else path
 
 

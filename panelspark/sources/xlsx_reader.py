@@ -35,7 +35,10 @@ def column_index(letters: str) -> int:
 
 
 def _text_of(elem) -> str:
-    return "".join(t.text or "" for t in elem.iter(_M + "t"))
+    """The text of a cell or shared string, without the phonetic hints (rPh) beside it."""
+    if elem.tag == _M + "t":
+        return elem.text or ""
+    return "".join(_text_of(part) for part in elem if part.tag != _M + "rPh")
 
 
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:

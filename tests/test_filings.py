@@ -7,6 +7,7 @@ import os
 import duckdb
 import pytest
 
+from panelspark.operators.headers import resolve_headers
 from panelspark.plans import filings
 from conftest import cell_table
 
@@ -97,3 +98,18 @@ def test_against_sql_definition(spark, data_root, job, sql):
     expected = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=key)
     got = sorted((tuple(r) for r in job(spark, folder).collect()), key=key)
     assert got == expected
+
+
+def test_repeated_labels_leave_out_names_in_use(spark):
+    cells = cell_table(spark, {("f/1_A_2001.xlsx", "Filings", 0): [["Pages", "Pages.1", "Pages", "Pages"], ["1", "2", "3", "4"]]})
+    names = [r.column_name for r in resolve_headers(cells).orderBy("position").collect()]
+    assert names == ["Pages", "Pages.1", "Pages.2", "Pages.3"]
+    row = filings.consolidate_filings(cells).collect()[0]
+    assert row.fields == {"Pages": "1", "Pages.1": "2", "Pages.2": "3", "Pages.3": "4"}
+
+
+def test_first_holder_without_kept_columns_still_comes_first(spark):
+    cells = cell_table(spark, {("f/1_A_2001.xlsx", "Filings", 0): [[None], ["1"]],
+                               ("f/2_B_2001.xlsx", "Filings", 0): [["Pages"], ["2"]]})
+    columns = filings.consolidated_columns(cells).collect()
+    assert [r.column_name for r in sorted(columns, key=lambda r: r.position)] == ["Company Name", "Pages"]

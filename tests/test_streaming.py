@@ -139,3 +139,12 @@ def test_watermark_drops_late_quarters(spark, scratch):
     got = sorted((r.period_date, r.rows, r.shares_total) for r in spark.read.parquet(out).collect())
     # 2020-03-31 was final before its late row arrived; 2021-06-30 still took its second row.
     assert got[:2] == [(d(2020, 3, 31), 2, 15.0), (d(2021, 6, 30), 2, 8.0)]
+
+
+def test_hourly_counts_equal_over_a_file_and_a_folder(spark, data_root, scratch):
+    from panelspark.streaming.jobs import run_hourly_arrival_counts
+    source = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{source}/holdings_history.parquet").repartition(5).write.parquet(
+        f"{scratch}/holdings_history.parquet")
+    one, many = (sorted(map(str, run_hourly_arrival_counts(spark, folder).collect())) for folder in (source, scratch))
+    assert one == many and len(one) > 0
