@@ -102,12 +102,13 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int)
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"], encoder.encode([t or "" for t in batch["text"]])):
-                raw = np.append(ids, end_id).astype("<u4").tobytes()
-                rows += [(doc_id, at // 4, len(raw) // 4, raw[at:at + 4 * length])
-                         for at in range(0, len(raw), 4 * length)]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "doc_tokens", "ids"]).astype({"doc_id": "Int64"})
+            for first in range(0, len(batch), 1000):
+                part, rows = batch.iloc[first:first + 1000], []
+                for doc_id, ids in zip(part["doc_id"], encoder.encode([t or "" for t in part["text"]])):
+                    raw = np.append(ids, end_id).astype("<u4").tobytes()
+                    rows += [(doc_id, at // 4, len(raw) // 4, raw[at:at + 4 * length])
+                             for at in range(0, len(raw), 4 * length)]
+                yield pd.DataFrame(rows, columns=["doc_id", "start", "doc_tokens", "ids"]).astype({"doc_id": "Int64"})
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
         run, "doc_id long, start long, doc_tokens long, ids binary")

@@ -18,13 +18,13 @@ import pyarrow.compute as pc
 # A letter or digit, then other signs up to the word's end: the tokenizers always split there. The
 # apostrophe is left out, as it may join with letters.
 _TAIL = "([0-9A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\\[-`{-~]+)([ \\t\\n\\r]|$)"
-BATCH_CHARS = 8_000_000
+BATCH_CHARS = 2_000_000
 
 
 class WordEncoder:
     """The ids of texts under a tokenizers file that drops white space and splits words from signs."""
 
-    def __init__(self, path: str, remember: int = 800_000):
+    def __init__(self, path: str, remember: int = 400_000):
         """``remember``: words kept in memory; beyond that, the memory starts anew."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
