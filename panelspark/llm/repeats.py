@@ -161,16 +161,16 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED
         .where("holder < doc_id OR mixed").groupBy("doc_id")
         .agg(F.collect_list(F.expr("IF(holder < doc_id, spot, NULL)")).alias("whole"),
              F.collect_list(F.expr("IF(holder = doc_id, spot, NULL)")).alias("edges")))
-    whole = (found.select("doc_id", F.explode("whole").alias("spot"))
-             .select("doc_id", F.shiftright("spot", 8).alias("start"),
-                     (F.shiftright("spot", 8) + F.col("spot").bitwiseAND(255) + window).alias("end")))
+    span = lambda start, end: F.shiftleft(start, 32) + end
+    whole = found.select("doc_id", F.transform("whole", lambda spot: span(
+        F.shiftright(spot, 8), F.shiftright(spot, 8) + spot.bitwiseAND(255) + window)).alias("spans"))
     edges = found.where(F.size("edges") > 0).select("doc_id", F.col("edges").alias("spots"))
     single = materialize(_window_rows(docs, edges, window))
     holders = single.groupBy("left", "right").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("high"))
     parts = (single.join(holders.where("holder < high"), ["left", "right"]).where("holder < doc_id")
-             .select("doc_id", "start", (F.col("start") + window).alias("end")))
-    return (whole.union(parts).groupBy("doc_id")
-            .agg(F.collect_list(F.shiftleft("start", 32) + F.col("end")).alias("spans")))
+             .groupBy("doc_id").agg(F.collect_list(span(F.col("start"), F.col("start") + window)).alias("spans")))
+    return (whole.where(F.size("spans") > 0).union(parts).groupBy("doc_id")
+            .agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
 def covered(count: int, spans) -> np.ndarray:
