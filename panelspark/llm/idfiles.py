@@ -148,9 +148,9 @@ def write_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2,
                 stream = open_output(file)
                 writer = IdWriter(stream, chunk_ids, bits)
             for first in range(0, len(batch), 1000):
-                part = batch.iloc[first:first + 1000]
-                ids = encoder.encode([t or "" for t in part["text"]])
-                for doc_id, own in zip(part["doc_id"].fillna(NO_DOC_ID).astype("int64").tolist(), ids):
+                some = batch.iloc[first:first + 1000]
+                ids = encoder.encode([t or "" for t in some["text"]])
+                for doc_id, own in zip(some["doc_id"].fillna(NO_DOC_ID).astype("int64").tolist(), ids):
                     writer.add(doc_id, np.append(own, np.uint32(end_id)))
         if writer is not None:
             writer.close()
