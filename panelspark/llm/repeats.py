@@ -34,6 +34,8 @@ from panelspark.sources.tables import read_table
 
 WINDOW = 50
 SEED_WORDS = 12
+# An anchor with more than this part of all anchor rows is dealt over several tasks.
+HOT_ANCHORS = 1_000
 # Odd multipliers of the two polynomial hashes, and their inverses modulo 2**64.
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _INVERSES = tuple(pow(b, -1, 1 << 64) for b in _BASES)
@@ -136,6 +138,28 @@ def _window_rows(docs: DataFrame, edges: DataFrame, window: int) -> DataFrame:
         run, "doc_id long, start long, left long, right long")
 
 
+def _hot_anchors(shared: DataFrame) -> DataFrame:
+    """(anchor, shares) of the anchors that hold over a thousandth of all rows, so under 1,000 of them.
+
+    A passage that very many documents share would otherwise put all its rows into one task.
+    """
+    total = shared.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    part = total // HOT_ANCHORS + 1
+    return shared.where(F.col("rows") > part).select("anchor", F.ceil(F.col("rows") / part).cast("int").alias("shares"))
+
+
+def _dealt(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """``rows`` with the ``share`` of their anchor that they belong to; 0 unless it is a hot one."""
+    share = F.pmod(F.xxhash64("doc_id", "spot"), F.coalesce("shares", F.lit(1))).cast("int")
+    return rows.join(F.broadcast(hot), "anchor", "left").withColumn("share", share).drop("shares")
+
+
+def _copied(facts: DataFrame, hot: DataFrame) -> DataFrame:
+    """``facts`` about anchors, once for each share of its anchor."""
+    shares = F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1)
+    return facts.join(F.broadcast(hot), "anchor", "left").withColumn("share", F.explode(shares)).drop("shares")
+
+
 def repeated_spans(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED_WORDS) -> DataFrame:
     """(doc_id, spans): the word ranges of a document that repeat one with a smaller doc_id.
 
@@ -149,15 +173,17 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     # Used twice and hashed twice: storing all anchors would take most of the disk this job needs.
     rows = _anchor_rows(docs, window, seed_words)
-    shared = (rows.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low < high").select("anchor"))
-    rows = materialize(rows.join(shared, "anchor"))
+    shared = materialize(rows.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                                    F.count(F.lit(1)).alias("rows"))
+                         .where("low < high").select("anchor", "rows"))
+    hot = _hot_anchors(shared)
+    rows = materialize(_dealt(rows, hot).join(_copied(shared.select("anchor"), hot), ["anchor", "share"]))
     spans = rows.groupBy("anchor", "span").agg(F.min("doc_id").alias("holder"))
     # Anchors whose surroundings are not the same everywhere.
     mixed = (spans.groupBy("anchor").agg(F.min("span").alias("a"), F.max("span").alias("b"))
              .where("a != b").select("anchor", F.lit(True).alias("mixed")))
     found = materialize(
-        rows.join(spans.join(mixed, "anchor", "left"), ["anchor", "span"])
+        rows.join(_copied(spans.join(mixed, "anchor", "left"), hot), ["anchor", "span", "share"])
         .where("holder < doc_id OR mixed").groupBy("doc_id")
         .agg(F.collect_list(F.expr("IF(holder < doc_id, spot, NULL)")).alias("whole"),
              F.collect_list(F.expr("IF(holder = doc_id, spot, NULL)")).alias("edges")))
