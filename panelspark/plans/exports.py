@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators.ranking import assign_chunks, row_number_within
+from panelspark.operators.ranking import row_number_within
 from panelspark.plans import filings, financials, holdings, year_panel
 from panelspark.plans.universe import universe_of
 from panelspark.session import local_path, materialize, ship_package, work_dir
@@ -97,13 +98,16 @@ def write_financial_panel_chunks(panel: DataFrame, out_dir: str,
     Variable names are fixed once from the full column list, so every chunk agrees.
     Returns (chunk, file_name, rows, first_company_name, last_company_name).
     """
-    wide = financials.financial_panel_wide(panel)
-    keys = financials.PANEL_KEYS
-    chunked = assign_chunks(wide, size, [F.col(k).asc() for k in keys])
+    wide = materialize(financials.financial_panel_wide(panel))
+    variables = _variables(wide)
+    # Positional names, since variables may differ only in case.
+    columns = [*financials.PANEL_KEYS, "unit", *[f"_v{i}" for i in range(len(variables))]]
+    names = dict(zip(columns, stata_names([*columns[:6], *variables]).values()))
+    chunk = (F.floor(F.col("position") / size) + 1).cast("int")
+    chunked = wide.select(F.col("position").alias("row_number"), chunk.alias("chunk"), *columns[:6],
+                          *[F.col("values")[i].alias(f"_v{i}") for i in range(len(variables))])
     chunked = chunked.withColumn("_file_name", F.format_string(
         financials.EXPORT_FILE_PATTERN.replace("{chunk}", "%d"), F.col("chunk")))
-    columns = [c for c in wide.columns]
-    names = stata_names(columns)
     files = write_dta_files(chunked, out_dir, "_file_name", columns, ["row_number"], names)
     firsts = chunked.groupBy("_file_name", "chunk").agg(
         F.min_by("company_name", "row_number").alias("first_company_name"),
@@ -113,6 +117,46 @@ def write_financial_panel_chunks(panel: DataFrame, out_dir: str,
                                "first_company_name", "last_company_name"))
 
 
+def _variables(wide: DataFrame) -> list[str]:
+    first = wide.select("variables").first()
+    return list(first[0]) if first else []
+
+
+def write_wide_panel(wide: DataFrame, out_dir: str, name: str = "Transformed_Panel_Data",
+                     sheet_rows: int = MAX_SHEET_ROWS - 1) -> DataFrame:
+    """Write the wide financial panel as a Parquet table and as workbooks, a column per variable.
+
+    The table goes to ``<out_dir>/<name>``, the first ``sheet_rows`` rows to ``<name>.xlsx`` and later
+    ones to ``<name>_2.xlsx`` and so on. Returns (file_name, rows) of the workbooks.
+    """
+    spark = wide.sparkSession
+    ship_package(spark)
+    variables = _variables(wide)
+    keys = [*financials.PANEL_KEYS, "unit"]
+    header = ["Company Name", "Country", "Country ISO code", "Year", "Currency", "Unit", *variables]
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")  # variables may differ only in case
+    try:
+        (wide.select(*[F.col(k).alias(h) for k, h in zip(keys, header)],
+                     *[F.col("values")[i].alias(v) for i, v in enumerate(variables)])
+         .write.parquet(f"{out_dir}/{name}"))
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+    folder = local_path(out_dir)
+
+    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+        part = int(pdf["_part"].iloc[0])
+        file_name = f"{name}.xlsx" if part == 1 else f"{name}_{part}.xlsx"
+        rows = pdf.sort_values("position")
+        body = ((i, [*row[:-1], *[None if pd.isna(v) else float(v) for v in row[-1]]])
+                for i, row in enumerate(rows[[*keys, "values"]].itertuples(index=False, name=None), 1))
+        write_workbook(os.path.join(folder, file_name), [("Sheet1", chain([(0, header)], body))])
+        return pd.DataFrame({"file_name": [file_name], "rows": [len(pdf)]})
+
+    parts = wide.withColumn("_part", (F.floor(F.col("position") / sheet_rows) + 1).cast("int"))
+    return materialize(parts.groupBy("_part").applyInPandas(write, "file_name string, rows long"))
+
+
 # Workbooks -------------------------------------------------------------------------------
 
 def write_consolidated_workbook(cells: DataFrame, out_dir: str,
@@ -237,6 +281,13 @@ def run_financial_panel_export_chunks(spark: SparkSession, data_dir: str) -> Dat
     return write_financial_panel_chunks(panel, work_dir(spark, "financial-panel-export"))
 
 
+def run_financial_panel_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide panel, after writing it as a table and as workbooks."""
+    wide = materialize(financials.financial_panel_wide(financials.financial_panel(financials._cells(spark, data_dir))))
+    write_wide_panel(wide, work_dir(spark, "financial-panel-wide"))
+    return wide
+
+
 def run_write_consolidated_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = filings._cells(spark, data_dir)
     return write_consolidated_workbook(cells, work_dir(spark, "consolidated-workbook"))

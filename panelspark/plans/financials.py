@@ -15,7 +15,7 @@ from panelspark.functions.labels import parse_measure_label, split_measure_label
 from panelspark.functions.numbers import NUMBER, parse_number
 from panelspark.functions.text import trim_edges
 from panelspark.operators.headers import resolve_headers
-from panelspark.operators.ranking import assign_chunks
+from panelspark.operators.ranking import assign_chunks, global_row_number
 from panelspark.sources.tables import read_table
 
 RESULTS_SHEET = "Results"
@@ -183,17 +183,20 @@ def financial_panel(cells: DataFrame, layout: str = "auto") -> DataFrame:
     return g.select(*PANEL_KEYS, "variable", F.lit(UNIT).alias("unit"), "value")
 
 
-def financial_panel_wide(panel: DataFrame, variables: list[str] | None = None) -> DataFrame:
-    """One row per company, year and currency, one column per variable in sorted order.
+def financial_panel_wide(panel: DataFrame) -> DataFrame:
+    """One row per company, year and currency with the values of all variables as an array.
 
-    The column set depends on the data; pass ``variables`` to skip the discovery job (which
-    collects only the distinct variable names).
+    ``variables`` lists every variable of the panel in code-point order, the same in each row, and
+    ``values`` the row's value for each, null where it has none. ``position`` numbers the sorted rows
+    from 0. Names that differ only in case stay apart, which columns of a table could not do.
     """
-    if variables is None:
-        variables = [r[0] for r in panel.select("variable").distinct().collect()]
-    variables = sorted(variables)
-    wide = panel.groupBy(*PANEL_KEYS, "unit").pivot("variable", variables).agg(F.first("value"))
-    return wide.select(*PANEL_KEYS, "unit", *[F.col(f"`{v}`") for v in variables])
+    variables = panel.agg(F.array_sort(F.collect_set("variable"))).scalar()
+    rows = (panel.groupBy(*PANEL_KEYS, "unit")
+            .agg(F.map_from_entries(F.collect_list(F.struct("variable", "value"))).alias("_known"))
+            .withColumn("variables", variables))
+    wide = rows.withColumn("values", F.transform("variables", lambda v: F.try_element_at("_known", v))).drop("_known")
+    numbered = global_row_number(wide, [F.col(k).asc() for k in PANEL_KEYS])
+    return numbered.select((F.col("row_number") - 1).alias("position"), *PANEL_KEYS, "unit", "variables", "values")
 
 
 def duplicate_company_groups(cells: DataFrame) -> DataFrame:

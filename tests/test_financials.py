@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 
-from panelspark.plans import financials
+from panelspark.plans import exports, financials
+from panelspark.sources.xlsx_reader import read_workbook
 from conftest import cell_table
 
 HEADER = [None, "Company name Latin alphabet", "Country", "Country ISO code",
@@ -34,10 +36,29 @@ def test_financial_panel_fixture(spark):
     ]
 
 
-def test_wide_panel_sorted_variables(spark):
-    wide = financials.financial_panel_wide(financials.financial_panel(results(spark)))
-    assert wide.columns == [*financials.PANEL_KEYS, "unit", "Assets", "Sales"]
-    assert wide.count() == 3
+def test_wide_panel_keeps_variables_that_differ_only_in_case(spark, scratch):
+    panel = spark.createDataFrame(
+        [("Acme", "Finland", "FI", "2020", "m USD", "Sales", "A Million", 1.0),
+         ("Acme", "Finland", "FI", "2020", "m USD", "sales", "A Million", 2.0),
+         ("Acme", "Finland", "FI", "2019", "m USD", "Assets", "A Million", 3.0)],
+        "company_name string, country string, country_iso_code string, year string, currency string, "
+        "variable string, unit string, value double")
+    wide = financials.financial_panel_wide(panel)
+    got = [(r.position, r.year, r.variables, r["values"]) for r in wide.orderBy("position").collect()]
+    names = ["Assets", "Sales", "sales"]
+    assert got == [(0, "2019", names, [3.0, None, None]), (1, "2020", names, [None, 1.0, 2.0])]
+    written = exports.write_wide_panel(wide, scratch, sheet_rows=1)
+    assert sorted(tuple(r) for r in written.collect()) == [
+        ("Transformed_Panel_Data.xlsx", 1), ("Transformed_Panel_Data_2.xlsx", 1)]
+    second = pd.read_parquet(f"{scratch}/Transformed_Panel_Data").sort_values("Year").iloc[1]
+    assert (second["Sales"], second["sales"]) == (1.0, 2.0)
+    with open(f"{scratch}/Transformed_Panel_Data_2.xlsx", "rb") as file:
+        cells = list(read_workbook(file.read()))
+    assert "sales" in str(cells) and "2020" in str(cells)
+    chunks = exports.write_financial_panel_chunks(panel, scratch, 1).orderBy("chunk").collect()
+    assert [(c.chunk, c.rows) for c in chunks] == [(1, 1), (2, 1)]
+    stata = pd.read_stata(f"{scratch}/{chunks[1].file_name}").iloc[0]
+    assert (stata["Sales"], stata["sales"]) == (1.0, 2.0)
 
 
 def test_duplicates_failures_and_long(spark):
