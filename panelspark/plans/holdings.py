@@ -570,15 +570,11 @@ def top_isins_by_shares(by_type: DataFrame, k: int = 10) -> DataFrame:
 
 def holdings_yoy_change(by_type: DataFrame) -> DataFrame:
     """Each ISIN and type's year-end total against the previous calendar year's total."""
-    prev = by_type.select(F.col("asof_date").alias("_prev_asof"), F.col("isin").alias("_isin"),
-                          F.col("investor_type").alias("_type"),
-                          F.col("shares_total").alias("prev_total"))
-    prev_date = F.make_date(F.year(by_type["asof_date"]) - 1, F.lit(12), F.lit(31))
-    cond = [prev["_prev_asof"] == prev_date, by_type["isin"] == prev["_isin"],
-            by_type["investor_type"].eqNullSafe(prev["_type"])]
-    j = by_type.join(prev, cond, "left")
-    return j.select("asof_date", "isin", "investor_type", "shares_total", "prev_total",
-                    (F.col("shares_total") - F.col("prev_total")).alias("change"))
+    # At most one row per calendar year in each window.
+    year_before = (Window.partitionBy("isin", "investor_type").orderBy(F.year("asof_date")).rangeBetween(-1, -1))
+    totals = by_type.withColumn("prev_total", F.max("shares_total").over(year_before))
+    return totals.select("asof_date", "isin", "investor_type", "shares_total", "prev_total",
+                         (F.col("shares_total") - F.col("prev_total")).alias("change"))
 
 
 def point_in_time_holdings(canonical: DataFrame, universe: DataFrame, lo: int = FIRST_YEAR,
