@@ -4,8 +4,8 @@ Pages that a rule decides are labelled outcomes. From these, a host's share of b
 estimated by empirical Bayes: the counts of a host are shrunk towards those of its registered domain,
 the domain's towards its suffix, and the suffix's towards all pages. Each level's prior is a beta
 distribution whose strength is fitted to how much the shares of that level vary. A page without a
-rule is blocked only if even the lower bound of its host's share is above a limit, so hosts with
-little evidence stay.
+rule is blocked only if even the lower bound of its host's share is above a limit. A host without
+labelled pages is judged by its domain, or else its suffix.
 """
 
 from __future__ import annotations
@@ -56,13 +56,14 @@ def _shrunk(level: DataFrame, parent: str) -> DataFrame:
     """``level`` (n, bad, and the parent's mean) with the beta posterior of each row as a and b.
 
     The prior's strength is n0 in Beta(mean * n0, (1 - mean) * n0), by the method of moments: the
-    less the shares of a level differ beyond chance, the stronger it is.
+    less the shares of a level differ beyond chance, the stronger it is. Rows with an ``n`` of 0 have
+    no share to fit and get the prior itself.
     """
     share, mean = F.col("bad") / F.col("n"), F.col(parent)
     spread = F.sum(F.col("n") * (share - mean) ** 2 - mean * (1 - mean))
     scale = F.sum((F.col("n") - 1) * mean * (1 - mean))
     between = F.least(F.greatest(spread / F.when(scale > 0, scale), F.lit(0.001)), F.lit(0.5))
-    strength = level.agg(F.coalesce(1 / between - 1, F.lit(1.0))).first()[0]
+    strength = level.where("n > 0").agg(F.coalesce(1 / between - 1, F.lit(1.0))).first()[0]
     return (level.withColumn("a", F.col("bad") + mean * strength)
             .withColumn("b", F.col("n") - F.col("bad") + (1 - mean) * strength)
             .withColumn("mean", F.col("a") / (F.col("a") + F.col("b"))))
@@ -70,16 +71,17 @@ def _shrunk(level: DataFrame, parent: str) -> DataFrame:
 
 def host_reputation(outcomes: DataFrame, margin: float = 1.645,
                     long_suffixes: tuple[str, ...] = LONG_SUFFIXES) -> DataFrame:
-    """(host, domain, suffix, n, n_bad, bad_share, bad_bound) for the hosts of the labelled ``outcomes``.
+    """(host, domain, suffix, n, n_bad, bad_share, bad_bound) for the hosts of ``outcomes``.
 
-    ``outcomes`` holds one row per host with its labelled pages ``n`` and how many of them are
-    ``bad``. ``bad_bound`` is the posterior mean less ``margin`` standard deviations.
+    ``outcomes`` holds one row per host with its labelled pages ``n``, which may be 0, and how many of
+    them are ``bad``. ``bad_bound`` is the posterior mean less ``margin`` standard deviations. Hosts
+    under a suffix without any labelled page are left out.
     """
     domain, suffix = host_levels(F.col("host"), long_suffixes)
     hosts = outcomes.withColumn("domain", domain).withColumn("suffix", suffix)
     bad, n = hosts.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
     counts = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
-    suffixes = _shrunk(hosts.groupBy("suffix").agg(*counts).withColumn("all_mean", F.lit((bad + 1) / (n + 2))), "all_mean")
+    suffixes = _shrunk(hosts.groupBy("suffix").agg(*counts).where("n > 0").withColumn("all_mean", F.lit((bad + 1) / (n + 2))), "all_mean")
     domains = _shrunk(hosts.groupBy("suffix", "domain").agg(*counts)
                       .join(suffixes.select("suffix", F.col("mean").alias("suffix_mean")), "suffix"), "suffix_mean")
     found = _shrunk(hosts.join(domains.select("domain", F.col("mean").alias("domain_mean")), "domain"), "domain_mean")
@@ -94,13 +96,13 @@ def judge_pages(pages: DataFrame, allow: tuple[str, ...] = ALLOW, block: tuple[s
     """(page_id, host, path, rule, verdict, bad_bound) for every row of ``pages``.
 
     The longest fitting rule decides. Without one, a page is blocked if its host's ``bad_bound`` is
-    above ``limit``; a host without labelled pages has none and is allowed, as is a page without a
-    readable url.
+    above ``limit``; a host under a suffix without labelled pages has none and is allowed, as is a page
+    without a readable url.
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     ruled = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), (*allow, *block)))
-    outcomes = materialize(ruled.where(F.col("rule").isNotNull()).groupBy("host")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rule").isin(*block).cast("long")).alias("bad")))
+    outcomes = materialize(ruled.groupBy("host").agg(
+        F.count("rule").alias("n"), F.count(F.when(F.col("rule").isin(*block), 1)).alias("bad")))
     known = host_reputation(outcomes, margin).select("host", "bad_bound")
     verdict = (F.when(F.col("rule").isin(*block), "block").when(F.col("rule").isNotNull(), "allow")
                .when(F.col("bad_bound") > limit, "block").otherwise("allow"))

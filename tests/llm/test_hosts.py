@@ -30,10 +30,14 @@ def test_reputation_needs_evidence(spark):
     rows = [(f"http://bad.site.net/es/{i}",) for i in range(60)] + [("http://bad.site.net/about",)]
     rows += [(f"http://h{i}.good{i % 7}.com/{i}",) for i in range(200)]
     rows += [("http://once.small.net/es/1",), ("http://once.small.net/about",), ("http://new.net/about",)]
+    rows += [("http://new.site.net/about",), ("http://new.good1.com.org/about",)]
     pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string")
     got = {r.host: r for r in hosts.judge_pages(pages).where("rule IS NULL").collect()}
-    assert got["bad.site.net"].verdict == "block" and got["new.net"].verdict == "allow"
-    assert got["new.net"].bad_bound is None
+    assert got["bad.site.net"].verdict == "block" and got["new.good1.com.org"].verdict == "allow"
+    assert got["new.good1.com.org"].bad_bound is None
+    # Without labelled pages of their own, hosts are judged like the others of their domain or suffix.
+    assert got["new.site.net"].verdict == got["new.net"].verdict == got["once.small.net"].verdict == "block"
+    assert got["once.small.net"].bad_bound >= got["new.net"].bad_bound > 0.5
     assert got["bad.site.net"].bad_bound > got["once.small.net"].bad_bound
 
 
