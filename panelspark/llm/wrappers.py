@@ -5,8 +5,10 @@ texts without alternatives, inferred by aligning the pages one after another: wh
 text, that becomes a slot; where one has an element that the other lacks, it becomes optional; and
 where elements of one kind follow each other, they become a repeated group.
 
-The wrapper then tells which element holds the article: an element made for it, or else the smallest
-one with most of the text, menus and the like left aside. That element is read from every page.
+The wrapper then tells content from template: a text that stands in the same place on all of several
+differing pages belongs to the template, and what fills a slot is content. Elements made for the
+article are read whole; without one, all content is read,
+menus and the like left aside.
 
 Each task first aligns its own pages, so a host sends one wrapper per task however many pages it has.
 """
@@ -19,6 +21,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ from panelspark.sources.tables import read_table
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NUMBERS = re.compile(r"\d+")
 _VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "area", "base", "col", "embed", "source", "track"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -38,6 +41,8 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data",
            "var", "wbr"}
 # Elements further down count as part of the one above them when wrappers are inferred.
 MAX_DEPTH = 60
+# So many differing pages must share a text before it counts as part of the template.
+SEVERAL = 3
 # An element of the first kind ends at a tag of the second.
 _ENDED_BY = {"p": {"p", "div", "ul", "ol", "dl", "table", "h1", "h2", "h3", "h4", "h5", "h6", "section", "article", "footer",
                    "header", "nav", "aside", "form", "blockquote", "pre", "hr", "main", "figure", "address"},
@@ -51,8 +56,8 @@ _ASIDE_NAMES = re.compile(
 _ARTICLE = re.compile(r"^(?:article|main)\b|(?:^|[\s._-])(?:article(?:-?body)?|entry-content|post-content|story)(?:$|[\s_-])", re.I)
 
 
-def walk(page: str) -> Iterator[tuple[str, str]]:
-    """("open", label), ("close", tag) and ("text", raw text) of a page, with left-out ends put in.
+def walk(page: str) -> Iterator[tuple[str, str, str]]:
+    """("open", label, names), ("close", tag, "") and ("text", raw text, "") of a page, with left-out ends put in.
 
     A label is a tag with its class, id and role, such as ``div.ad``.
     """
@@ -60,64 +65,94 @@ def walk(page: str) -> Iterator[tuple[str, str]]:
     at = 0
     for found in _MARKUP.finditer(page):
         if found.start() > at:
-            yield "text", page[at:found.start()]
+            yield "text", page[at:found.start()], ""
         at = found.end()
         tag = (found[3] or "").lower()
         if not tag or tag in _VOID:
             if tag in ("br", "hr", "img") or not tag:
-                yield "text", " " if tag == "br" else ""
+                yield "text", " " if tag == "br" else "", ""
             continue
         if found[2]:
             if tag in stack:
                 while True:
                     last = stack.pop()
-                    yield "close", last
+                    yield "close", last, ""
                     if last == tag:
                         break
             continue
         for ended in range(len(stack) - 1, -1, -1):
             if tag in _ENDED_BY.get(stack[ended], ()):
                 for last in reversed(stack[ended:]):
-                    yield "close", last
+                    yield "close", last, ""
                 del stack[ended:]
                 break
             if stack[ended] not in _INLINE:
                 break
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[4])) if found[4] else ""
-        names = _NUMBERS.sub("", names)  # such as post-123, which differ from page to page
+        named = [(kind.lower(), _NUMBERS.sub("", a or b or c)) for kind, a, b, c in _NAMES.findall(found[4])] if found[4] else []
+        kinds = " ".join(name for kind, name in named)  # without numbers, as in post-123
         stack.append(tag)
-        yield "open", f"{tag}.{names}" if names else tag
+        yield "open", f"{tag}.{kinds}" if kinds else tag, " ".join(name for _, name in named)
     if at < len(page):
-        yield "text", page[at:]
+        yield "text", page[at:], ""
     for last in reversed(stack):
-        yield "close", last
+        yield "close", last, ""
 
 
-def is_aside(label: str, inside: bool) -> bool:
-    """Whether an element is a menu, advert or the like; an article's own ``header`` is not."""
-    tag, _, names = label.partition(".")
-    return tag in _ASIDE_TAGS or (tag == "header" and not inside) or bool(names and _ASIDE_NAMES.search(names))
+def is_aside(tag: str, names: str) -> bool:
+    """Whether an element is a menu, advert or the like."""
+    return tag in _ASIDE_TAGS or bool(names and _ASIDE_NAMES.search(names))
 
 
-# A wrapper item is [label, optional, repeated, text length, items]. A text has the label "#" and
-# as its last member the text itself, or None once it is a slot.
+def _clean(block: list[str]) -> str:
+    """The text of a block with white space made single spaces."""
+    return " ".join(html.unescape("".join(block)).split())
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace"))
+
+
+# A wrapper item is [label, optional, repeated, pages, items]. A text has the label "#", and instead of
+# items the text itself, or None once it is a slot. Its last member holds the hashes of the texts that
+# every page has in this place. ``pages`` are hashes of up to SEVERAL differing pages that have the text.
 
 def wrapper_of(page: str) -> list:
-    """The wrapper of one page; elements of one kind in the same place are already a repeated group."""
-    root = ["", False, False, 0, []]
-    stack = [root]
-    for kind, value in walk(page):
-        if kind == "open":
-            if value.partition(".")[0] not in _INLINE and len(stack) < MAX_DEPTH:
-                stack.append([value, False, False, 0, []])
-            else:
-                stack.append(stack[-1])
-        elif kind == "close":
+    """The wrapper of one page; elements of one kind in the same place are already a repeated group.
+
+    Menus and the like are left out.
+    """
+    root, pages, whole = ["", False, False, None, []], [], xxhash.xxh64()
+    stack: list[list | None] = [root]
+    block: list[str] = []
+    owner = root  # the element that the block stands in
+
+    def end_block() -> None:
+        if text := _clean(block):
+            whole.update(_NUMBERS.sub("", text).encode("utf-8", "replace"))
+            _append(owner[4], ["#", False, False, pages, text[:80], {_hash(text)}])
+        block.clear()
+
+    for kind, value, names in walk(page):
+        if kind == "text":
+            if stack[-1] is not None:
+                owner = stack[-1]
+                block.append(value)
+            continue
+        tag = value.partition(".")[0]
+        if tag not in _INLINE:
+            end_block()
+        if kind == "close":
             done = stack.pop()
-            if done is not stack[-1]:
+            if done is not None and done is not stack[-1]:
                 _append(stack[-1][4], done)
-        elif value.strip():
-            _append(stack[-1][4], ["#", False, False, len(value), value.strip()[:80]])
+        elif stack[-1] is None or is_aside(tag, names):
+            stack.append(None)
+        elif tag not in _INLINE and len(stack) < MAX_DEPTH:
+            stack.append([value, False, False, None, []])
+        else:
+            stack.append(stack[-1])
+    end_block()
+    pages.append(whole.intdigest())
     return root
 
 
@@ -125,103 +160,117 @@ def _append(items: list, item: list) -> None:
     """Add an item; one of the same label makes a repeated group with it, also from further off."""
     for at, known in enumerate(items):
         if known[0] == item[0]:
-            items[at] = align(known, item)
+            items[at] = align(known, item, True)
             items[at][2] = True
             return
     items.append(item)
 
 
-def align(a: list, b: list) -> list:
-    """One wrapper item for two of the same label."""
-    out = [a[0], a[1] or b[1], a[2] or b[2], a[3] + b[3], None]
+def align(a: list, b: list, same_page: bool = False) -> list:
+    """One wrapper item for two of the same label.
+
+    Of two pages, the texts that both have stay known; of one page, all its texts.
+    """
+    out = [a[0], a[1] or b[1], a[2] or b[2], None, None]
     if a[0] == "#":
         out[4] = a[4] if a[4] == b[4] else None
-        return out
-    left, right, items, i, j = a[4], b[4], [], 0, 0
-    while i < len(left) or j < len(right):
-        if i < len(left) and j < len(right) and left[i][0] == right[j][0]:
-            items.append(align(left[i], right[j]))
-            i, j = i + 1, j + 1
+        if same_page:
+            a[5].update(b[5])
+            return [*out[:3], a[3], out[4], a[5]]
+        return [*out[:3], sorted({*a[3], *b[3]})[:SEVERAL], out[4], set(a[5]).intersection(b[5])]
+    # What only one side has is optional; it goes before the next item that both have.
+    left, right, items, done = {x[0] for x in a[4]}, {x[0]: i for i, x in enumerate(b[4])}, [], 0
+    only = lambda part: [[x[0], True, *x[2:]] for x in part if x[0] not in left]
+    for item in a[4]:
+        at = right.get(item[0])
+        if at is None:
+            items.append([item[0], True, *item[2:]])
             continue
-        # The side whose next item comes later on the other side waits; the rest is optional.
-        waits = j < len(right) and any(x[0] == right[j][0] for x in left[i:])
-        if i < len(left) and (waits or j == len(right) or not any(x[0] == left[i][0] for x in right[j:])):
-            item, i = left[i], i + 1
-        else:
-            item, j = right[j], j + 1
-        items.append([item[0], True, *item[2:]])
-    out[4] = items
+        items += only(b[4][done:at])
+        items.append(align(item, b[4][at], same_page))
+        done = max(done, at + 1)
+    out[4] = items + only(b[4][done:])
     return out
 
 
-def article_paths(wrapper: list) -> list[list[str]]:
-    """The labels that lead from the top of a page to the elements with the main text."""
-    def weight(item: list) -> int:
-        if item[0] == "#":
-            return item[3]
-        return 0 if is_aside(item[0], False) else sum(map(weight, item[4]))
+def _place(above: int, label: str) -> int:
+    """A number for an element's place, from that of the element above it."""
+    return _hash(f"{above} {label}")
+
 
-    def marked(item: list, path: list[str]) -> Iterator[tuple[int, list[str]]]:
+def template_texts(wrapper: list) -> dict[int, list[int]]:
+    """The hashes of the texts that belong to the template, by place.
+
+    Places in a ``header`` are listed even if all they hold is slots, which tells a title from a site's name.
+    """
+    found: dict[int, list[int]] = {}
+
+    def visit(item: list, place: int, header: bool) -> None:
         for x in item[4]:
-            if x[0] != "#" and not is_aside(x[0], False):
-                if _ARTICLE.search(x[0]) and weight(x):
-                    yield weight(x), [*path, x[0]]
-                else:
-                    yield from marked(x, [*path, x[0]])
-
-    if found := list(marked(wrapper, [])):
-        return [path for _, path in found]
-    item, path, total = wrapper, [], weight(wrapper)
-    while total:
-        inner = [x for x in item[4] if x[0] != "#" and x[4] and any(y[0] != "#" for y in x[4]) and weight(x) > 0.8 * total]
-        if not inner:
-            break
-        item = inner[0]
-        path.append(item[0])
-    return [path]
-
-
-def read_text(page: str, paths: list[list[str]]) -> str:
-    """The text blocks under ``paths``, one a line, with white space made single spaces."""
-    blocks, block, stack = [], [], []  # stack: (on the path, inside the article, left out)
-    wanted = {tuple(p) for p in paths}
-    starts = {p[:n] for p in wanted for n in range(len(p) + 1)}
+            if x[0] != "#":
+                visit(x, _place(place, x[0]), header or x[0].partition(".")[0] == "header")
+            elif len(x[3]) >= SEVERAL and (x[5] or header):
+                found[place] = sorted(x[5])
+
+    visit(wrapper, 0, False)
+    return found
+
+
+def extract(page: str | None, template: dict[int, list[int]] | None) -> str:
+    """A page's main text, one block a line, without the texts of its host's ``template``.
+
+    Elements made for the article are read whole. Without one, all
+    content is read. A ``header`` outside of them is content if its text is known to fill a slot.
+    """
+    if not page:
+        return ""
+    template = template or {}
+    blocks: list[tuple] = []  # (text, in an article element, in a header, of the template, known slot, elements above)
+    block: list[str] = []
+    # (place, in an article element, in a header, left out, elements above)
+    stack: list[tuple] = [(0, False, False, False, ())]
+    owner, count = stack[0], 0
 
     def end_block() -> None:
-        text = " ".join(html.unescape("".join(block)).split())
-        if text:
-            blocks.append(text)
+        if text := _clean(block):
+            place, marked, header, _, above = owner
+            known = template.get(place)
+            fixed = bool(known) and _hash(text) in known
+            blocks.append((text, marked, header, fixed, known is not None and not fixed, above))
         block.clear()
 
-    state = ((), () in wanted, False)
-    for kind, value in walk(page):
+    for kind, value, names in walk(page):
+        state = stack[-1]
+        place, marked, header, out, above = state
         if kind == "text":
-            if state[1] and not state[2]:
+            if not out:
+                owner = state
                 block.append(value)
             continue
-        inline = value.partition(".")[0] in _INLINE
-        if not inline:
+        tag = value.partition(".")[0]
+        if tag not in _INLINE:
             end_block()
         if kind == "close":
-            state = stack.pop()
-            continue
-        stack.append(state)
-        path, inside, out = state
-        out = out or is_aside(value, inside and bool(path or wanted != {()}))
-        if not inline and path is not None:
-            path = (*path, value)
-            inside = inside or path in wanted
-            path = path if path in starts else None
-        state = (path, inside, out)
+            stack.pop()
+        elif out or is_aside(tag, names):
+            stack.append((place, marked, header, True, above))
+        elif tag in _INLINE:
+            stack.append(state)
+        else:
+            header = header or (tag == "header" and not marked)
+            marked = marked or (not header and bool(_ARTICLE.search(f"{tag}.{names}")))
+            if len(stack) < MAX_DEPTH:
+                count += 1
+                place, above = _place(place, value), above if tag in ("html", "body") else (*above, count)
+            stack.append((place, marked, header, False, above))
     end_block()
-    return "\n".join(blocks)
-
 
-def extract(page: str | None, paths: list[list[str]] | None) -> str:
-    """A page's main text by its host's wrapper; by its own where it does not fit that one."""
-    if not page:
-        return ""
-    return (read_text(page, paths) if paths else "") or read_text(page, article_paths(wrapper_of(page)))
+    content = [x for x in blocks if not x[2] and not x[3]]
+    if any(x[1] for x in content):
+        return "\n".join(x[0] for x in blocks if x[1])
+    if not content:  # nothing but template: such a page is its own content
+        return "\n".join(x[0] for x in blocks if not x[2])
+    return "\n".join(x[0] for x in blocks if not x[3] and (not x[2] or x[4]))
 
 
 def host_wrappers(pages: DataFrame, held_hosts: int = 2_000) -> DataFrame:
@@ -232,7 +281,7 @@ def host_wrappers(pages: DataFrame, held_hosts: int = 2_000) -> DataFrame:
     ship_package(pages.sparkSession)
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = lambda: pd.DataFrame({"host": list(known), "wrapper": [json.dumps(x) for x in known.values()]})
+        table = lambda: pd.DataFrame({"host": list(known), "wrapper": [json.dumps(x, default=sorted) for x in known.values()]})
         known: dict[str, list] = {}
         for batch in batches:
             for host, page in zip(batch["host"], batch["html"]):
@@ -249,35 +298,36 @@ def host_wrappers(pages: DataFrame, held_hosts: int = 2_000) -> DataFrame:
         merged = wrappers[0]
         for other in wrappers[1:]:
             merged = align(merged, other)
-        return pd.DataFrame({"host": [parts["host"].iloc[0]], "wrapper": [json.dumps(merged)]})
+        return pd.DataFrame({"host": [parts["host"].iloc[0]], "wrapper": [json.dumps(merged, default=sorted)]})
 
     schema = "host string, wrapper string"
-    return pages.where("html IS NOT NULL").select("host", "html").mapInPandas(partial, schema).groupBy("host").applyInPandas(whole, schema)
+    parts = pages.where("html IS NOT NULL").select("host", "html").mapInPandas(partial, schema)
+    return parts.groupBy("host").applyInPandas(whole, schema)
 
 
 def main_texts(pages: DataFrame, broadcast_chars: int = 16_000_000) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages``.
 
-    Null and empty pages have an empty text. Pages without a readable host share one wrapper, and each
-    page that does not fit its host's wrapper is read by its own. The article paths of all hosts are
-    sent to every task while they have at most ``broadcast_chars`` characters; beyond that, pages are
-    joined with them by host.
+    Null and empty pages have an empty text. Pages without a readable host share one wrapper. The
+    template texts of all hosts are sent to every task while they have at most ``broadcast_chars``
+    characters; beyond that, pages are joined with them by host.
     """
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), url_host(F.col("url")).alias("host"))
 
     @F.pandas_udf("string")
-    def paths_of(wrappers: pd.Series) -> pd.Series:
-        return pd.Series([json.dumps(article_paths(json.loads(x))) for x in wrappers], dtype=object)
+    def template_of(wrappers: pd.Series) -> pd.Series:
+        return pd.Series([json.dumps(list(template_texts(json.loads(x)).items())) for x in wrappers], dtype=object)
 
-    paths = materialize(host_wrappers(pages).select("host", paths_of("wrapper").alias("paths")))
-    size = paths.agg(F.sum(F.length("paths") + F.length("host"))).first()[0] or 0
+    templates = materialize(host_wrappers(pages).select("host", template_of("wrapper").alias("template")))
+    size = templates.agg(F.sum(F.length("template") + F.length("host"))).first()[0] or 0
 
     @F.pandas_udf("string")
-    def text_of(page: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([extract(a, json.loads(b) if b else None) for a, b in zip(page, paths)], dtype=object)
+    def text_of(page: pd.Series, template: pd.Series) -> pd.Series:
+        known = {x: dict(json.loads(x)) for x in template.dropna().unique()}
+        return pd.Series([extract(a, known.get(b)) for a, b in zip(page, template)], dtype=object)
 
-    joined = pages.join(F.broadcast(paths) if size <= broadcast_chars else paths, "host", "left")
-    return (joined.select("page_id", "url", text_of("html", "paths").alias("text"))
+    joined = pages.join(F.broadcast(templates) if size <= broadcast_chars else templates, "host", "left")
+    return (joined.select("page_id", "url", text_of("html", "template").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 

@@ -47,3 +47,21 @@ def test_wrappers_do_not_grow_with_the_pages():
     assert [x[0] for x in merged[4][0][4]] == ["p.p", "#", "ul"]
     deep = "<div>" * 5000 + "inside" + "</div>" * 5000
     assert wrappers.extract(deep, None) == "inside"
+
+
+def test_texts_of_the_template_are_left_out(spark):
+    page = """<body><header><b>Site</b></header><div><ul><li>Home</li><li>About</li></ul><div>We use <i>your</i> data.</div>
+      <header><h1>Title {0}</h1></header><p>Lead {0}</p><div><p>Long text {0} about <b>your</b> things.</p><ul><li>Point {0}</li></ul></div></div></body>"""
+    words = ["one", "two", "three", "four"]
+    rows = [(i, f"http://h.com/{i}", page.format(w)) for i, w in enumerate(words)]
+    rows += [(10 + i, f"http://copies.com/{i}", page.format("x")) for i in range(4)]  # one page four times shows no template
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    got = {r.page_id: r.text for r in wrappers.main_texts(pages).collect()}
+    for i, w in enumerate(words):
+        assert got[i] == f"Title {w}\nLead {w}\nLong text {w} about your things.\nPoint {w}"
+
+
+def test_a_button_within_a_sentence_does_not_cut_it():
+    text = wrappers.extract("<div><div>One <span class='share'>Share<div>it</div></span> sentence.</div><p>Two.</p></div>", None)
+    assert text.replace("\n", " ") == "One sentence. Two."
+    assert wrappers.extract("<p>One <span class='share'>Share</span> sentence.</p>", None) == "One sentence."
