@@ -7,7 +7,7 @@ where elements of one kind follow each other, they become a repeated group.
 
 The wrapper then tells content from template: a text that stands in the same place on all of several
 differing pages belongs to the template, and what fills a slot is content. Elements made for the
-article are read whole; without one, all content is read,
+article are read whole if they hold the main share of a page's content; else all content is read,
 menus and the like left aside.
 
 Each task first aligns its own pages, so a host sends one wrapper per task however many pages it has.
@@ -219,7 +219,7 @@ def template_texts(wrapper: list) -> dict[int, list[int]]:
 def extract(page: str | None, template: dict[int, list[int]] | None) -> str:
     """A page's main text, one block a line, without the texts of its host's ``template``.
 
-    Elements made for the article are read whole. Without one, all
+    Elements made for the article are read whole if they hold over half of the content. Otherwise all
     content is read. A ``header`` outside of them is content if its text is known to fill a slot.
     """
     if not page:
@@ -266,7 +266,7 @@ def extract(page: str | None, template: dict[int, list[int]] | None) -> str:
     end_block()
 
     content = [x for x in blocks if not x[2] and not x[3]]
-    if any(x[1] for x in content):
+    if 2 * sum(len(x[0]) for x in content if x[1]) > sum(len(x[0]) for x in content):
         return "\n".join(x[0] for x in blocks if x[1])
     if not content:  # nothing but template: such a page is its own content
         return "\n".join(x[0] for x in blocks if not x[2])

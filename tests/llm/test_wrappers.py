@@ -61,6 +61,11 @@ def test_texts_of_the_template_are_left_out(spark):
         assert got[i] == f"Title {w}\nLead {w}\nLong text {w} about your things.\nPoint {w}"
 
 
+def test_a_marked_title_is_not_the_article():
+    body = "<h1 class='article-title'>Title</h1><p class='story-date'>May</p><div class='content'><p>A much longer text.</p><p>More of it.</p></div>"
+    assert wrappers.extract(PAGE.format(body=body), None) == "Title\nMay\nA much longer text.\nMore of it."
+
+
 def test_a_button_within_a_sentence_does_not_cut_it():
     text = wrappers.extract("<div><div>One <span class='share'>Share<div>it</div></span> sentence.</div><p>Two.</p></div>", None)
     assert text.replace("\n", " ") == "One sentence. Two."
