@@ -220,7 +220,8 @@ def extract(page: str | None, template: dict[int, list[int]] | None) -> str:
     """A page's main text, one block a line, without the texts of its host's ``template``.
 
     Elements made for the article are read whole if they hold over half of the content. Otherwise all
-    content is read. A ``header`` outside of them is content if its text is known to fill a slot.
+    content is read. A ``header`` outside of them is content if its text is known to fill a slot, or if
+    it stands within the smallest element that holds all other content and that is not the whole body.
     """
     if not page:
         return ""
@@ -270,7 +271,10 @@ def extract(page: str | None, template: dict[int, list[int]] | None) -> str:
         return "\n".join(x[0] for x in blocks if x[1])
     if not content:  # nothing but template: such a page is its own content
         return "\n".join(x[0] for x in blocks if not x[2])
-    return "\n".join(x[0] for x in blocks if not x[3] and (not x[2] or x[4]))
+    low, high = min(x[5] for x in content), max(x[5] for x in content)
+    shared = next((i for i, (a, b) in enumerate(zip(low, high)) if a != b), min(len(low), len(high)))
+    within = lambda x: shared > 0 and x[5][:shared] == low[:shared]
+    return "\n".join(x[0] for x in blocks if not x[3] and (not x[2] or x[4] or within(x)))
 
 
 def host_wrappers(pages: DataFrame, held_hosts: int = 2_000) -> DataFrame:

@@ -59,6 +59,7 @@ def test_texts_of_the_template_are_left_out(spark):
     got = {r.page_id: r.text for r in wrappers.main_texts(pages).collect()}
     for i, w in enumerate(words):
         assert got[i] == f"Title {w}\nLead {w}\nLong text {w} about your things.\nPoint {w}"
+    assert got[10] == got[13] == "Home\nAbout\nWe use your data.\nTitle x\nLead x\nLong text x about your things.\nPoint x"
 
 
 def test_a_marked_title_is_not_the_article():
@@ -66,6 +67,12 @@ def test_a_marked_title_is_not_the_article():
     assert wrappers.extract(PAGE.format(body=body), None) == "Title\nMay\nA much longer text.\nMore of it."
 
 
+def test_nothing_beside_the_longest_element_is_lost():
+    body = "<div><h1>Title</h1><p>Lead</p><div><h2>Part</h2>" + "<p>Some longer paragraph of text.</p>" * 9 + "<ul><li>Point</ul></div></div>"
+    expected = ["Title", "Lead", "Part", *["Some longer paragraph of text."] * 9, "Point"]
+    assert wrappers.extract(PAGE.format(body=body), None).split("\n") == expected
+
+
 def test_a_button_within_a_sentence_does_not_cut_it():
     text = wrappers.extract("<div><div>One <span class='share'>Share<div>it</div></span> sentence.</div><p>Two.</p></div>", None)
     assert text.replace("\n", " ") == "One sentence. Two."
