@@ -11,6 +11,7 @@ article are read whole if they hold the main share of a page's content; else all
 menus and the like left aside.
 
 Each task first aligns its own pages, so a host sends one wrapper per task however many pages it has.
+These are aligned in two steps, first in groups and then by host.
 """
 
 from __future__ import annotations
@@ -59,7 +60,8 @@ _ARTICLE = re.compile(r"^(?:article|main)\b|(?:^|[\s._-])(?:article(?:-?body)?|e
 def walk(page: str) -> Iterator[tuple[str, str, str]]:
     """("open", label, names), ("close", tag, "") and ("text", raw text, "") of a page, with left-out ends put in.
 
-    A label is a tag with its class, id and role, such as ``div.ad``.
+    A label is a tag with its class and role, such as ``div.ad``. The names also hold its id, which is
+    often made from a heading and so differs from page to page.
     """
     stack: list[str] = []
     at = 0
@@ -89,7 +91,7 @@ def walk(page: str) -> Iterator[tuple[str, str, str]]:
             if stack[ended] not in _INLINE:
                 break
         named = [(kind.lower(), _NUMBERS.sub("", a or b or c)) for kind, a, b, c in _NAMES.findall(found[4])] if found[4] else []
-        kinds = " ".join(name for kind, name in named)  # without numbers, as in post-123
+        kinds = " ".join(name for kind, name in named if kind != "id")  # without numbers, as in post-123
         stack.append(tag)
         yield "open", f"{tag}.{kinds}" if kinds else tag, " ".join(name for _, name in named)
     if at < len(page):
@@ -306,7 +308,8 @@ def host_wrappers(pages: DataFrame, held_hosts: int = 2_000) -> DataFrame:
 
     schema = "host string, wrapper string"
     parts = pages.where("html IS NOT NULL").select("host", "html").mapInPandas(partial, schema)
-    return parts.groupBy("host").applyInPandas(whole, schema)
+    grouped = parts.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(64)).alias("part")).applyInPandas(whole, schema)
+    return grouped.groupBy("host").applyInPandas(whole, schema)
 
 
 def main_texts(pages: DataFrame, broadcast_chars: int = 16_000_000) -> DataFrame:

@@ -44,11 +44,20 @@ def test_wrappers_do_not_grow_with_the_pages():
     merged = wrappers.wrapper_of(page(3))
     for n in range(4, 40):
         merged = wrappers.align(merged, wrappers.wrapper_of(page(n)))
-    assert [x[0] for x in merged[4][0][4]] == ["p.p", "#", "ul"]
+    assert [x[0] for x in merged[4][0][4]] == ["p", "#", "ul"]
     deep = "<div>" * 5000 + "inside" + "</div>" * 5000
     assert wrappers.extract(deep, None) == "inside"
 
 
+def test_ids_made_of_words_do_not_add_items():
+    words = "early late first last north south red blue".split()
+    page = lambda a: f"<article id='{a}-page'><h2 id='{a}-life'>{a}</h2><p>Text</p></article>"
+    merged = wrappers.wrapper_of(page("some"))
+    for word in words:
+        merged = wrappers.align(merged, wrappers.wrapper_of(page(word)))
+    assert [x[0] for x in merged[4]] == ["article"] and [x[0] for x in merged[4][0][4]] == ["h2", "p"]
+
+
 def test_texts_of_the_template_are_left_out(spark):
     page = """<body><header><b>Site</b></header><div><ul><li>Home</li><li>About</li></ul><div>We use <i>your</i> data.</div>
       <header><h1>Title {0}</h1></header><p>Lead {0}</p><div><p>Long text {0} about <b>your</b> things.</p><ul><li>Point {0}</li></ul></div></div></body>"""
