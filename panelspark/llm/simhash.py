@@ -67,16 +67,17 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, code) for every row of ``docs``; code is the fingerprint as a signed long."""
+    """(doc_id, text_hash, code) for every row of ``docs``; code is the fingerprint as a signed long."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             codes = np.array([fingerprint(t, shingle_words) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "code": codes.view(np.int64)})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "code": codes.view(np.int64)})
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
-        run, "doc_id long, code long")
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), text, F.xxhash64(text).alias("text_hash")).mapInPandas(
+        run, "doc_id long, text_hash long, code long")
 
 
 def block_masks(max_bits: int) -> list[int]:
@@ -231,7 +232,27 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The documents of ``docs`` that have the smallest doc_id of their group of near copies."""
-    kept = (simhash_components(docs, shingle_words, max_bits).where("doc_id = component_id")
-            .select("doc_id").distinct())
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of ``docs`` for each group of near copies, the one with the smallest doc_id.
+
+    Rows without a doc_id are compared like all others; one of them stays if nothing in its group has a
+    doc_id. Of rows that repeat both doc_id and text, one stays.
+    """
+    codes = materialize(fingerprints(docs, shingle_words))
+    links = hamming_links(codes.select("code", F.col("code").alias("node")).distinct(), max_bits)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
+    chosen = (codes.groupBy("code").agg(first.alias("row"))
+              .join(link_components(links).withColumnRenamed("node", "code"), "code", "left")
+              .groupBy(F.coalesce("component", "code")).agg(F.min("row").alias("row"))
+              .select(F.col("row.doc_id").alias("chosen_id"), F.col("row.text_hash").alias("chosen_hash")))
+    copies = codes.groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    chosen = materialize(chosen.join(copies, F.col("chosen_id").eqNullSafe(F.col("doc_id"))
+                                     & (F.col("chosen_hash") == F.col("text_hash")))
+                         .select("chosen_id", "chosen_hash", "copies"))
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("chosen_id")) & (text_hash == F.col("chosen_hash"))
+    once = docs.join(chosen.where("copies = 1"), same, "left_semi").select(docs.columns)
+    repeated = chosen.where("copies > 1")
+    if repeated.isEmpty():
+        return once
+    return once.union(docs.join(repeated, same, "left_semi").withColumn("_text_hash", text_hash)
+                      .dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns))

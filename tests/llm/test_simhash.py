@@ -83,5 +83,15 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 9]
 
 
+def test_rows_without_an_id_and_repeated_rows(spark):
+    text, other = " ".join(f"word{i}" for i in range(300)), " ".join(f"term{i}" for i in range(300))
+    rows = [(5, text, "a", 1), (5, text, "a", 1), (7, text, "a", 1), (None, text, "b", 2), (None, other, "c", 3),
+            (None, other, "c", 3), (None, "alone without an id", "d", 4), (8, "first of two texts", "e", 5),
+            (8, "second and quite another one", "e", 5)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[4], *rows[6:]], key=str)
+
+
 def test_empty_table(spark):
+    assert simhash.keep_one_per_group(spark.createDataFrame([], SCHEMA)).count() == 0
     assert simhash.simhash_components(spark.createDataFrame([], SCHEMA)).count() == 0
