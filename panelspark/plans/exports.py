@@ -1,31 +1,30 @@
 """File exports: Stata snapshots and panels, consolidated and panel workbooks.
 
-Every export assigns exact chunk numbers with Spark, then writes one file per chunk on the
-executors (``applyInPandas``), each file written under a temporary name and renamed into
-place. Only headers and small manifests (one row per file) ever reach the driver.
+Every export assigns exact row numbers with Spark, then streams the sorted rows of each file into it on
+an executor. The files of one write appear together once all are complete, in any storage that the
+folder's URI names. Only headers and small manifests (one row per file) ever reach the driver.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-from itertools import chain
+from collections import Counter
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators.ranking import row_number_within
 from panelspark.plans import filings, financials, holdings, year_panel
 from panelspark.plans.universe import universe_of
-from panelspark.session import local_path, materialize, ship_package, work_dir
-from panelspark.sinks.stata import stata_names, write_dta_files
-from panelspark.sinks.xlsx_writer import MAX_SHEET_ROWS, write_workbook
+from panelspark.session import materialize, ship_package, work_dir
+from panelspark.sinks.stata import read_dta, stata_names, write_dta_files
+from panelspark.sinks.xlsx_writer import MAX_SHEET_ROWS
+from panelspark.sources.workbook_source import read_cells, write_cells
 
 SNAPSHOT_FILE_ROWS = 1_000_000
-SNAPSHOT_EXPORT_COLUMNS = ["isin", "date", "earliest_date", "prev_date", "cons_filing_date",
-                           "investor_type", "shares_held"]
-MANIFEST_COLUMNS = ["year", "file_name", "kind", "rows"]
+# Snapshot columns and their variable names in the files.
+SNAPSHOT_VARIABLES = {"isin": "ISIN", "date": "date", "earliest_date": "earliest_date", "prev_date": "prev_date",
+                      "cons_filing_date": "cons_filing_date", "investor_type": "InvestorType", "shares_held": "SharesHeld"}
 
 
 # Holdings snapshots -----------------------------------------------------------------------
@@ -37,7 +36,7 @@ def snapshot_export_files(snapshots: DataFrame, by_type: DataFrame, out_dir: str
     Snapshot files hold consecutive rows in (isin, investor_type) order: one file
     ``SharesHeld<year>.dta`` when the year fits, else ``SharesHeld<year>_partNN.dta``. The
     by-type file ``SharesHeld<year>_bytype.dta`` names its total ``SharesHeld_<year>_AsOf``.
-    Returns the manifest (year, file_name, kind, rows), materialised once.
+    Returns the manifest (year, file_name, kind, rows).
     """
     order = [F.col("isin").asc_nulls_last(), F.col("investor_type").asc_nulls_last()]
     snap = snapshots.withColumn("year", F.year("asof_date"))
@@ -48,45 +47,42 @@ def snapshot_export_files(snapshots: DataFrame, by_type: DataFrame, out_dir: str
                   F.format_string("SharesHeld%d.dta", F.col("year"))).otherwise(
         F.format_string("SharesHeld%d_part%02d.dta", F.col("year"), part.cast("int")))
     tagged = numbered.join(per_year, "year").withColumn("_file_name", name)
-    snap_files = write_dta_files(tagged, out_dir, "_file_name", SNAPSHOT_EXPORT_COLUMNS,
-                                 ["isin", "investor_type", "_n"])
-    bt = by_type.withColumn("year", F.year("asof_date")).withColumn(
-        "_file_name", F.format_string("SharesHeld%d_bytype.dta", F.col("year")))
-    bt_names = {"isin": "isin", "investor_type": "investor_type", "shares_total": "SharesHeld_AsOf"}
-    # The total column carries the year in its name; rename per file on the executor.
-    bt_files = _write_bytype(bt, out_dir, bt_names)
+    snap_files = write_dta_files(tagged, out_dir, "_file_name", list(SNAPSHOT_VARIABLES), ["_n"], SNAPSHOT_VARIABLES)
+    year = F.year("asof_date")
+    totals = materialize(by_type.withColumn("_file_name", F.format_string("SharesHeld%d_bytype.dta", year)))
+    total_files = write_dta_files(
+        totals, out_dir, "_file_name", ["isin", "investor_type", "shares_total"], ["isin", "investor_type"],
+        F.array(F.lit("ISIN"), F.lit("InvestorType"), F.format_string("SharesHeld_%d_AsOf", year)))
     manifest = (snap_files.withColumn("kind", F.lit("snapshot"))
-                .unionByName(bt_files.withColumn("kind", F.lit("bytype"))))
+                .unionByName(total_files.withColumn("kind", F.lit("bytype"))))
     year = F.regexp_extract("file_name", r"SharesHeld([0-9]{4})", 1).cast("int")
-    return materialize(manifest.select(year.alias("year"), "file_name", "kind", "rows"))
-
-
-def _write_bytype(bt: DataFrame, out_dir: str, names: dict[str, str]) -> DataFrame:
-    ship_package(bt.sparkSession)
-    folder = local_path(out_dir)
-
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        file_name = str(pdf["_file_name"].iloc[0])
-        year = int(pdf["year"].iloc[0])
-        pdf = pdf.sort_values(["isin", "investor_type"], na_position="last", kind="stable")
-        frame = pd.DataFrame({
-            "isin": pdf["isin"].astype(object).where(pdf["isin"].notna(), "").astype(str),
-            "InvestorType": pdf["investor_type"].astype(object).where(
-                pdf["investor_type"].notna(), "").astype(str),
-            f"SharesHeld_{year}_AsOf": pdf["shares_total"].astype("float64"),
-        })
-        os.makedirs(folder, exist_ok=True)
-        tmp = os.path.join(folder, f".{file_name}.{uuid.uuid4().hex}.tmp")
-        try:
-            frame.to_stata(tmp, write_index=False, version=118)
-            os.replace(tmp, os.path.join(folder, file_name))
-        finally:
-            if os.path.exists(tmp):
-                os.remove(tmp)
-        return pd.DataFrame({"file_name": [file_name], "rows": [len(frame)]})
-
-    return bt.select("_file_name", "year", "isin", "investor_type", "shares_total").groupBy(
-        "_file_name").applyInPandas(write, "file_name string, rows long")
+    return manifest.select(year.alias("year"), "file_name", "kind", "rows")
+
+
+def snapshot_file_contents(manifest: DataFrame, out_dir: str, batch_rows: int = 50_000) -> DataFrame:
+    """The rows of the files that ``snapshot_export_files`` wrote, read back from ``out_dir``.
+
+    Columns: file_name, kind, year, variables (the file's variable names), isin, date, earliest_date,
+    prev_date, cons_filing_date, investor_type, shares_held (in by-type files the total).
+    """
+    ship_package(manifest.sparkSession)
+    values = list(SNAPSHOT_VARIABLES)
+    columns = ["file_name", "kind", "year", "variables", *values]
+
+    def read(batches):
+        for batch in batches:
+            for year, file_name, kind in batch[["year", "file_name", "kind"]].itertuples(index=False, name=None):
+                for rows in read_dta(f"{out_dir}/{file_name}", batch_rows):
+                    variables = list(rows.columns)
+                    known = {v: k for k, v in SNAPSHOT_VARIABLES.items()} | {f"SharesHeld_{year}_AsOf": "shares_held"}
+                    rows = rows.rename(columns=known).reindex(columns=values)
+                    for day in values[1:5]:
+                        rows[day] = pd.to_datetime(rows[day]).dt.date
+                    yield rows.assign(file_name=file_name, kind=kind, year=year, variables=[variables] * len(rows))[columns]
+
+    return manifest.repartition("file_name").mapInPandas(
+        read, "file_name string, kind string, year int, variables array<string>, isin string, date date, earliest_date date, "
+        "prev_date date, cons_filing_date date, investor_type string, shares_held double")
 
 
 # Financial panel ---------------------------------------------------------------------------
@@ -127,34 +123,40 @@ def write_wide_panel(wide: DataFrame, out_dir: str, name: str = "Transformed_Pan
     """Write the wide financial panel as a Parquet table and as workbooks, a column per variable.
 
     The table goes to ``<out_dir>/<name>``, the first ``sheet_rows`` rows to ``<name>.xlsx`` and later
-    ones to ``<name>_2.xlsx`` and so on. Returns (file_name, rows) of the workbooks.
+    ones to ``<name>_2.xlsx`` and so on. A Parquet table cannot have two columns of one name. If a
+    variable is called like an identifying column, such as ``Year``, the table's columns are therefore
+    ``c0``, ``c1``, ..., and ``<out_dir>/<name>_columns`` lists their names (position, column, name).
+    Returns (file_name, rows) of the workbooks.
     """
     spark = wide.sparkSession
-    ship_package(spark)
     variables = _variables(wide)
     keys = [*financials.PANEL_KEYS, "unit"]
     header = ["Company Name", "Country", "Country ISO code", "Year", "Currency", "Unit", *variables]
+    names = header
+    if max(Counter(header).values()) > 1:
+        names = [f"c{i}" for i in range(len(header))]
+        spark.createDataFrame(list(zip(range(len(header)), names, header)), "position int, column string, name string").write.parquet(
+            f"{out_dir}/{name}_columns")
     before = spark.conf.get("spark.sql.caseSensitive")
     spark.conf.set("spark.sql.caseSensitive", "true")  # variables may differ only in case
     try:
-        (wide.select(*[F.col(k).alias(h) for k, h in zip(keys, header)],
-                     *[F.col("values")[i].alias(v) for i, v in enumerate(variables)])
+        (wide.select(*[F.col(k).alias(n) for k, n in zip(keys, names)],
+                     *[F.col("values")[i].alias(n) for i, n in enumerate(names[len(keys):])])
          .write.parquet(f"{out_dir}/{name}"))
     finally:
         spark.conf.set("spark.sql.caseSensitive", before)
-    folder = local_path(out_dir)
-
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        part = int(pdf["_part"].iloc[0])
-        file_name = f"{name}.xlsx" if part == 1 else f"{name}_{part}.xlsx"
-        rows = pdf.sort_values("position")
-        body = ((i, [*row[:-1], *[None if pd.isna(v) else float(v) for v in row[-1]]])
-                for i, row in enumerate(rows[[*keys, "values"]].itertuples(index=False, name=None), 1))
-        write_workbook(os.path.join(folder, file_name), [("Sheet1", chain([(0, header)], body))])
-        return pd.DataFrame({"file_name": [file_name], "rows": [len(pdf)]})
-
-    parts = wide.withColumn("_part", (F.floor(F.col("position") / sheet_rows) + 1).cast("int"))
-    return materialize(parts.groupBy("_part").applyInPandas(write, "file_name string, rows long"))
+    part = (F.floor(F.col("position") / sheet_rows) + 1).cast("int")
+    texts = F.array(*[F.col(k).cast("string") for k in keys])
+    numbers = F.concat(F.array(*[F.lit(False)] * len(keys)), F.transform("values", lambda v: v.isNotNull()))
+    rows = wide.select(part.alias("part"), (F.col("position") % sheet_rows + 1).alias("_row"),
+                       F.concat(texts, F.col("values").cast("array<string>")).alias("cells"), numbers.alias("numbers"))
+    parts = rows.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
+    heads = parts.select("part", F.lit(0).cast("long").alias("_row"), F.array(*map(F.lit, header)).alias("cells"),
+                         F.lit(None).cast("array<boolean>").alias("numbers"))
+    file_name = F.when(F.col("part") == 1, f"{name}.xlsx").otherwise(F.format_string(f"{name}_%d.xlsx", "part"))
+    write_cells(rows.union(heads).select(file_name.alias("_file"), F.lit("Sheet1").alias("_sheet"), F.lit(0).alias("_sheet_pos"),
+                                         "_row", "cells", "numbers"), out_dir)
+    return parts.select(file_name.alias("file_name"), "rows")
 
 
 # Workbooks -------------------------------------------------------------------------------
@@ -167,113 +169,110 @@ def write_consolidated_workbook(cells: DataFrame, out_dir: str,
     (``<base>_<k>.xlsx``), each holding part k of every sheet. Returns, per sheet in
     first-file order: sheet, sheet_pos, data_rows, columns.
     """
-    ship_package(cells.sparkSession)
     sheets = filings.first_file_sheets(cells).select("sheet", "sheet_pos")
-    columns = filings.consolidated_columns(cells)
-    # Headers only: at most one row per sheet and column reaches the driver.
-    header_rows = columns.orderBy("sheet", "position").collect()
-    sheet_rows = sheets.orderBy("sheet_pos").collect()
-    header = {r.sheet: [] for r in sheet_rows}
-    for r in header_rows:
-        header.setdefault(r.sheet, []).append(r.column_name)
-    sheet_order = [r.sheet for r in sheet_rows]
-    rows = filings.consolidate_filings(cells)
+    columns = filings.consolidated_columns(cells).groupBy("sheet").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("position", "column_name"))), lambda c: c["column_name"]).alias("header"))
+    layout = materialize(sheets.join(columns, "sheet", "left").withColumn("header", F.coalesce("header", F.array().cast("array<string>"))))
     limit = MAX_SHEET_ROWS - 1
-    numbered = row_number_within(rows, "sheet", [F.col("source_file").asc(),
-                                                 F.col("source_row").asc()], "_n")
-    numbered = numbered.withColumn("_part", (F.floor((F.col("_n") - 1) / limit) + 1).cast("int"))
-    parts_total = numbered.agg(F.max("_part")).scalar()
-    folder = local_path(out_dir)
+    numbered = row_number_within(filings.consolidate_filings(cells), "sheet",
+                                 [F.col("source_file").asc(), F.col("source_row").asc()], "_n")
+    counts = materialize(numbered.groupBy("sheet").agg(F.count(F.lit(1)).alias("data_rows")))
+    parts = (counts.agg(F.max("data_rows")).first()[0] or 1) // -limit * -1
     stem = base[:-5] if base.lower().endswith(".xlsx") else base
-
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        part = int(pdf["_part"].iloc[0])
-        many = int(pdf["_parts"].iloc[0]) > 1
-        name = f"{stem}_{part}.xlsx" if many else f"{stem}.xlsx"
-        pdf = pdf.sort_values(["sheet", "_n"], kind="stable")
-        out_sheets = []
-        for sheet in sheet_order:
-            cols = header.get(sheet, [])
-            sub = pdf[pdf["sheet"] == sheet]
-            body = []
-            for company, year, fields in zip(sub["company_name"], sub["filing_year"],
-                                             sub["fields"]):
-                values = dict(fields) if fields is not None else {}
-                values[filings.COMPANY_COLUMN] = company
-                values[filings.DATE_COLUMN] = None if pd.isna(year) else int(year)
-                body.append([values.get(c) for c in cols])
-            out_sheets.append((sheet, [(0, list(cols))] + [(i, r) for i, r in enumerate(body, 1)]
-                               if cols else []))
-        write_workbook(os.path.join(folder, name), out_sheets)
-        return pd.DataFrame({"file_name": [name], "rows": [len(pdf)]})
-
-    parts = numbered.withColumn("_parts", F.coalesce(parts_total, F.lit(1)))
-    written = parts.groupBy("_part").applyInPandas(write, "file_name string, rows long")
-    materialize(written)
-    counts = rows.groupBy("sheet").agg(F.count(F.lit(1)).alias("data_rows"))
-    ncols = columns.groupBy("sheet").agg(F.count(F.lit(1)).cast("int").alias("columns"))
-    return (sheets.join(counts, "sheet", "left").join(ncols, "sheet", "left")
-            .select("sheet", "sheet_pos", F.coalesce("data_rows", F.lit(0)).alias("data_rows"),
-                    F.coalesce("columns", F.lit(0)).alias("columns")))
-
-
-def write_panel_workbooks(panel: DataFrame, out_dir: str, marker: str = ".") -> DataFrame:
-    """Write each source file's balanced panel as workbooks sorted by isin then year.
-
-    Values show as plain decimals with missing ones as ``marker``; metadata is unchanged.
-    Above 2^20 - 1 rows a file's panel is split into numbered workbooks.
-    Returns (file_name, rows).
+    file_name = F.format_string(f"{stem}_%d.xlsx", "part") if parts > 1 else F.lit(f"{stem}.xlsx")
+
+    def cell(column: Column) -> Column:
+        return (F.when(column == filings.COMPANY_COLUMN, F.col("company_name"))
+                .when(column == filings.DATE_COLUMN, F.col("filing_year").cast("string")).otherwise(F.col("fields")[column]))
+
+    body = numbered.join(layout, "sheet").select(
+        (F.floor((F.col("_n") - 1) / limit) + 1).cast("int").alias("part"), "sheet", "sheet_pos", ((F.col("_n") - 1) % limit + 1).alias("_row"),
+        F.transform("header", cell).alias("cells"), F.transform("header", lambda c: c == filings.DATE_COLUMN).alias("numbers"))
+    heads = layout.select(F.explode(F.sequence(F.lit(1), F.lit(parts))).alias("part"), "sheet", "sheet_pos",
+                          F.lit(0).cast("long").alias("_row"), F.col("header").alias("cells"), F.lit(None).cast("array<boolean>").alias("numbers"))
+    write_cells(body.union(heads).select(file_name.alias("_file"), F.col("sheet").alias("_sheet"), F.col("sheet_pos").alias("_sheet_pos"),
+                                         "_row", "cells", "numbers"), out_dir)
+    return layout.join(counts, "sheet", "left").select(
+        "sheet", "sheet_pos", F.coalesce("data_rows", F.lit(0)).alias("data_rows"), F.size("header").alias("columns"))
+
+
+def write_panel_workbooks(cells: DataFrame, out_dir: str, marker: str = ".", sheet_rows: int = MAX_SHEET_ROWS - 1) -> DataFrame:
+    """Write each code sheet's balanced panel as workbooks under the sheet's own labels.
+
+    Columns: the key, 'Year', the usual metadata where the sheet has it, its other metadata in sheet
+    order, and 'Value' with ``marker`` for missing ones. Rows are sorted by key, year and data row.
+    The panel of ``a/x.xlsx`` goes to ``a/x.xlsx-panel-1.xlsx`` and, above ``sheet_rows`` rows, on in
+    further numbered workbooks, so that no two sources share a file. Sources that cannot become a panel
+    are listed with the reason in the JSON files of ``<out_dir>/rejected``.
+    Returns (source_file, part, file_name, rows).
     """
-    ship_package(panel.sparkSession)
-    limit = MAX_SHEET_ROWS - 1
-    rendered = panel.withColumn("value_text", F.coalesce(
-        year_panel.plain_decimal(F.col("value")), F.lit(marker)))
-    numbered = row_number_within(rendered, "source_file",
-                                 [F.col("isin").asc(), F.col("year").asc(),
-                                  F.col("value").asc_nulls_last()], "_n")
-    numbered = numbered.withColumn("_part", (F.floor((F.col("_n") - 1) / limit) + 1).cast("int"))
-    sizes = numbered.groupBy("source_file").agg(F.max("_part").alias("_parts"))
-    tagged = numbered.join(sizes, "source_file").withColumn("other_metadata", F.to_json("other_metadata"))
-    folder = local_path(out_dir)
-    meta = list(year_panel.STANDARD_METADATA.values())
-
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        src = str(pdf["source_file"].iloc[0])
-        part = int(pdf["_part"].iloc[0])
-        stem = os.path.basename(src)
-        stem = stem[:-5] if stem.lower().endswith(".xlsx") else stem
-        name = f"{stem}_panel_{part}.xlsx" if int(pdf["_parts"].iloc[0]) > 1 else f"{stem}_panel.xlsx"
-        pdf = pdf.sort_values("_n", kind="stable")
-        header = ["isin", "Year", *meta, "other_metadata", "Value"]
-        body = [[r[0], int(r[1]), *[None if pd.isna(v) else v for v in r[2:-2]], r[-2],
-                 _cell_value(r[-1])]
-                for r in pdf[["isin", "year", *meta, "other_metadata", "value_text"]].itertuples(
-                    index=False, name=None)]
-        write_workbook(os.path.join(folder, name),
-                       [("Sheet1", [(0, header)] + [(i, r) for i, r in enumerate(body, 1)])])
-        return pd.DataFrame({"file_name": [name], "rows": [len(pdf)]})
-
-    return materialize(tagged.groupBy("source_file", "_part").applyInPandas(
-        write, "file_name string, rows long"))
-
-
-def _cell_value(text: str):
-    """A rendered value as a workbook cell: numbers stay numbers, the marker stays text."""
-    try:
-        f = float(text)
-    except (TypeError, ValueError):
-        return text
-    return int(text) if text.lstrip("-").isdigit() else f
+    layout = materialize(year_panel.panel_layout(cells))
+    usual = list(year_panel.STANDARD_METADATA)
+
+    def ordered(metadata: Column) -> Column:
+        place = lambda m: F.coalesce(F.array_position(F.array(*map(F.lit, usual)), m["label"]), F.lit(0))
+        first = [F.filter(metadata, lambda m: place(m) == n) for n in range(1, len(usual) + 1)]
+        return F.concat(*first, F.filter(metadata, lambda m: place(m) == 0))
+
+    numbered = row_number_within(year_panel.panel_rows(cells, layout), "source_file", [F.asc("isin"), F.asc("year"), F.asc("source_row")], "_n")
+    value = F.coalesce(year_panel.plain_decimal(F.col("value")), F.lit(marker))
+    values = F.transform(ordered(F.col("meta")), lambda m: m["value"])
+    rows = numbered.select(
+        "source_file", (F.floor((F.col("_n") - 1) / sheet_rows) + 1).cast("int").alias("part"), ((F.col("_n") - 1) % sheet_rows + 1).alias("_row"),
+        F.concat(F.array("isin", F.col("year").cast("string")), values, F.array(value)).alias("cells"),
+        F.concat(F.array(F.lit(False), F.lit(True)), F.transform(values, lambda v: F.lit(False)), F.array(F.col("value").isNotNull())).alias("numbers"))
+    files = materialize(rows.groupBy("source_file", "part").agg(F.count(F.lit(1)).alias("rows")))
+    labels = F.transform(ordered(F.col("metadata")), lambda m: m["label"])
+    heads = files.join(layout, "source_file").select(
+        "source_file", "part", F.lit(0).cast("long").alias("_row"),
+        F.concat(F.array("key_label", F.lit("Year")), labels, F.array(F.lit("Value"))).alias("cells"),
+        F.lit(None).cast("array<boolean>").alias("numbers"))
+    file_name = F.format_string("%s-panel-%d.xlsx", "source_file", "part")
+    write_cells(rows.union(heads).select(file_name.alias("_file"), F.lit("Sheet1").alias("_sheet"), F.lit(0).alias("_sheet_pos"),
+                                         "_row", "cells", "numbers"), out_dir)
+    year_panel.balanced_panel_file_status(cells).where(~F.col("ok")).write.json(f"{out_dir}/rejected")
+    return files.select("source_file", "part", file_name.alias("file_name"), "rows")
+
+
+def read_panel_workbooks(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(source_file, part, row, cells) of the workbooks that ``write_panel_workbooks`` wrote."""
+    name = r"(?s)^(.*)-panel-([0-9]+)\.xlsx$"
+    return read_cells(spark, out_dir).select(
+        F.regexp_extract("_file", name, 1).alias("source_file"), F.regexp_extract("_file", name, 2).cast("int").alias("part"),
+        F.col("_row").alias("row"), "cells")
 
 
 # Jobs over a data folder -------------------------------------------------------------------
 
 def run_snapshot_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _exported_snapshots(spark, data_dir, work_dir(spark, "snapshot-export"))
+
+
+def _exported_snapshots(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     history = holdings.history_of(spark, data_dir)
     universe = universe_of(spark, data_dir)
     snaps = materialize(holdings.holdings_snapshots(history, universe))
-    return snapshot_export_files(snaps, holdings.holdings_by_type(snaps),
-                                 work_dir(spark, "snapshot-export"))
+    return snapshot_export_files(snaps, holdings.holdings_by_type(snaps), out_dir)
+
+
+def run_snapshot_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the exported snapshot files hold, read back from them."""
+    folder = work_dir(spark, "snapshot-contents")
+    return snapshot_file_contents(_exported_snapshots(spark, data_dir, folder), folder)
+
+
+def run_panel_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every panel workbook, read back after writing."""
+    folder = work_dir(spark, "panel-workbooks")
+    write_panel_workbooks(year_panel._cells(spark, data_dir), folder)
+    return read_panel_workbooks(spark, folder)
+
+
+def run_render_panel_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel's values as the workbooks show them, after writing these."""
+    cells = year_panel._cells(spark, data_dir)
+    write_panel_workbooks(cells, work_dir(spark, "rendered-panels"))
+    return year_panel.render_panel_values(year_panel.balanced_panel(cells))
 
 
 def run_financial_panel_export_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -218,11 +218,12 @@ def balanced_panel_file_status(cells: DataFrame, header: DataFrame | None = None
 
 
 def panel_layout(cells: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
-    """Per passing file: key position, year columns and metadata columns.
+    """Per passing file: key column, year columns and metadata columns.
 
-    Columns: source_file, key_pos, years ARRAY<STRUCT<position, year>>,
+    Columns: source_file, key_pos, key_label, years ARRAY<STRUCT<position, year>>,
     metadata ARRAY<STRUCT<position, label>> (first position per label, key excluded),
-    metadata_columns (metadata positions other than the key, repeats counted).
+    metadata_positions (all metadata positions other than the key) and their number,
+    metadata_columns.
     One row per file, so later joins against data rows stay cheap.
     """
     files = _file_headers(cells, lo, hi).where(_error_column().isNull())
@@ -235,22 +236,24 @@ def panel_layout(cells: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) ->
         lab.alias("label")))
     years = F.transform(F.filter("columns", lambda c: c["role"] == "year"),
                         lambda c: F.struct(c["position"].alias("position"), c["year"].alias("year")))
-    return files.select("source_file", "key_pos", years.alias("years"),
+    key = F.get(F.filter("columns", lambda c: c["position"] == F.col("key_pos")), 0)
+    return files.select("source_file", "key_pos", key["label"].alias("key_label"), years.alias("years"),
                         F.array_sort(first_meta).alias("metadata"),
+                        F.transform(meta, lambda c: c["position"]).alias("metadata_positions"),
                         F.size(meta).cast("int").alias("metadata_columns"))
 
 
 def data_rows(cells: DataFrame, layout: DataFrame) -> DataFrame:
     """Data rows (row 3 on) of passing files whose key cell is non-null, with the trimmed key.
 
-    Columns: source_file, source_row, isin, cells, years, metadata.
+    Columns: source_file, source_row, isin, cells, years, metadata, metadata_positions.
     """
     rows = first_sheets(cells).where(F.col("_row") >= 3).select("_file", "_row", "cells")
     joined = rows.join(layout.withColumnRenamed("source_file", "_file"), "_file")
     key = F.get(F.col("cells"), F.col("key_pos"))
     return joined.where(key.isNotNull()).select(
         F.col("_file").alias("source_file"), F.col("_row").alias("source_row"),
-        trim_edges(key).alias("isin"), "cells", "years", "metadata")
+        trim_edges(key).alias("isin"), "cells", "years", "metadata", "metadata_positions")
 
 
 def _metadata_values(cells_col: Column, metadata_col: Column) -> Column:
@@ -294,23 +297,19 @@ def _standard_columns(meta: Column) -> list[Column]:
     return cols
 
 
-def balanced_panel(cells: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
-    """Complete ISIN-by-year panel of every passing code sheet.
+def panel_rows(cells: DataFrame, layout: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
+    """The balanced panel with each row's metadata as an array and its data row.
 
-    Each distinct key of a file gets every year from ``lo`` to ``hi``: one row per data row of
-    the key when the file has that year's column (repeated keys fan out), else one row with a
-    null value. Metadata comes from the key's lowest-numbered data row, nulls included.
+    Columns: source_file, isin, year, source_row (null for a filled-in year), meta
+    ARRAY<STRUCT<label, value>>, value. ``layout`` is read twice, so it should be stored.
     """
-    # The layout (one row per file) and the first rows (one per key) are each read twice
-    # below; materialising them keeps both branches from recomputing the header pipeline.
-    layout = materialize(panel_layout(cells, lo, hi))
     rows = data_rows(cells, layout)
     firsts = materialize(first_row_metadata_struct(rows))
-    observed = (rows.select("source_file", "isin", "cells", "years")
+    observed = (rows.select("source_file", "isin", "source_row", "cells", "years")
                 .join(firsts, ["source_file", "isin"])
-                .select("source_file", "isin", F.col("first.meta").alias("meta"), "cells",
+                .select("source_file", "isin", "source_row", F.col("first.meta").alias("meta"), "cells",
                         F.explode("years").alias("y"))
-                .select("source_file", "isin", F.col("y.year").cast("int").alias("year"), "meta",
+                .select("source_file", "isin", F.col("y.year").cast("int").alias("year"), "source_row", "meta",
                         parse_number(F.get(F.col("cells"), F.col("y.position"))).alias("value")))
     # Years a file lacks: the fixed calendar minus the file's year columns, per distinct key.
     missing_years = F.array_except(F.sequence(F.lit(lo), F.lit(hi)),
@@ -319,9 +318,20 @@ def balanced_panel(cells: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR)
     filled = (firsts.join(file_gaps, "source_file")
               .select("source_file", "isin", F.explode("missing_years").alias("year"),
                       F.col("first.meta").alias("meta"))
-              .select("source_file", "isin", F.col("year").cast("int").alias("year"), "meta",
+              .select("source_file", "isin", F.col("year").cast("int").alias("year"),
+                      F.lit(None).cast("bigint").alias("source_row"), "meta",
                       F.lit(None).cast("double").alias("value")))
-    panel = observed.unionByName(filled)
+    return observed.unionByName(filled)
+
+
+def balanced_panel(cells: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
+    """Complete ISIN-by-year panel of every passing code sheet.
+
+    Each distinct key of a file gets every year from ``lo`` to ``hi``: one row per data row of
+    the key when the file has that year's column (repeated keys fan out), else one row with a
+    null value. Metadata comes from the key's lowest-numbered data row, nulls included.
+    """
+    panel = panel_rows(cells, materialize(panel_layout(cells, lo, hi)), lo, hi)
     return panel.select("source_file", "isin", "year", *_standard_columns(F.col("meta")),
                         "value")
 
@@ -357,10 +367,11 @@ def first_nonnull_metadata(cells: DataFrame) -> DataFrame:
 def duplicate_key_rows(cells: DataFrame) -> DataFrame:
     """Keys on two or more data rows of a file, with their row numbers and metadata agreement.
 
+    All metadata columns are compared, also those that share a label.
     Columns: source_file, isin, rows, source_rows, differing_metadata.
     """
     rows = data_rows(cells, panel_layout(cells))
-    meta_text = F.to_json(_metadata_values(F.col("cells"), F.col("metadata")))
+    meta_text = F.to_json(F.transform("metadata_positions", lambda p: trim_edges(F.get(F.col("cells"), p))))
     grouped = rows.groupBy("source_file", "isin").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sort_array(F.collect_list("source_row")).alias("source_rows"),
@@ -495,10 +506,6 @@ def run_panel_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_shape(_cells(spark, data_dir))
 
 
-def run_render_panel_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return render_panel_values(balanced_panel(_cells(spark, data_dir)))
-
-
 def run_assign_export_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_export_chunks(balanced_panel(_cells(spark, data_dir)))
 

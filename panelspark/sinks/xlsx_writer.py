@@ -1,8 +1,4 @@
-"""Writing minimal .xlsx workbooks: named sheets of text and number cells.
-
-Files are written under a temporary name and renamed into place, so a retried task never
-leaves a partial workbook behind.
-"""
+"""Writing minimal .xlsx workbooks row by row: named sheets of text and number cells."""
 
 from __future__ import annotations
 
@@ -32,6 +28,16 @@ _ROOT_RELS = (
     '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
     '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
     'relationships/officeDocument" Target="xl/workbook.xml"/></Relationships>')
+_WORKBOOK = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+    'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+    '<sheets>{sheets}</sheets></workbook>')
+_WORKBOOK_RELS = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{sheets}</Relationships>')
+_SHEET_REL = ('<Relationship Id="rId{n}" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
+              'relationships/worksheet" Target="worksheets/sheet{n}.xml"/>')
 _SHEET_XML_HEAD = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                    '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
                    '<sheetData>')
@@ -58,18 +64,45 @@ def _cell_xml(ref: str, value) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
-def _sheet_xml(rows: Iterable[tuple[int, list]]):
-    yield _SHEET_XML_HEAD
-    for row_index, cells in rows:
-        r = row_index + 1
-        body = "".join(_cell_xml(f"{column_letters(i)}{r}", v) for i, v in enumerate(cells))
+class WorkbookStream:
+    """Writes a workbook row by row to a path or binary stream, so that memory holds one row."""
+
+    def __init__(self, target):
+        self._zip = zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED)
+        self._names: list[str] = []
+        self._part = None
+
+    def begin_sheet(self, name: str) -> None:
+        self._end_sheet()
+        self._names.append(escape(_ILLEGAL_XML.sub("", name), {'"': "&quot;"}))
+        self._part = self._zip.open(f"xl/worksheets/sheet{len(self._names)}.xml", "w")
+        self._part.write(_SHEET_XML_HEAD.encode())
+
+    def row(self, index: int, cells: Iterable) -> None:
+        """One row of the sheet begun last; ``index`` counts from 0 and grows. None cells are not stored."""
+        body = "".join(_cell_xml(f"{column_letters(i)}{index + 1}", v) for i, v in enumerate(cells))
         if body:
-            yield f'<row r="{r}">{body}</row>'
-    yield "</sheetData></worksheet>"
+            self._part.write(f'<row r="{index + 1}">{body}</row>'.encode("utf-8", "replace"))
+
+    def _end_sheet(self) -> None:
+        if self._part is not None:
+            self._part.write(b"</sheetData></worksheet>")
+            self._part.close()
+
+    def close(self) -> None:
+        """Writes the parts that list the sheets."""
+        self._end_sheet()
+        numbers = range(1, len(self._names) + 1)
+        self._zip.writestr("[Content_Types].xml", _CONTENT_TYPES.format(sheets="".join(_SHEET_TYPE.format(n=n) for n in numbers)))
+        self._zip.writestr("_rels/.rels", _ROOT_RELS)
+        self._zip.writestr("xl/workbook.xml", _WORKBOOK.format(sheets="".join(
+            f'<sheet name="{name}" sheetId="{n}" r:id="rId{n}"/>' for n, name in zip(numbers, self._names))))
+        self._zip.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS.format(sheets="".join(_SHEET_REL.format(n=n) for n in numbers)))
+        self._zip.close()
 
 
 def write_workbook(path: str, sheets: list[tuple[str, Iterable[tuple[int, list]]]]) -> None:
-    """Write ``sheets`` (name, rows) to ``path``; rows are (row index from 0, cell values).
+    """Write ``sheets`` (name, rows) to a local ``path``; rows are (row index from 0, cell values).
 
     None cells are not stored. The file appears under its final name only when complete.
     """
@@ -77,37 +110,13 @@ def write_workbook(path: str, sheets: list[tuple[str, Iterable[tuple[int, list]]
     os.makedirs(folder, exist_ok=True)
     tmp = os.path.join(folder, f".{os.path.basename(path)}.{uuid.uuid4().hex}.tmp")
     try:
-        with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as z:
-            names = [escape(_ILLEGAL_XML.sub("", name), {'"': "&quot;"}) for name, _ in sheets]
-            z.writestr("[Content_Types].xml", _CONTENT_TYPES.format(
-                sheets="".join(_SHEET_TYPE.format(n=i + 1) for i in range(len(sheets)))))
-            z.writestr("_rels/.rels", _ROOT_RELS)
-            z.writestr("xl/workbook.xml", (
-                '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-                '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
-                'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
-                '<sheets>' + "".join(
-                    f'<sheet name="{n}" sheetId="{i + 1}" r:id="rId{i + 1}"/>'
-                    for i, n in enumerate(names)) + '</sheets></workbook>'))
-            z.writestr("xl/_rels/workbook.xml.rels", (
-                '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-                '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-                + "".join(
-                    f'<Relationship Id="rId{i + 1}" Type="http://schemas.openxmlformats.org/'
-                    f'officeDocument/2006/relationships/worksheet" Target="worksheets/sheet{i + 1}.xml"/>'
-                    for i in range(len(sheets))) + '</Relationships>'))
-            for i, (_, rows) in enumerate(sheets):
-                with z.open(f"xl/worksheets/sheet{i + 1}.xml", "w") as fh:
-                    for chunk in _sheet_xml(rows):
-                        fh.write(chunk.encode("utf-8"))
+        book = WorkbookStream(tmp)
+        for name, rows in sheets:
+            book.begin_sheet(name)
+            for index, cells in rows:
+                book.row(index, cells)
+        book.close()
         os.replace(tmp, path)
     finally:
         if os.path.exists(tmp):
             os.remove(tmp)
-
-
-def table_rows(header: list[str], rows: Iterable[list]) -> Iterable[tuple[int, list]]:
-    """Row-indexed rows of a table: the header at row 0, data from row 1."""
-    yield 0, list(header)
-    for i, row in enumerate(rows, start=1):
-        yield i, list(row)

@@ -2,7 +2,7 @@
 
 An .xlsx file is a zip of XML parts. Rows keep the row number written in the sheet XML (blank
 rows are simply absent), cells keep their column letters, shared and inline strings are
-resolved, numbers lose a trailing '.0', date-styled numbers become ISO text and error cells
+resolved, numbers are plain decimals without a trailing '.0', date-styled numbers become ISO text and error cells
 are empty. Only the standard library is used, so executors need nothing beyond Python.
 """
 
@@ -13,7 +13,8 @@ import io
 import re
 import zipfile
 import xml.etree.ElementTree as ET
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from decimal import Decimal
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -76,7 +77,7 @@ def _number_text(v: str, is_date: bool) -> str:
         return moment.isoformat(sep=" ", timespec="seconds")
     if x.is_integer() and abs(x) < 1e15:
         return str(int(x))
-    return repr(x)
+    return format(Decimal(repr(x)), "f")
 
 
 def _sheet_targets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
@@ -91,9 +92,11 @@ def _sheet_targets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
-def read_workbook(data: bytes) -> Iterator[tuple[str, int, int, list]]:
+def read_workbook(data: bytes, wanted: Callable[[str, int], bool] = lambda sheet, pos: True) -> Iterator[tuple[str, int, int, list]]:
     """Yield (sheet, sheet_pos, row, cells) for each stored row holding at least one cell.
 
+    Sheets for which ``wanted`` is false are not parsed.
+
     ``cells`` lists texts by column position with None where nothing is stored; trailing
     empty positions are removed. Raises ``zipfile.BadZipFile`` or ``KeyError`` for files that
     are not workbooks.
@@ -102,6 +105,8 @@ def read_workbook(data: bytes) -> Iterator[tuple[str, int, int, list]]:
         strings = _shared_strings(z)
         dates = _date_styles(z)
         for pos, (name, part) in enumerate(_sheet_targets(z)):
+            if not wanted(name, pos):
+                continue
             next_row = 0
             with z.open(part) as fh:
                 for _, elem in ET.iterparse(fh):

@@ -12,7 +12,8 @@ from panelspark.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[4]", shuffle_partitions=8)
+    # A task may fail once before its job does.
+    session = build_session(master="local[4, 2]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -100,3 +100,17 @@ def test_against_sql_definition(spark, data_root, job, sql):
     expected = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=key)
     got = sorted((tuple(r) for r in job(spark, folder).collect()), key=key)
     assert got == expected
+
+
+def test_wide_panel_with_a_variable_called_like_a_key_column(spark, scratch):
+    panel = spark.createDataFrame(
+        [("Acme", "Finland", "FI", "2020", "m USD", "Year", "A Million", 9.0)],
+        "company_name string, country string, country_iso_code string, year string, currency string, "
+        "variable string, unit string, value double")
+    exports.write_wide_panel(financials.financial_panel_wide(panel), scratch)
+    names = spark.read.parquet(f"{scratch}/Transformed_Panel_Data_columns").orderBy("position").collect()
+    row = spark.read.parquet(f"{scratch}/Transformed_Panel_Data").first()
+    assert [(n.name, row[n.column]) for n in names][3:] == [("Year", "2020"), ("Currency", "m USD"), ("Unit", "A Million"), ("Year", 9.0)]
+    with open(f"{scratch}/Transformed_Panel_Data.xlsx", "rb") as file:
+        header, values = (cells for _, _, _, cells in read_workbook(file.read()))
+    assert header[3:] == ["Year", "Currency", "Unit", "Year"] and values[3:] == ["2020", "m USD", "A Million", "9"]

@@ -173,3 +173,11 @@ def test_against_sql_definition(spark, data_root, job, sql):
     expected = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=key)
     got = sorted((tuple(r) for r in job(spark, folder).collect()), key=key)
     assert got == expected
+
+
+def test_duplicate_keys_compare_every_column_of_a_repeated_label(spark):
+    grid = [["ISIN", "Note", "Note", "year"], [None], [None, None, None, "2000"],
+            ["A", "x", "1", "5"], ["A", "x", "2", "5"], ["B", "x", None, "5"], ["B", "x", None, "6"]]
+    cells = cell_table(spark, {("in/West_Codes.xlsx", "Sheet1", 0): grid})
+    got = {r.isin: r.differing_metadata for r in yp.duplicate_key_rows(cells).collect()}
+    assert got == {"A": True, "B": False}
