@@ -6,9 +6,10 @@ text, that becomes a slot; where one has an element that the other lacks, it bec
 where elements of one kind follow each other, they become a repeated group.
 
 The wrapper then tells content from template: a text that stands in the same place on all of several
-differing pages belongs to the template, and what fills a slot is content. Elements made for the
-article are read whole if they hold the main share of a page's content; else all content is read,
-menus and the like left aside.
+differing pages belongs to the template, and what fills a slot is content. Headings that recur between
+content, such as "Ingredients", are content too. Elements made for the article are read alone if they
+hold the main share of a page's content; else all content is read. Menus, adverts and the like are left
+aside by their tags and names, unless such an element holds the page's main heading and most of its text.
 
 Each task first aligns its own pages, so a host sends one wrapper per task however many pages it has.
 These are aligned in two steps, first in groups and then by host.
@@ -19,7 +20,9 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 import xxhash
@@ -30,20 +33,30 @@ from panelspark.llm.hosts import url_host
 from panelspark.session import materialize, ship_package
 from panelspark.sources.tables import read_table
 
-# Comments, elements whose content is no text, and tags.
+# Comments, elements whose content is no text, and tags. Unquoted parts of a tag hold no "<", so that a
+# tag without an end is given up at the next one.
+_INSIDE = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+"
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b{_INSIDE}>.*?(?:</\1\s*>|\Z)"
+    rf"|<[!?][^<>]*+>|<(/?)([a-zA-Z][\w:-]*+)({_INSIDE})>", re.S | re.I)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _NUMBERS = re.compile(r"\d+")
+# Class names that say what a page has or lacks, such as has-header-image or no-sidebar.
+_ABOUT_PAGE = re.compile(r"(?:^|(?<=\s))(?:no|has|have|with|without|is|hide|show)[_-]\S*", re.I)
 _VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "area", "base", "col", "embed", "source", "track"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
            "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
            "var", "wbr"}
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# Elements that wrappers tell apart; all others count as one kind, so that wrappers stay small.
+_KINDS = {"html", "body", "main", "article", "section", "header", "div", "p", *_HEADINGS, "ul", "ol", "li", "dl", "dt", "dd", "table",
+          "tbody", "thead", "tr", "td", "th", "blockquote", "pre", "figure", "figcaption", "address", "center", "details", "summary"}
 # Elements further down count as part of the one above them when wrappers are inferred.
 MAX_DEPTH = 60
 # So many differing pages must share a text before it counts as part of the template.
 SEVERAL = 3
+# Within an article, template texts are left out only up to this share of it; beyond, the pages are copies.
+TEMPLATE_SHARE = 0.2
 # An element of the first kind ends at a tag of the second.
 _ENDED_BY = {"p": {"p", "div", "ul", "ol", "dl", "table", "h1", "h2", "h3", "h4", "h5", "h6", "section", "article", "footer",
                    "header", "nav", "aside", "form", "blockquote", "pre", "hr", "main", "figure", "address"},
@@ -58,13 +71,19 @@ _ARTICLE = re.compile(r"^(?:article|main)\b|(?:^|[\s._-])(?:article(?:-?body)?|e
 
 
 def walk(page: str) -> Iterator[tuple[str, str, str]]:
-    """("open", label, names), ("close", tag, "") and ("text", raw text, "") of a page, with left-out ends put in.
+    """("open", tag, names), ("close", tag, "") and ("text", raw text, "") of a page, with left-out ends put in.
 
-    A label is a tag with its class and role, such as ``div.ad``. The names also hold its id, which is
-    often made from a heading and so differs from page to page.
+    The names are an element's class, id and role.
     """
     stack: list[str] = []
+    opened: Counter[str] = Counter()
     at = 0
+
+    def end(count: int) -> Iterator[tuple[str, str, str]]:
+        for _ in range(count):
+            opened[stack[-1]] -= 1
+            yield "close", stack.pop(), ""
+
     for found in _MARKUP.finditer(page):
         if found.start() > at:
             yield "text", page[at:found.start()], ""
@@ -75,34 +94,57 @@ def walk(page: str) -> Iterator[tuple[str, str, str]]:
                 yield "text", " " if tag == "br" else "", ""
             continue
         if found[2]:
-            if tag in stack:
-                while True:
-                    last = stack.pop()
-                    yield "close", last, ""
-                    if last == tag:
-                        break
+            if opened[tag]:
+                yield from end(next(n for n, x in enumerate(reversed(stack), 1) if x == tag))
             continue
-        for ended in range(len(stack) - 1, -1, -1):
-            if tag in _ENDED_BY.get(stack[ended], ()):
-                for last in reversed(stack[ended:]):
-                    yield "close", last, ""
-                del stack[ended:]
+        for count, above in enumerate(reversed(stack[-MAX_DEPTH:]), 1):
+            if tag in _ENDED_BY.get(above, ()):
+                yield from end(count)
                 break
-            if stack[ended] not in _INLINE:
+            if above not in _INLINE:
                 break
-        named = [(kind.lower(), _NUMBERS.sub("", a or b or c)) for kind, a, b, c in _NAMES.findall(found[4])] if found[4] else []
-        kinds = " ".join(name for kind, name in named if kind != "id")  # without numbers, as in post-123
         stack.append(tag)
-        yield "open", f"{tag}.{kinds}" if kinds else tag, " ".join(name for _, name in named)
+        opened[tag] += 1
+        yield "open", tag, " ".join(a or b or c for _, a, b, c in _NAMES.findall(found[4])) if found[4] else ""
     if at < len(page):
         yield "text", page[at:], ""
-    for last in reversed(stack):
-        yield "close", last, ""
+    yield from end(len(stack))
 
 
 def is_aside(tag: str, names: str) -> bool:
-    """Whether an element is a menu, advert or the like."""
-    return tag in _ASIDE_TAGS or bool(names and _ASIDE_NAMES.search(names))
+    """Whether an element is a menu, advert or the like, going by its tag and names."""
+    if tag in ("html", "body", "main"):
+        return False
+    return tag in _ASIDE_TAGS or bool(names and _ASIDE_NAMES.search(_ABOUT_PAGE.sub("", names)))
+
+
+def read_parts(page: str) -> list[tuple[str, str, str, bool]]:
+    """The parts of a page as ``walk`` gives them, each with whether it opens an element to leave out.
+
+    An element that looks like an aside is content all the same if it has more running text (outside of
+    links and other asides) than the rest of the page, and the page's main heading or article stands in
+    it. On a page that has neither, it must have all of the running text.
+    """
+    parts = list(walk(page))
+    order = {"h1": 0, "article": 1, "main": 1} | dict.fromkeys(_HEADINGS[1:], 2)
+    begin = min((i for i, x in enumerate(parts) if x[0] == "open" and x[1] in order), key=lambda i: (order[parts[i][1]], i), default=None)
+    asides: dict[int, list[int]] = {-1: [0, len(parts)]}  # begin: [running text, end]
+    stack, links = [-1], 0  # the aside that each open element belongs to
+    for i, (kind, value, names) in enumerate(parts):
+        if kind == "text":
+            asides[stack[-1]][0] += 0 if links else len(value.strip())
+        elif kind == "open":
+            links += value == "a"
+            stack.append(i if is_aside(value, names) else stack[-1])
+            if stack[-1] == i:
+                asides[i] = [0, i]
+        else:
+            links -= value == "a"
+            ended = stack.pop()
+            asides[ended][1] = max(asides[ended][1], i)
+    rest = asides[-1][0]
+    left_out = {i for i, (text, end) in asides.items() if not (text > rest and (not rest if begin is None else i < begin < end))}
+    return [(*x, i in left_out) for i, x in enumerate(parts)]
 
 
 def _clean(block: list[str]) -> str:
@@ -134,23 +176,22 @@ def wrapper_of(page: str) -> list:
             _append(owner[4], ["#", False, False, pages, text[:80], {_hash(text)}])
         block.clear()
 
-    for kind, value, names in walk(page):
+    for kind, tag, _, aside in read_parts(page):
         if kind == "text":
             if stack[-1] is not None:
                 owner = stack[-1]
-                block.append(value)
+                block.append(tag)
             continue
-        tag = value.partition(".")[0]
         if tag not in _INLINE:
             end_block()
         if kind == "close":
             done = stack.pop()
             if done is not None and done is not stack[-1]:
                 _append(stack[-1][4], done)
-        elif stack[-1] is None or is_aside(tag, names):
+        elif stack[-1] is None or aside:
             stack.append(None)
         elif tag not in _INLINE and len(stack) < MAX_DEPTH:
-            stack.append([value, False, False, None, []])
+            stack.append([_kind(tag), False, False, None, []])
         else:
             stack.append(stack[-1])
     end_block()
@@ -158,6 +199,10 @@ def wrapper_of(page: str) -> list:
     return root
 
 
+def _kind(tag: str) -> str:
+    return tag if tag in _KINDS else "other"
+
+
 def _append(items: list, item: list) -> None:
     """Add an item; one of the same label makes a repeated group with it, also from further off."""
     for at, known in enumerate(items):
@@ -210,7 +255,7 @@ def template_texts(wrapper: list) -> dict[int, list[int]]:
     def visit(item: list, place: int, header: bool) -> None:
         for x in item[4]:
             if x[0] != "#":
-                visit(x, _place(place, x[0]), header or x[0].partition(".")[0] == "header")
+                visit(x, _place(place, x[0]), header or x[0] == "header")
             elif len(x[3]) >= SEVERAL and (x[5] or header):
                 found[place] = sorted(x[5])
 
@@ -218,45 +263,56 @@ def template_texts(wrapper: list) -> dict[int, list[int]]:
     return found
 
 
+class Block(NamedTuple):
+    """A block of text and what is known of the element that it stands in."""
+    text: str
+    marked: bool  # within an element made for the article
+    header: bool  # within a header outside of these
+    heading: bool
+    fixed: bool  # part of the template
+    slot: bool  # in a place of the template, but with another text
+    above: tuple[int, ...]  # the elements above it
+
+
 def extract(page: str | None, template: dict[int, list[int]] | None) -> str:
     """A page's main text, one block a line, without the texts of its host's ``template``.
 
-    Elements made for the article are read whole if they hold over half of the content. Otherwise all
+    Elements made for the article are read alone if they hold over half of the content. Otherwise all
     content is read. A ``header`` outside of them is content if its text is known to fill a slot, or if
     it stands within the smallest element that holds all other content and that is not the whole body.
+    Headings of the template stay where they stand between content.
     """
     if not page:
         return ""
     template = template or {}
-    blocks: list[tuple] = []  # (text, in an article element, in a header, of the template, known slot, elements above)
+    blocks: list[Block] = []
     block: list[str] = []
-    # (place, in an article element, in a header, left out, elements above)
-    stack: list[tuple] = [(0, False, False, False, ())]
+    # (place, in an article element, in a header, in a heading, left out, elements above)
+    stack: list[tuple] = [(0, False, False, False, False, ())]
     owner, count = stack[0], 0
 
     def end_block() -> None:
         if text := _clean(block):
-            place, marked, header, _, above = owner
+            place, marked, header, heading, _, above = owner
             known = template.get(place)
             fixed = bool(known) and _hash(text) in known
-            blocks.append((text, marked, header, fixed, known is not None and not fixed, above))
+            blocks.append(Block(text, marked, header, heading, fixed, known is not None and not fixed, above))
         block.clear()
 
-    for kind, value, names in walk(page):
+    for kind, tag, names, aside in read_parts(page):
         state = stack[-1]
-        place, marked, header, out, above = state
+        place, marked, header, heading, out, above = state
         if kind == "text":
             if not out:
                 owner = state
-                block.append(value)
+                block.append(tag)
             continue
-        tag = value.partition(".")[0]
         if tag not in _INLINE:
             end_block()
         if kind == "close":
             stack.pop()
-        elif out or is_aside(tag, names):
-            stack.append((place, marked, header, True, above))
+        elif out or aside:
+            stack.append((place, marked, header, heading, True, above))
         elif tag in _INLINE:
             stack.append(state)
         else:
@@ -264,19 +320,24 @@ def extract(page: str | None, template: dict[int, list[int]] | None) -> str:
             marked = marked or (not header and bool(_ARTICLE.search(f"{tag}.{names}")))
             if len(stack) < MAX_DEPTH:
                 count += 1
-                place, above = _place(place, value), above if tag in ("html", "body") else (*above, count)
-            stack.append((place, marked, header, False, above))
+                place, above = _place(place, _kind(tag)), above if tag in ("html", "body") else (*above, count)
+            stack.append((place, marked, header, heading or tag in _HEADINGS, False, above))
     end_block()
 
-    content = [x for x in blocks if not x[2] and not x[3]]
-    if 2 * sum(len(x[0]) for x in content if x[1]) > sum(len(x[0]) for x in content):
-        return "\n".join(x[0] for x in blocks if x[1])
-    if not content:  # nothing but template: such a page is its own content
-        return "\n".join(x[0] for x in blocks if not x[2])
-    low, high = min(x[5] for x in content), max(x[5] for x in content)
-    shared = next((i for i, (a, b) in enumerate(zip(low, high)) if a != b), min(len(low), len(high)))
-    within = lambda x: shared > 0 and x[5][:shared] == low[:shared]
-    return "\n".join(x[0] for x in blocks if not x[3] and (not x[2] or x[4] or within(x)))
+    content = [x for x in blocks if not x.header and not x.fixed]
+    length = lambda part: sum(len(x.text) for x in part)
+    if 2 * length(x for x in content if x.marked) > length(content):
+        chosen, most = [x for x in blocks if x.marked], TEMPLATE_SHARE
+    elif not content:  # nothing but template: such a page is its own content
+        return "\n".join(x.text for x in blocks if not x.header)
+    else:
+        low, high = min(x.above for x in content), max(x.above for x in content)
+        shared = next((i for i, (a, b) in enumerate(zip(low, high)) if a != b), min(len(low), len(high)))
+        within = lambda x: shared > 0 and x.above[:shared] == low[:shared]
+        chosen, most = [x for x in blocks if not x.header or x.slot or within(x)], 1
+    own = [i for i, x in enumerate(chosen) if not x.fixed]
+    kept = [x for i, x in enumerate(chosen) if not x.fixed or (x.heading and own[0] < i < own[-1])]
+    return "\n".join(x.text for x in (kept if length(kept) >= (1 - most) * length(chosen) else chosen))
 
 
 def host_wrappers(pages: DataFrame, held_hosts: int = 2_000) -> DataFrame:

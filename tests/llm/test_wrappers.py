@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from panelspark.llm import wrappers
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p><p>no";</script></head><body>
@@ -86,3 +88,52 @@ def test_a_button_within_a_sentence_does_not_cut_it():
     text = wrappers.extract("<div><div>One <span class='share'>Share<div>it</div></span> sentence.</div><p>Two.</p></div>", None)
     assert text.replace("\n", " ") == "One sentence. Two."
     assert wrappers.extract("<p>One <span class='share'>Share</span> sentence.</p>", None) == "One sentence."
+
+
+def test_class_names_of_a_whole_page_do_not_empty_it():
+    text = "<h1>Title</h1><p>Some longer paragraph of text.</p><p>More.</p>"
+    expected = "Title\nSome longer paragraph of text.\nMore."
+    menu = "<nav><a href='/'>" + "A long menu. " * 20 + "</a></nav><div class='comments'><p>" + "First! " * 40 + "</p></div>"
+    for names in ("no-sidebar", "with-sidebar wide", "has-header-image", "widget", "page-header"):
+        assert wrappers.extract(f"<body class='{names}'>{text}{menu}</body>", None) == expected
+        assert wrappers.extract(f"<body><div class='{names}'>{text}{menu}</div></body>", None) == expected
+    controls = "<select><option>One</select><button>Send</button><textarea>x</textarea>"
+    assert wrappers.extract(f"<body><form id='all'>{text}{controls}{menu}</form><footer>End</footer></body>", None) == expected
+    assert wrappers.extract(f"<body>{text}<form><p>Your address, please, and your name</p></form></body>", None) == expected
+
+
+def texts_of(spark, pages):
+    rows = [(i, f"http://h.com/{i}", page) for i, page in enumerate(pages)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in wrappers.main_texts(frame).orderBy("page_id").collect()]
+
+
+def test_wrappers_decide_within_articles_and_keep_recurring_headings(spark):
+    words = ["one", "two", "three", "four"]
+    inside = """<h1>Soup {0}</h1><p>Ad of the day</p><h2>Ingredients</h2><p>Water of kind {0}, salt of kind {0}, and a lot of time.</p>
+                <h2>Method</h2><p>Boil {0} for long, until all of it is soft. Then wait, and eat it slowly.</p><h2>See also</h2>"""
+    expected = "Soup {0}\nIngredients\nWater of kind {0}, salt of kind {0}, and a lot of time.\nMethod\nBoil {0} for long, until all of it is soft. Then wait, and eat it slowly."
+    for page in (f"<body><article>{inside}</article></body>", f"<body><div>{inside}</div></body>"):
+        assert texts_of(spark, [page.format(w) for w in words]) == [expected.format(w) for w in words]
+        assert "Ad of the day" in wrappers.extract(page.format("one"), None)  # no wrapper, no template
+
+
+def test_near_copies_of_an_article_keep_their_text(spark):
+    pages = [f"<article><h1>Title</h1><p>The same long text on every page.</p><p>Part {w}</p></article>" for w in "abcd"]
+    assert texts_of(spark, pages)[0] == "Title\nThe same long text on every page.\nPart a"
+
+
+def test_distinct_classes_do_not_add_items():
+    word = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    page = lambda i: f"<div class='post {word(i)}'><x-{word(i)}><h2 class='{word(i)}{i}'>T</h2></x-{word(i)}><p class='q{word(i)}'>Text {i}</p></div>"
+    merged = wrappers.wrapper_of(page(0))
+    for i in range(1, 3000):
+        merged = wrappers.align(merged, wrappers.wrapper_of(page(i)))
+    assert len(str(merged)) < 1000
+
+
+def test_broken_markup_takes_linear_time():
+    begin = time.time()
+    for part in ("<a ", "<!", "<b>", "<div>", "<a '", "<script ", "<p><b>x", "</b>"):
+        wrappers.extract(part * (300_000 // len(part)), None)
+    assert time.time() - begin < 20
