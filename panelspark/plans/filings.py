@@ -131,7 +131,7 @@ def sheet_rows(cells: DataFrame, headers: DataFrame) -> DataFrame:
     """Data rows of every (file, sheet): rows 1 .. the last row holding a non-empty cell.
 
     Rows not stored in between come back with null cells. Columns: source_file, sheet,
-    source_row, company_name, filing_year, fields.
+    source_row, company_name, filing_date, fields.
     """
     nonempty = F.exists("cells", lambda c: c.isNotNull() & (c != ""))
     last = (cells.where((F.col("_row") >= 1) & nonempty)
@@ -150,11 +150,16 @@ def sheet_rows(cells: DataFrame, headers: DataFrame) -> DataFrame:
     fields = F.map_from_entries(F.transform(field_cols, lambda c: F.struct(
         c["column_name"], F.nullif(F.get(F.col("cells"), c["position"]), F.lit("")))))
     date_pos = F.get(F.filter(columns, lambda c: c["column_name"] == F.lit(DATE_COLUMN)), 0)["position"]
-    filing_year = F.year(parse_date_text(F.get(F.col("cells"), date_pos))).cast("int")
+    filing_date = parse_date_text(F.get(F.col("cells"), date_pos)).cast("date")
     return joined.select(
         F.col("_file").alias("source_file"), F.col("_sheet").alias("sheet"),
         F.col("_row").alias("source_row"), filename_token(F.col("_file")).alias("company_name"),
-        filing_year.alias("filing_year"), fields.alias("fields"))
+        filing_date.alias("filing_date"), fields.alias("fields"))
+
+
+def _with_year(rows: DataFrame) -> DataFrame:
+    return rows.select("source_file", "sheet", "source_row", "company_name",
+                       F.year("filing_date").cast("int").alias("filing_year"), "fields")
 
 
 def consolidate_filings(cells: DataFrame, scope: str = "first") -> DataFrame:
@@ -164,6 +169,19 @@ def consolidate_filings(cells: DataFrame, scope: str = "first") -> DataFrame:
     files hold are ignored); ``scope='all'`` takes every sheet name any workbook holds.
     Columns: sheet, source_file, source_row, company_name, filing_year, fields.
     """
+    return _with_year(_consolidated_rows(cells, scope))
+
+
+def dated_filings(cells: DataFrame) -> DataFrame:
+    """Rows of the consolidated Filings sheet with a readable filing date.
+
+    Columns: source_file, source_row, company_name, form_type, filing_date.
+    """
+    rows = _consolidated_rows(cells, "first").where((F.col("sheet") == FILINGS_SHEET) & F.col("filing_date").isNotNull())
+    return rows.select("source_file", "source_row", "company_name", F.col("fields")[FORM_COLUMN].alias("form_type"), "filing_date")
+
+
+def _consolidated_rows(cells: DataFrame, scope: str) -> DataFrame:
     proc = processed_cells(cells)
     if scope == "first":
         sheets = proc.where(F.col("_file") == first_file(cells)).select("_sheet").distinct()
@@ -210,7 +228,7 @@ def filing_company_tokens(cells: DataFrame) -> DataFrame:
     proc = processed_cells(cells)
     files = proc.select(F.col("_file").alias("source_file")).distinct()
     filings = proc.where(F.col("_sheet") == FILINGS_SHEET)
-    rows = sheet_rows(filings, resolve_headers(filings))
+    rows = _with_year(sheet_rows(filings, resolve_headers(filings)))
     stats = rows.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("filing_rows"), F.count("filing_year").alias("dated_rows"),
         F.min("filing_year").alias("min_year"), F.max("filing_year").alias("max_year"))

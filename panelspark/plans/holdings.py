@@ -21,6 +21,7 @@ from panelspark.functions.dates import parse_date_text, year_end
 from panelspark.functions.numbers import NUMBER, parse_number
 from panelspark.functions.text import coalesce_id, normalize_id, trim_edges
 from panelspark.operators.checks import require_columns
+from panelspark.operators.intervals import latest_before
 from panelspark.operators.latest import latest_per_key
 from panelspark.plans.universe import universe_of
 from panelspark.session import materialize
@@ -602,6 +603,33 @@ def point_in_time_holdings(canonical: DataFrame, universe: DataFrame, lo: int =
                       "shares_held")
 
 
+def daily_totals(canonical: DataFrame) -> DataFrame:
+    """Shares held by ISIN and day of the holdings report: isin, day, shares_total, rows.
+
+    Null days are left out; a day with only null share counts totals 0.
+    """
+    return canonical.where(F.col("holdings_date").isNotNull()).groupBy("isin", F.col("holdings_date").cast("date").alias("day")).agg(
+        F.coalesce(F.sum("shares_held"), F.lit(0.0)).alias("shares_total"), F.count(F.lit(1)).alias("rows"))
+
+
+def holdings_at(canonical: DataFrame, universe: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Each universe ISIN's total on its latest report day up to each of ``days``, which may be any.
+
+    Rows are added up by report day before they are matched, so that none is copied for each of the days.
+    Pairs without an earlier report are left out. Columns: asof_date, isin, report_day, shares_total, rows.
+    """
+    keys = universe.select(F.col("isin").alias("instrument"))
+    totals = materialize(daily_totals(canonical.join(keys, "instrument", "left_semi")))
+    asked = totals.select("isin").distinct().withColumn("day", F.explode(F.array(*map(F.lit, days)).cast("array<date>")))
+    found = latest_before(asked, totals, ["isin"], "day", "report_day").withColumnRenamed("day", "asof_date")
+    return (found.join(totals.withColumnRenamed("day", "report_day"), ["isin", "report_day"])
+            .select("asof_date", "isin", "report_day", "shares_total", "rows"))
+
+
+def month_ends(lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> list[dt.date]:
+    return [dt.date(y + m // 12, m % 12 + 1, 1) - dt.timedelta(days=1) for y in range(lo, hi + 1) for m in range(1, 13)]
+
+
 def universe_coverage(universe: DataFrame, history: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per universe ISIN: history rows, and the snapshot years it appears in."""
     hist = history.groupBy(normalize_id("instrument").alias("isin")).agg(
@@ -729,6 +757,11 @@ def run_point_in_time_holdings(spark, data_dir):
     return point_in_time_holdings(canonical_of(spark, data_dir), universe_of(spark, data_dir))
 
 
+def run_month_end_holdings(spark, data_dir):
+    """Each universe ISIN's latest known total at every month end."""
+    return holdings_at(canonical_of(spark, data_dir), universe_of(spark, data_dir), month_ends())
+
+
 def run_universe_coverage(spark, data_dir):
     return universe_coverage(universe_of(spark, data_dir), history_of(spark, data_dir),
                              snapshots_of(spark, data_dir))

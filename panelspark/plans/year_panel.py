@@ -336,6 +336,34 @@ def balanced_panel(cells: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR)
                         "value")
 
 
+def panel_securities(cells: DataFrame) -> DataFrame:
+    """One row per file and key of the balanced panel, with its metadata: source_file, isin and as there."""
+    firsts = first_row_metadata_struct(data_rows(cells, panel_layout(cells)))
+    return firsts.select("source_file", "isin", *_standard_columns(F.col("first.meta")))
+
+
+def merged_regional_panel(cells: DataFrame) -> DataFrame:
+    """One row per ISIN and year over all sheets, with the values that contradict each other.
+
+    ISINs are compared trimmed and upper-cased; empty ones are left out. ``value`` is the only distinct
+    value of an ISIN and year, null if there is none or several. Metadata comes from the first file in
+    path order that has it. Columns: isin, year, company_name, country_of_headquarters,
+    trbc_industry_name, files, all_values, value, conflict.
+    """
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("isin", normalize_id("isin")).where("isin != ''")
+
+    names = ["company_name", "country_of_headquarters", "trbc_industry_name"]
+    filled = lambda c: F.when(F.col(c) != "", F.struct("source_file", c))
+    securities = merged(panel_securities(cells)).groupBy("isin").agg(
+        *[F.min(filled(c))[c].alias(c) for c in names], F.count_distinct("source_file").alias("files"))
+    values = (merged(balanced_panel(cells)).groupBy("isin", "year")
+              .agg(F.sort_array(F.collect_set(F.col("value") + 0.0)).alias("all_values")))  # -0.0 counts as 0.0
+    return values.join(securities, "isin").select(
+        "isin", "year", *names, "files", "all_values",
+        F.when(F.size("all_values") == 1, F.get("all_values", F.lit(0))).alias("value"), (F.size("all_values") > 1).alias("conflict"))
+
+
 def first_row_metadata(cells: DataFrame) -> DataFrame:
     """Per file, key and metadata column: the value on the key's first data row.
 
@@ -506,6 +534,10 @@ def run_panel_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_shape(_cells(spark, data_dir))
 
 
+def run_merged_regional_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merged_regional_panel(_cells(spark, data_dir))
+
+
 def run_assign_export_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_export_chunks(balanced_panel(_cells(spark, data_dir)))
 
