@@ -82,8 +82,8 @@ def search_block(queries: tuple, rows: tuple, k: int, posted: int, asked: int, s
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, pivots: int = PIVOTS, posted: int = POSTED,
-                       asked: int = ASKED, share: float = SHARE, block_rows: int = 16_384,
-                       block_queries: int = 2_048) -> DataFrame:
+                       asked: int = ASKED, share: float = SHARE, block_rows: int = 8_192,
+                       block_queries: int = 16_384) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` rows with the largest inner product for each query.
 
     ``vectors`` has vec_id and embedding; ``is_query`` tells which of them are queries. A row is never

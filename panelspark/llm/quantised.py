@@ -1,10 +1,11 @@
-"""Near copies among vectors by product quantisation, without missing a pair.
+"""Near copies among vectors by product quantisation.
 
 * Vectors are scaled to length 1 and put into the inverted list of their nearest coarse centroid.
 * What remains after subtracting the centroid is cut into subspaces, each stored as the number of
   its nearest codeword, together with the length of the error that this makes.
-* A vector probes every list that can hold a partner: those whose border it is nearer to than two
-  partners may lie apart.
+* A vector probes every list that is likely to hold a partner. Partners lie at most ``reach`` apart, but in
+  any direction, so that of d dimensions only about reach / sqrt(d) leads towards a given list. Lists whose
+  border is within SPREAD times that are probed: about twenty, however many lists there are.
 * In a list, tables of the distances between its parts and all codewords give the distance to each
   coded vector by lookups. If that exceeds the limit by more than the stored error, the two cannot be
   partners. All others are compared by their exact cosine.
@@ -30,7 +31,10 @@ from panelspark.session import materialize, ship_package
 from panelspark.sources.tables import read_table
 
 SAMPLE_ROWS = 10_000
-LIST_ROWS = 512
+# Vectors of a label in a list, up to MOST_LISTS lists; beyond, lists grow.
+LIST_ROWS, MOST_LISTS = 128, 4_096
+# Of random directions, fewer than one in 10,000 lead this many standard deviations towards a list.
+SPREAD = 4.0
 
 
 def _distances(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -71,7 +75,7 @@ class ProductQuantiser:
         return own, codes.astype(np.uint8), np.sqrt(error)
 
     def probes(self, unit: np.ndarray, own: np.ndarray, reach: float) -> list[np.ndarray]:
-        """For each vector its own list, and the later ones that can hold a vector within ``reach``."""
+        """For each vector its own list, and the later ones whose border is within ``reach``."""
         far = _distances(unit, self.centroids)
         apart = np.sqrt(_distances(self.centroids, self.centroids))[own]
         border = (far - far[np.arange(len(unit)), own][:, None]) / np.maximum(2 * apart, 1e-12)
@@ -92,13 +96,16 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
 
 
 def near_vector_groups(vectors: DataFrame, cosine: float = 0.93, sample_rows: int = SAMPLE_ROWS,
-                       list_rows: int = LIST_ROWS, part_rows: int = 2_048) -> DataFrame:
+                       list_rows: int = LIST_ROWS, part_rows: int = 2_048, spread: float = SPREAD) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors``.
 
     Two rows are linked if they have the same label and a cosine of at least ``cosine``. n_links counts
     a row's partners, component_id is the smallest vec_id reachable by links, and kept marks the row
     that has it. Rows with a null label or vec_id, and null, zero or non-finite vectors, have no links.
-    The quantiser is learnt from at most ``sample_rows`` vectors; every row is coded and searched.
+    The quantiser is learnt from at most ``sample_rows`` vectors; every row is coded and searched. Partners
+    that lie towards another list by over ``spread`` standard deviations are missed; infinity misses none.
+    A repeated row is a vector of its own and a partner of the first. Different vectors under one vec_id
+    share their links.
     """
     spark = vectors.sparkSession
     # Two hashes stand for a label and a vector.
@@ -111,19 +118,21 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.93, sample_rows: in
     alone = table.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     if not count:
         return alone
-    lists = int(np.clip(count // (labels * list_rows), 1, 4096))
+    lists = int(np.clip(count // (labels * list_rows), 1, MOST_LISTS))
     model = ProductQuantiser.learn(_unit(sample_matrix(entries, sample_rows, "node")), lists)
     reach = float(np.sqrt(2 - 2 * cosine))
+    border = reach * min(1.0, spread / np.sqrt(model.centroids.shape[1]))
     ship_package(spark)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
+        for whole in batches:
+            for at in range(0, len(whole), 2_000):  # tables of all lists for so many rows
+                batch = whole.iloc[at:at + 2_000]
                 unit = _unit(stack(batch["embedding"]))
                 own, codes, error = model.encode(unit)
                 yield pd.DataFrame({"label": batch["label"], "node": batch["node"], "copies": batch["copies"],
                                     "vector": [x.tobytes() for x in unit], "list": own, "codes": [x.tobytes() for x in codes],
-                                    "error": error, "probes": model.probes(unit, own, reach)})
+                                    "error": error, "probes": model.probes(unit, own, border)})
 
     coded = materialize(entries.select("label", "node", "copies", "embedding").mapInPandas(
         encode, "label string, node long, copies long, vector binary, list int, codes binary, error double, probes array<int>"))

@@ -148,9 +148,9 @@ def _hot_anchors(shared: DataFrame) -> DataFrame:
     return shared.where(F.col("rows") > part).select("anchor", F.ceil(F.col("rows") / part).cast("int").alias("shares"))
 
 
-def _dealt(rows: DataFrame, hot: DataFrame) -> DataFrame:
+def _dealt(rows: DataFrame, hot: DataFrame, *by: str) -> DataFrame:
     """``rows`` with the ``share`` of their anchor that they belong to; 0 unless it is a hot one."""
-    share = F.pmod(F.xxhash64("doc_id", "spot"), F.coalesce("shares", F.lit(1))).cast("int")
+    share = F.pmod(F.xxhash64(*by), F.coalesce("shares", F.lit(1))).cast("int")
     return rows.join(F.broadcast(hot), "anchor", "left").withColumn("share", share).drop("shares")
 
 
@@ -177,13 +177,14 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED
                                                     F.count(F.lit(1)).alias("rows"))
                          .where("low < high").select("anchor", "rows"))
     hot = _hot_anchors(shared)
-    rows = materialize(_dealt(rows, hot).join(_copied(shared.select("anchor"), hot), ["anchor", "share"]))
+    rows = materialize(_dealt(rows, hot, "doc_id", "spot").join(_copied(shared.select("anchor"), hot), ["anchor", "share"]))
     spans = rows.groupBy("anchor", "span").agg(F.min("doc_id").alias("holder"))
     # Anchors whose surroundings are not the same everywhere.
     mixed = (spans.groupBy("anchor").agg(F.min("span").alias("a"), F.max("span").alias("b"))
              .where("a != b").select("anchor", F.lit(True).alias("mixed")))
+    spans = _dealt(spans, hot, "span").join(_copied(mixed, hot), ["anchor", "share"], "left").drop("share")
     found = materialize(
-        rows.join(_copied(spans.join(mixed, "anchor", "left"), hot), ["anchor", "span", "share"])
+        rows.join(_copied(spans, hot), ["anchor", "span", "share"])
         .where("holder < doc_id OR mixed").groupBy("doc_id")
         .agg(F.collect_list(F.expr("IF(holder < doc_id, spot, NULL)")).alias("whole"),
              F.collect_list(F.expr("IF(holder = doc_id, spot, NULL)")).alias("edges")))

@@ -74,3 +74,25 @@ def test_groups_equal_all_pairs(spark):
     assert [got[i * 5].component_id for i in range(len(x))] == (low * 5).tolist()
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
     assert all(got[100_000 + 20 * i].n_links == 0 for i in range(len(BAD)))
+
+
+def test_probed_lists_hold_the_partners(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(6000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away = rng.normal(size=(3000, 64)) / 8
+    away -= (away * x[:3000]).sum(1, keepdims=True) * x[:3000]
+    x[3000:] = x[:3000] + rng.uniform(0, 0.42, (3000, 1)) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    x = x.astype(np.float32)
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93).sum(1) - 1
+    got = {r.vec_id: r.n_links for r in quantised.near_vector_groups(table(spark, x, [1] * len(x)), list_rows=50).collect()}
+    found = np.array([got[i * 5] for i in range(len(x))])
+    assert linked.sum() > 5000 and (found <= linked).all() and found.sum() >= 0.999 * linked.sum()
+
+
+def test_a_repeated_row_is_a_vector_of_its_own(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, 0.1], 1), (3, [0.0, 1.0], 1), (None, [1.0, 0.0], 1)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in quantised.near_vector_groups(frame).collect())
+    assert got == [(0, 0, 0, True), (1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True)]
