@@ -32,7 +32,9 @@ from panelspark.sources.tables import read_table
 
 SAMPLE_ROWS = 10_000
 # Vectors of a label in a list, up to MOST_LISTS lists; beyond, lists grow.
-LIST_ROWS, MOST_LISTS = 128, 4_096
+LIST_ROWS, MOST_LISTS = 256, 4_096
+# Codewords of a subspace. More would tell lists apart better, but their tables must pay off within one list.
+CODEWORDS = 64
 # Of random directions, fewer than one in 10,000 lead this many standard deviations towards a list.
 SPREAD = 4.0
 
@@ -64,7 +66,7 @@ class ProductQuantiser:
         centroids = k_means(unit, lists)
         rest = unit - centroids[_distances(unit, centroids).argmin(1)]
         parts = np.array_split(np.arange(unit.shape[1]), min(subspaces, unit.shape[1]))
-        return cls(centroids, parts, [k_means(rest[:, p], 256) for p in parts])
+        return cls(centroids, parts, [k_means(rest[:, p], CODEWORDS) for p in parts])
 
     def encode(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(list, codes, length of the coding error) of each vector."""
