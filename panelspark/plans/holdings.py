@@ -228,7 +228,9 @@ def write_canonical(history: DataFrame, out_dir: str, mode: str = "overwrite") -
     raw = F.struct(*[F.col(c) for c in RAW_COLUMNS], reason.alias("reason"))
     flagged = history.select(*_canonical_columns(),
                              F.when(reason.isNotNull(), raw).alias("_quarantine"))
-    with_period_year(flagged).write.mode(mode).partitionBy("period_year").parquet(canonical_path)
+    # Rows are dealt by year first, large years over several tasks, so that files follow the data.
+    dealt = with_period_year(flagged).hint("rebalance", "period_year")
+    dealt.write.mode(mode).partitionBy("period_year").parquet(canonical_path)
     spark = history.sparkSession
     (spark.read.parquet(canonical_path).where(F.col("_quarantine").isNotNull())
      .select("_quarantine.*").write.mode(mode).parquet(quarantine_path))
@@ -504,6 +506,11 @@ def holdings_snapshots(history: DataFrame, universe: DataFrame, lo: int = FIRST_
     return direct.unionByName(fallback).select(*SNAPSHOT_COLUMNS)
 
 
+def snapshot_years(typed: DataFrame) -> DataFrame:
+    """(asof_date) of the years that get a snapshot, from ``snapshot_inputs``."""
+    return _year_checks(typed).where(_error(F.col("input_rows"), F.col("_valued"), F.col("_typed")).isNull()).select("asof_date")
+
+
 def snapshot_year_status(history: DataFrame, universe: DataFrame, lo: int = FIRST_YEAR,
                          hi: int = LAST_YEAR, snapshots: DataFrame | None = None,
                          typed: DataFrame | None = None) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.text import normalize_id
+from panelspark.operators.factors import fit_movements, with_predictions
 from panelspark.operators.headers import resolve_headers
 from panelspark.plans import financials, holdings, year_panel
+from panelspark.plans.exports import SNAPSHOT_VARIABLES
 from panelspark.plans.universe import universe_of
 from panelspark.session import materialize, work_dir
 from panelspark.sinks.stata import stata_names
@@ -35,8 +37,50 @@ def panel_universe_overlap(panel: DataFrame, universe: DataFrame, history: DataF
         F.max("h").alias("in_history"), F.max("panel_files").cast("int").alias("panel_files"))
 
 
-def impute_panel_gaps(panel: DataFrame, group_col: str = "trbc_industry_name") -> DataFrame:
-    """Fill missing panel values from each ISIN's other years, then from its peers.
+# Known years that a series needs for a prediction by the factor model, and one in how many known values is
+# hidden from both ways of prediction to see which is closer.
+MODEL_YEARS, HIDDEN = 4, 10
+
+
+def impute_panel_gaps(panel: DataFrame, group_col: str = "trbc_industry_name", lo: int = year_panel.FIRST_YEAR,
+                      hi: int = year_panel.LAST_YEAR) -> DataFrame:
+    """Fill missing panel values with predictions from each ISIN's other years and its peers.
+
+    Two ways are tried on a tenth of the known values, hidden for the test. The closer one is used:
+
+    * ``factor_model``: the movements over the years that all ISINs share, as far as an ISIN follows them.
+    * The nearest known years, as in ``nearest_year_predictions``.
+
+    ISINs with fewer than MODEL_YEARS known years always get the second. ``panel`` is read several times.
+    Columns: source_file, isin, year, the group column, value, imputed_value, is_imputed, method.
+    """
+    keys = ["source_file", "isin"]
+
+    def predicted(rows: DataFrame) -> DataFrame:
+        means = rows.where("value IS NOT NULL").groupBy(*keys, "year").agg(F.avg("value").alias("v"))
+        series = means.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("year", "v"))).alias("known")).where(F.size("known") >= MODEL_YEARS)
+        years = F.sequence(F.lit(lo), F.lit(hi))
+        series = materialize(series.select(*keys, F.transform(years, lambda y: F.col("known")[y]).alias("values")))
+        full = with_predictions(series, fit_movements(series, hi - lo + 1))
+        return full.select(*keys, F.explode(F.arrays_zip(years.alias("year"), "predicted")).alias("p")).select(*keys, "p.year", "p.predicted")
+
+    chosen = F.pmod(F.xxhash64(*keys, "year"), F.lit(HIDDEN)) == 0
+    trial = panel.withColumn("truth", F.when(chosen, F.col("value"))).withColumn("value", F.when(~chosen, F.col("value")))
+    truth = trial.where("truth IS NOT NULL").groupBy(*keys, "year").agg(F.avg("truth").alias("truth"))
+    nearest = nearest_year_predictions(trial, group_col).groupBy(*keys, "year").agg(F.first("imputed_value").alias("nearest"))
+    error = lambda c: F.avg(F.abs(F.col(c) - F.col("truth")) / (F.abs("truth") + F.abs("nearest") + F.abs("predicted")))
+    errors = truth.join(nearest, [*keys, "year"]).join(predicted(trial), [*keys, "year"]).agg(error("predicted"), error("nearest")).first()
+    filled = nearest_year_predictions(panel, group_col)
+    if errors[0] is None or errors[1] is None or errors[0] >= errors[1]:
+        return filled
+    by_model = F.col("value").isNull() & F.col("predicted").isNotNull()
+    return filled.join(predicted(panel), [*keys, "year"], "left").select(
+        *keys, "year", group_col, "value", F.when(by_model, F.col("predicted")).otherwise(F.col("imputed_value")).alias("imputed_value"),
+        (F.col("is_imputed") | by_model).alias("is_imputed"), F.when(by_model, "factor_model").otherwise(F.col("method")).alias("method"))
+
+
+def nearest_year_predictions(panel: DataFrame, group_col: str = "trbc_industry_name") -> DataFrame:
+    """Fill missing panel values from each ISIN's nearest known years, then from its peers.
 
     1. Interpolation: linear between the ISIN's nearest observed years before and after.
     2. Carry: the nearest observed year's value when only one side exists.
@@ -117,21 +161,20 @@ def panel_csv_round_trip(cells: DataFrame, out_dir: str) -> DataFrame:
             .option("inferSchema", True).csv(path))
 
 
-def stata_variable_names(spark: SparkSession, cells: DataFrame, snapshots: DataFrame) -> DataFrame:
+def stata_variable_names(spark: SparkSession, cells: DataFrame, snapshot_years: DataFrame) -> DataFrame:
     """Stata names of the exported panel and snapshot columns, fixed once per export.
 
     Tables: the wide financial panel (identifiers then sorted variables), the snapshot files and
-    each year's by-type file. Only column names reach the driver.
+    the by-type file of each of ``snapshot_years`` (asof_date). Only column names reach the driver.
     Columns: export, position, column_name, stata_name, changed.
     """
     panel = financials.financial_panel(cells)
     variables = sorted(r[0] for r in panel.select("variable").distinct().collect())
     exports = {"financial_panel": [*financials.PANEL_KEYS, "unit", *variables],
-               "holdings_snapshot": ["isin", "date", "earliest_date", "prev_date",
-                                     "cons_filing_date", "investor_type", "shares_held"]}
-    years = sorted(r[0] for r in snapshots.select(F.year("asof_date")).distinct().collect())
+               "holdings_snapshot": list(SNAPSHOT_VARIABLES.values())}
+    years = sorted(r[0] for r in snapshot_years.select(F.year("asof_date")).distinct().collect())
     for y in years:
-        exports[f"holdings_by_type_{y}"] = ["isin", "InvestorType", f"SharesHeld_{y}_AsOf"]
+        exports[f"holdings_by_type_{y}"] = ["ISIN", "InvestorType", f"SharesHeld_{y}_AsOf"]
     rows = []
     for export, columns in exports.items():
         names = stata_names(columns)
@@ -161,4 +204,5 @@ def run_panel_csv_round_trip(spark, data_dir):
 
 def run_stata_variable_names(spark, data_dir):
     return stata_variable_names(spark, financials._cells(spark, data_dir),
-                                holdings.snapshots_of(spark, data_dir))
+                                holdings.snapshot_years(holdings.snapshot_inputs(
+                                    holdings.history_of(spark, data_dir), universe_of(spark, data_dir))))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
+import numpy as np
+
 from panelspark.plans import panel_extras as px
 from panelspark.plans import year_panel as yp
 from conftest import cell_table
@@ -46,6 +49,37 @@ def test_imputation_recovers_hidden_values(spark):
     assert all(r.imputed_value == r.value and not r.is_imputed for r in observed)
 
 
+def test_shared_movements_beat_the_nearest_years(spark):
+    # Made-up series that follow two common cycles in different degrees, with a tenth of the years missing.
+    rng = np.random.default_rng(5)
+    cycles = np.array([np.sin(np.arange(25) * 2.1), np.cos(np.arange(25) * 2.9)])
+    values = rng.uniform(50, 500, (150, 1)) + rng.normal(size=(150, 2)) * [20, 10] @ cycles + rng.normal(size=(150, 25))
+    gone = rng.random(values.shape) < 0.1
+    rows = [("f", f"I{i}", 2000 + t, "Oil", None if gone[i, t] else float(values[i, t])) for i in range(150) for t in range(25)]
+    rows += [rows[0], rows[1], ("f", "few", 2000, None, 3.0), ("f", "few", 2001, None, None), ("f", "none", 2000, "Oil", None)]
+    panel = spark.createDataFrame(rows, "source_file string, isin string, year int, trbc_industry_name string, value double")
+    found = px.impute_panel_gaps(panel).collect()
+    assert len(found) == len(rows)
+    nearest = {(r.isin, r.year): r.imputed_value for r in px.nearest_year_predictions(panel).collect()}
+    own = [(r, values[int(r.isin[1:]), r.year - 2000]) for r in found if r.method == "factor_model"]
+    assert len(own) == sum(r[4] is None for r in rows if r[1].startswith("I"))
+    error = lambda guesses: np.mean([abs(a - b) for a, b in guesses])
+    assert error((r.imputed_value, v) for r, v in own) < 0.4 * error((nearest[r.isin, r.year], v) for r, v in own)
+    assert {r.method for r in found if r.isin in ("few", "none")} == {"observed", "carried", "peer_year_mean"}
+    assert px.impute_panel_gaps(panel.limit(0)).count() == 0
+
+
+def test_stata_names_follow_the_exported_files(spark):
+    header = [None, "Company name Latin alphabet", "Country", "Country ISO code", "Total assets\nm USD 2020"]
+    cells = cell_table(spark, {("x/E1.xlsx", "Results", 1): [header, ["1", "Acme", "Finland", "FI", "10.5"]]})
+    years = spark.createDataFrame([(dt.date(2020, 12, 31),)], "asof_date date")
+    names = {}
+    for r in px.stata_variable_names(spark, cells, years).orderBy("export", "position").collect():
+        names.setdefault(r.export, []).append(r.stata_name)
+    assert names["holdings_by_type_2020"] == ["ISIN", "InvestorType", "SharesHeld_2020_AsOf"]
+    assert names["financial_panel"][-1] == "Total_assets" and names["holdings_snapshot"][-1] == "SharesHeld"
+
+
 def test_csv_round_trip(spark, scratch):
     header = [None, "Company name Latin alphabet", "Country", "Country ISO code",
               "Assets\nm USD 2020"]
