@@ -92,18 +92,19 @@ def host_reputation(outcomes: DataFrame, margin: float = 1.645,
 
 
 def judge_pages(pages: DataFrame, allow: tuple[str, ...] = ALLOW, block: tuple[str, ...] = BLOCK,
-                limit: float = 0.5, margin: float = 1.645) -> DataFrame:
+                limit: float = 0.5, margin: float = 1.645, long_suffixes: tuple[str, ...] = LONG_SUFFIXES) -> DataFrame:
     """(page_id, host, path, rule, verdict, bad_bound) for every row of ``pages``.
 
     The longest fitting rule decides. Without one, a page is blocked if its host's ``bad_bound`` is
     above ``limit``; a host under a suffix without labelled pages has none and is allowed, as is a page
-    without a readable url.
+    without a readable url. Repeated rows are pages of their own. ``long_suffixes`` are the suffixes of two
+    labels, such as co.uk, under which domains are registered.
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     ruled = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), (*allow, *block)))
     outcomes = materialize(ruled.groupBy("host").agg(
         F.count("rule").alias("n"), F.count(F.when(F.col("rule").isin(*block), 1)).alias("bad")))
-    known = host_reputation(outcomes, margin).select("host", "bad_bound")
+    known = host_reputation(outcomes, margin, long_suffixes).select("host", "bad_bound")
     verdict = (F.when(F.col("rule").isin(*block), "block").when(F.col("rule").isNotNull(), "allow")
                .when(F.col("bad_bound") > limit, "block").otherwise("allow"))
     return (ruled.join(known, "host", "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark.llm import hosts
 
@@ -53,3 +54,43 @@ def test_shares_lie_between_own_and_parent(spark):
 @pytest.mark.parametrize("schema", ["page_id long, url string"])
 def test_empty_table(spark, schema):
     assert hosts.judge_pages(spark.createDataFrame([], schema)).count() == 0
+
+
+def posterior_means(rows):
+    """Shares of bad pages by host, shrunk level by level as the module describes, in plain Python."""
+    def shrink(level):  # {name: (n, bad, mean of the level above)}
+        labelled = [v for v in level.values() if v[0]]
+        spread = sum(n * (bad / n - m) ** 2 - m * (1 - m) for n, bad, m in labelled)
+        scale = sum((n - 1) * m * (1 - m) for n, bad, m in labelled)
+        strength = 1 / min(max(spread / scale, 0.001), 0.5) - 1
+        return {k: ((bad + m * strength) / (n + strength), n + strength) for k, (n, bad, m) in level.items()}
+
+    def total(part):
+        out = {}
+        for host, n, bad in rows:
+            key = part(host)
+            out[key] = (out.get(key, (0, 0))[0] + n, out.get(key, (0, 0))[1] + bad)
+        return out
+
+    suffix, domain = (lambda h: h.split(".")[-1]), (lambda h: ".".join(h.split(".")[-2:]))
+    n, bad = sum(r[1] for r in rows), sum(r[2] for r in rows)
+    suffixes = shrink({k: (*v, (bad + 1) / (n + 2)) for k, v in total(suffix).items()})
+    domains = shrink({k: (*v, suffixes[suffix(k)][0]) for k, v in total(domain).items()})
+    return shrink({h: (n, bad, domains[domain(h)][0]) for h, n, bad in rows})
+
+
+def test_bounds_equal_the_posterior(spark):
+    rows = [(f"h{i}.d{i % 7}.{'com' if i % 3 else 'net'}", 5 + i % 11, (i * i) % (5 + i % 11)) for i in range(60)] + [("new.d1.com", 0, 0)]
+    got = {r.host: r for r in hosts.host_reputation(spark.createDataFrame(rows, "host string, n long, bad long")).collect()}
+    want = posterior_means(rows)
+    assert set(got) == set(want)
+    for host, (mean, weight) in want.items():
+        assert got[host].bad_share == pytest.approx(mean)
+        assert got[host].bad_bound == pytest.approx(max(0, mean - 1.645 * (mean * (1 - mean) / (weight + 1)) ** 0.5))
+
+
+def test_long_suffixes_and_repeated_rows(spark):
+    rows = [(f"http://a{i}.com.mx/x",) for i in range(3)] * 2 + [("http://" + "x" * 100_000 + ".net/es/" + "y" * 100_000,)]
+    pages = spark.createDataFrame([(1, *r) for r in rows], "page_id long, url string")
+    assert hosts.judge_pages(pages, long_suffixes=("com.mx",)).count() == 7
+    assert [r[0] for r in spark.range(1).select(*hosts.host_levels(F.lit("w.a.com.mx"), ("com.mx",))).collect()] == ["a.com.mx"]
