@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.dates import parse_date_text
 from panelspark.functions.text import base_name, filename_token, trim_edges
+from panelspark.operators.column_types import field_types
 from panelspark.operators.headers import resolve_headers
 from panelspark.operators.ranking import global_row_number
 from panelspark.sources.tables import read_table
@@ -280,5 +281,10 @@ def run_filing_company_tokens(spark, data_dir):
     return filing_company_tokens(_cells(spark, data_dir))
 
 
+def run_filing_column_types(spark, data_dir):
+    """The narrowest type that fits each consolidated column over all workbooks."""
+    return field_types(consolidate_filings(_cells(spark, data_dir)), ["sheet"])
+
+
 def run_filing_counts_by_company_year(spark, data_dir):
     return filing_counts_by_company_year(consolidate_filings(_cells(spark, data_dir)))
