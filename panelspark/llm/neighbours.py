@@ -88,7 +88,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, pivots
 
     ``vectors`` has vec_id and embedding; ``is_query`` tells which of them are queries. A row is never
     its own neighbour. Equal scores rank by vec_id. Null, zero and non-finite vectors and rows without
-    a vec_id take no part. The pivots come from a sample of 16 * ``pivots`` rows; all rows are indexed.
+    a vec_id take no part. Each repeated row is a neighbour of its own and takes a place of its own; rows with
+    the query's vec_id are none. The pivots come from a sample of 16 * ``pivots`` rows; all rows are indexed.
     """
     rows = usable_vectors(vectors.where("vec_id IS NOT NULL").select(
         F.col("vec_id").cast("long"), "embedding", F.coalesce(is_query, F.lit(False)).alias("asks")))

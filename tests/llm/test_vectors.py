@@ -96,3 +96,10 @@ def test_a_repeated_row_is_a_vector_of_its_own(spark):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
     got = sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in quantised.near_vector_groups(frame).collect())
     assert got == [(0, 0, 0, True), (1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True)]
+
+
+def test_equal_scores_rank_by_id_and_repeated_rows_take_a_place_each(spark):
+    rows = [(9, [1.0, 0.0], 1), (5, [1.0, 0.0], 1), (7, [1.0, 0.0], 1), (7, [1.0, 0.0], 1), (3, [0.0, 1.0], 1), (1, [0.5, 0.5], 1)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").repartition(3)
+    got = neighbours.nearest_neighbours(frame, F.col("vec_id") == 9, k=4).orderBy("rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in got] == [(9, 1, 5, 1.0), (9, 2, 7, 1.0), (9, 3, 7, 1.0), (9, 4, 1, 0.5)]
