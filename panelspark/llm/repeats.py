@@ -34,8 +34,8 @@ from panelspark.sources.tables import read_table
 
 WINDOW = 50
 SEED_WORDS = 12
-# An anchor with more than this part of all anchor rows is dealt over several tasks.
-HOT_ANCHORS = 1_000
+# A key with more than this part of all anchor rows is dealt over several tasks.
+HOT_KEYS = 1_000
 # Odd multipliers of the two polynomial hashes, and their inverses modulo 2**64.
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _INVERSES = tuple(pow(b, -1, 1 << 64) for b in _BASES)
@@ -138,26 +138,24 @@ def _window_rows(docs: DataFrame, edges: DataFrame, window: int) -> DataFrame:
         run, "doc_id long, start long, left long, right long")
 
 
-def _hot_anchors(shared: DataFrame) -> DataFrame:
-    """(anchor, shares) of the anchors that hold over a thousandth of all rows, so under 1,000 of them.
+def _hot(counts: DataFrame, keys: list[str], part: int) -> DataFrame:
+    """``keys`` with more than ``part`` of the counted ``rows``, and over how many ``shares`` to deal these.
 
     A passage that very many documents share would otherwise put all its rows into one task.
     """
-    total = shared.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-    part = total // HOT_ANCHORS + 1
-    return shared.where(F.col("rows") > part).select("anchor", F.ceil(F.col("rows") / part).cast("int").alias("shares"))
+    return counts.where(F.col("rows") > part).select(*keys, F.ceil(F.col("rows") / part).cast("int").alias("shares"))
 
 
-def _dealt(rows: DataFrame, hot: DataFrame, *by: str) -> DataFrame:
-    """``rows`` with the ``share`` of their anchor that they belong to; 0 unless it is a hot one."""
+def _dealt(rows: DataFrame, hot: DataFrame, keys: list[str], *by: str) -> DataFrame:
+    """``rows`` with the ``share`` of their key that they belong to; 0 unless it is a hot one."""
     share = F.pmod(F.xxhash64(*by), F.coalesce("shares", F.lit(1))).cast("int")
-    return rows.join(F.broadcast(hot), "anchor", "left").withColumn("share", share).drop("shares")
+    return rows.join(F.broadcast(hot), keys, "left").withColumn("share", share).drop("shares")
 
 
-def _copied(facts: DataFrame, hot: DataFrame) -> DataFrame:
-    """``facts`` about anchors, once for each share of its anchor."""
+def _copied(facts: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    """``facts``, of which each key has one, once for each share of their key."""
     shares = F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1)
-    return facts.join(F.broadcast(hot), "anchor", "left").withColumn("share", F.explode(shares)).drop("shares")
+    return facts.join(F.broadcast(hot), keys, "left").withColumn("share", F.explode(shares)).drop("shares")
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED_WORDS) -> DataFrame:
@@ -176,15 +174,23 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED
     shared = materialize(rows.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
                                                     F.count(F.lit(1)).alias("rows"))
                          .where("low < high").select("anchor", "rows"))
-    hot = _hot_anchors(shared)
-    rows = materialize(_dealt(rows, hot, "doc_id", "spot").join(_copied(shared.select("anchor"), hot), ["anchor", "share"]))
+    # Keys above this part of all rows are hot, so there are under HOT_KEYS of them.
+    part = shared.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0] // HOT_KEYS + 1
+    hot = _hot(shared, ["anchor"], part)
+    rows = materialize(_dealt(rows, hot, ["anchor"], "doc_id", "spot")
+                       .join(_copied(shared.select("anchor"), hot, ["anchor"]), ["anchor", "share"]).drop("share"))
     spans = rows.groupBy("anchor", "span").agg(F.min("doc_id").alias("holder"))
     # Anchors whose surroundings are not the same everywhere.
     mixed = (spans.groupBy("anchor").agg(F.min("span").alias("a"), F.max("span").alias("b"))
              .where("a != b").select("anchor", F.lit(True).alias("mixed")))
-    spans = _dealt(spans, hot, "span").join(_copied(mixed, hot), ["anchor", "share"], "left").drop("share")
+    spans = (_dealt(spans, hot, ["anchor"], "span")
+             .join(_copied(mixed, hot, ["anchor"]), ["anchor", "share"], "left").drop("share"))
+    # Only a hot anchor can have hot surroundings. A key of both has one fact, however many the anchor has.
+    both = ["anchor", "span"]
+    hot_spans = materialize(_hot(rows.join(F.broadcast(hot), "anchor", "left_semi").groupBy(both)
+                                 .agg(F.count(F.lit(1)).alias("rows")), both, part))
     found = materialize(
-        rows.join(_copied(spans, hot), ["anchor", "span", "share"])
+        _dealt(rows, hot_spans, both, "doc_id", "spot").join(_copied(spans, hot_spans, both), [*both, "share"])
         .where("holder < doc_id OR mixed").groupBy("doc_id")
         .agg(F.collect_list(F.expr("IF(holder < doc_id, spot, NULL)")).alias("whole"),
              F.collect_list(F.expr("IF(holder = doc_id, spot, NULL)")).alias("edges")))
