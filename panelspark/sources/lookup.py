@@ -1,5 +1,9 @@
-"""Batched lookups against a remote data provider, with retries, run on executors.
+"""Batched lookups against a data provider, with retries.
 
+``lookup_in_rounds`` is for a provider that answers a whole table of requests at once, such as a
+shared replica of its data: every round sends only the requests that still lack a usable reply.
+
+``batched_lookup`` is for a remote provider that is called request by request, on executors.
 Each request row (a batch of keys plus parameters) is sent by ``mapInPandas`` from the task
 that holds it, so the number of partitions caps concurrent requests. ``fetch`` is called with
 the batch's keys and parameters and returns ``(rows, error)``; a reply with an error, an empty
@@ -14,12 +18,14 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelspark.session import ship_package
+from panelspark.session import materialize, ship_package
 
 STATUS_FIELDS = [T.StructField("attempts", T.IntegerType()),
                  T.StructField("status", T.StringType()),
@@ -78,3 +84,37 @@ def batched_lookup(requests: DataFrame, fetch: Callable, reply_schema: T.StructT
                    else pd.DataFrame(columns=cols))
 
     return requests.mapInPandas(send, out_schema)
+
+
+def lookup_in_rounds(requests: DataFrame, provider: Callable[[DataFrame], DataFrame], keys: list[str],
+                     tries: int = 3, pause: float = 1.0,
+                     sleep: Callable[[float], None] = time.sleep) -> tuple[DataFrame, DataFrame]:
+    """Replies to all ``requests``, and a report of each request's calls and outcome.
+
+    ``provider`` gets the requests due, with their ``attempt`` from 1, and returns reply rows with
+    the request's ``keys`` and an ``error``. A request whose reply has an error or no rows is sent
+    again in the next round, up to ``tries`` times, after a pause that grows by ``pause`` seconds.
+    Rows of a reply with an error are discarded.
+
+    ``keys`` must identify a request and never be null. The report has the requests' columns,
+    ``STATUS_FIELDS`` and ``rows``; its status is 'ok' or 'exhausted'.
+    """
+    replies, reports = [], []
+    due = requests
+    for attempt in range(1, tries + 1):
+        # Stored, so that the outcome and the rows kept come from one and the same call.
+        reply = materialize(provider(due.withColumn("attempt", F.lit(attempt))))
+        outcome = reply.groupBy(keys).agg(F.max("error").alias("_error"), F.count(F.lit(1)).alias("_rows"))
+        good = F.col("_error").isNull() & F.col("_rows").isNotNull()
+        sent = materialize(due.join(outcome, keys, "left").select(*requests.columns, "_error", "_rows", good.alias("_good")))
+        replies.append(reply.where("error IS NULL").drop("error").join(sent.where("_good").select(keys), keys, "left_semi"))
+        reports.append(sent.where(F.col("_good") | F.lit(attempt == tries)).select(
+            *requests.columns, F.lit(attempt).alias("attempts"),
+            F.when(F.col("_good"), "ok").otherwise("exhausted").alias("status"),
+            F.when(~F.col("_good"), F.coalesce("_error", F.lit("empty reply"))).alias("last_error"),
+            F.when(F.col("_good"), F.col("_rows")).otherwise(0).alias("rows")))
+        due = sent.where(~F.col("_good")).select(requests.columns)
+        if attempt == tries or due.isEmpty():
+            break
+        sleep(pause * attempt)
+    return reduce(DataFrame.unionByName, replies), reduce(DataFrame.unionByName, reports)
