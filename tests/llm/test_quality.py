@@ -40,3 +40,16 @@ def test_nothing_to_learn_keeps_all(spark):
         assert len(got) == 3 and all(r.predicted == 1 and 0.3 <= r.score <= 1 for r in got)
         assert quality.keep_good(docs, labels).columns == docs.columns
     assert quality.score_quality(docs.limit(0), labels).agg(F.count("*")).first()[0] == 0
+
+
+def test_every_labelled_document_counts(spark):
+    """Made-up texts: of 30,000 labelled documents, the good ones are all those with an even id."""
+    texts = F.when(F.col("id") % 2 == 0, "Plain words of a calm text.").otherwise("$$$ ### $$$ ###")
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), texts.alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2 == 0).cast("int").alias("quality"))
+    learnt = labels.where(~quality.held_out(F.col("doc_id")))
+    share = learnt.agg(F.avg("quality")).first()[0]
+    model = quality.learn(docs, labels)
+    good, bad = quality.features("Plain words of a calm text."), quality.features("$$$ ### $$$ ###")
+    np.testing.assert_allclose(model.mean, share * good + (1 - share) * bad, rtol=1e-9, atol=1e-12)
+    assert model.score(good) >= quality.KEEP_SCORE > model.score(bad)
