@@ -177,8 +177,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED
     # Keys above this part of all rows are hot, so there are under HOT_KEYS of them.
     part = shared.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0] // HOT_KEYS + 1
     hot = _hot(shared, ["anchor"], part)
+    facts = shared.select("anchor", (F.col("rows") > part).alias("hot"))
     rows = materialize(_dealt(rows, hot, ["anchor"], "doc_id", "spot")
-                       .join(_copied(shared.select("anchor"), hot, ["anchor"]), ["anchor", "share"]).drop("share"))
+                       .join(_copied(facts, hot, ["anchor"]), ["anchor", "share"]).drop("share"))
     spans = rows.groupBy("anchor", "span").agg(F.min("doc_id").alias("holder"))
     # Anchors whose surroundings are not the same everywhere.
     mixed = (spans.groupBy("anchor").agg(F.min("span").alias("a"), F.max("span").alias("b"))
@@ -187,8 +188,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, seed_words: int = SEED
              .join(_copied(mixed, hot, ["anchor"]), ["anchor", "share"], "left").drop("share"))
     # Only a hot anchor can have hot surroundings. A key of both has one fact, however many the anchor has.
     both = ["anchor", "span"]
-    hot_spans = materialize(_hot(rows.join(F.broadcast(hot), "anchor", "left_semi").groupBy(both)
-                                 .agg(F.count(F.lit(1)).alias("rows")), both, part))
+    hot_spans = materialize(_hot(rows.where("hot").groupBy(both).agg(F.count(F.lit(1)).alias("rows")), both, part))
     found = materialize(
         _dealt(rows, hot_spans, both, "doc_id", "spot").join(_copied(spans, hot_spans, both), [*both, "share"])
         .where("holder < doc_id OR mixed").groupBy("doc_id")
