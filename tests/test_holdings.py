@@ -175,3 +175,17 @@ def test_canonical_write_round_trip(spark, scratch):
         ("n.a.", "unparseable shares_held"), ("n.a.", "unparseable shares_held")]
     years = {r.period_year for r in spark.read.parquet(paths["canonical"]).select("period_year").collect()}
     assert years == {2016, 2017, 2018, 2019, 2020}
+
+
+def test_duplicate_audit_tells_nulls_and_neighbouring_columns_apart(spark):
+    day, at = dt.date(2020, 3, 31), dt.datetime(2020, 4, 1)
+    # Made-up rows: the same texts in other columns, split at another place, empty or null.
+    texts = [("ab", "c", None), ("a", "bc", None), ("ab", None, "c"), ("ab", "c", ""), ("ab", "c", None), ("-", "1:c", None)]
+    schema = ("instrument string, period_date date, isin string, holdings_date string, earliest_holdings_date string, "
+              "prev_holdings_date string, cons_filing_date string, investor_type string, shares_held string, fetched_at timestamp_ntz")
+    rows = spark.createDataFrame([(a, day, b, c, None, None, None, None, None, at) for a, b, c in texts], schema)
+    audit = h.holdings_duplicate_audit(rows)
+    assert [tuple(r) for r in audit.collect()] == [(day, 6, 5, 1, 1)]
+    # Tasks keep a digest of each distinct row, not its texts.
+    plan = audit._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Aggregate [instrument" in line for line in plan.splitlines())
