@@ -11,24 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.plans.holdings import (CANONICAL_COLUMNS, normalize_holdings, quarantine_rows,
-                                       with_period_year)
+from panelspark.plans.holdings import CANONICAL_COLUMNS, flagged_holdings, with_period_year
 from panelspark.streaming.sources import run_to_end
 
 
 def _write_batch(canonical_path: str, quarantine_path: str):
+    """Parse a batch once: the quarantine table is read back from the canonical rows just written."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            tagged = with_period_year(normalize_holdings(batch)).withColumn(
-                "ingest_batch", F.lit(batch_id))
-            (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("period_year", "ingest_batch").parquet(canonical_path))
-            (quarantine_rows(batch).withColumn("ingest_batch", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("ingest_batch").parquet(quarantine_path))
-        finally:
-            batch.unpersist()
+        tagged = with_period_year(flagged_holdings(batch)).withColumn("ingest_batch", F.lit(batch_id))
+        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("period_year", "ingest_batch").parquet(canonical_path))
+        written = batch.sparkSession.read.schema(tagged.schema).parquet(canonical_path)
+        (written.where((F.col("ingest_batch") == batch_id) & F.col("_quarantine").isNotNull())
+         .select("_quarantine.*", "ingest_batch")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ingest_batch").parquet(quarantine_path))
     return write
 
 

@@ -148,3 +148,15 @@ def test_hourly_counts_equal_over_a_file_and_a_folder(spark, data_root, scratch)
         f"{scratch}/holdings_history.parquet")
     one, many = (sorted(map(str, run_hourly_arrival_counts(spark, folder).collect())) for folder in (source, scratch))
     assert one == many and len(one) > 0
+
+
+def test_ingest_parses_a_batch_once_and_quarantines(spark, data_root, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    hist = split_history(spark, data_root, src, parts=2)
+    ingest.ingest_to_end(history_stream(spark, src, max_files_per_trigger=1), out, os.path.join(scratch, "ck"))
+    got = spark.read.parquet(f"{out}/quarantine").drop("ingest_batch")
+    assert got.count() > 0 and rows_of(got) == rows_of(h.quarantine_rows(hist))
+    # The reasons were found in the pass that wrote the canonical rows.
+    kept = spark.read.parquet(f"{out}/canonical")
+    assert kept.where("_quarantine IS NOT NULL").count() == got.count()
