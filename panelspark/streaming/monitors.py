@@ -18,6 +18,7 @@ from panelspark.functions.text import normalize_id
 from panelspark.streaming.sources import run_to_end
 
 SESSION_GAP = "30 minutes"
+SESSION_ROWS_PER_TASK = 200_000
 
 
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
@@ -77,47 +78,37 @@ def _sessionize(rows: DataFrame, start_col: str, end_col: str, gap: str,
         w.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
 
 
+def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` by ``keys`` in as many partitions as keep a task small, whatever number the session is set to."""
+    return rows.repartition(rows.count() // SESSION_ROWS_PER_TASK + 1, *keys)
+
+
 def start_fetch_sessions(stream: DataFrame, state_dir: str, checkpoint: str, gap: str = SESSION_GAP):
-    """Per batch: the batch's own sessions and their distinct periods."""
+    """Per batch: for each of the batch's own sessions and each period in it, the first and last row and the count."""
     def write(batch: DataFrame, batch_id: int) -> None:
         # Sessions are cut per instrument and day, so a busy instrument's rows spread over many
         # tasks; pieces of one session split at midnight are rejoined by the final merge, which
         # joins any pieces closer than the gap.
-        rows = batch.select("instrument", "fetched_at", "period_date",
-                            F.to_date("fetched_at").alias("_day"))
-        s = _sessionize(rows.withColumn("_end", F.col("fetched_at")), "fetched_at", "_end", gap,
-                        ("instrument", "_day"))
-        sessions = s.groupBy("instrument", "_day", "_sid").agg(
-            F.min("fetched_at").alias("session_start"), F.max("fetched_at").alias("session_end"),
-            F.count(F.lit(1)).alias("rows"))
-        periods = s.select("instrument", "_day", "_sid", "period_date").distinct().join(
-            sessions.select("instrument", "_day", "_sid", "session_start"),
-            ["instrument", "_day", "_sid"]).drop("_sid", "_day")
-        _overwrite_batch(sessions.drop("_sid", "_day"), f"{state_dir}/sessions", batch_id)
-        _overwrite_batch(periods, f"{state_dir}/periods", batch_id)
+        rows = _dealt(batch.withColumn("_day", F.to_date("fetched_at")), "instrument", "_day")
+        s = _sessionize(rows, "fetched_at", "fetched_at", gap, ("instrument", "_day"))
+        parts = s.groupBy("instrument", "_day", "_sid", "period_date").agg(
+            F.min("fetched_at").alias("first_row"), F.max("fetched_at").alias("last_row"), F.count(F.lit(1)).alias("rows"))
+        _overwrite_batch(parts.drop("_sid", "_day"), f"{state_dir}/session_periods", batch_id)
 
-    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return (stream.select("instrument", "fetched_at", "period_date").writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def fetch_sessions(spark: SparkSession, state_dir: str, gap: str = SESSION_GAP) -> DataFrame:
-    """Merge per-batch sessions: intervals closer than ``gap`` belong to one session."""
-    parts = spark.read.parquet(f"{state_dir}/sessions")
-    merged = _sessionize(parts, "session_start", "session_end", gap)
-    sessions = merged.groupBy("instrument", "_sid").agg(
-        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-        F.sum("rows").alias("rows"))
-    periods = spark.read.parquet(f"{state_dir}/periods")
-    link = merged.select("instrument", "ingest_batch", F.col("session_start").alias("_part_start"),
-                         "_sid")
-    p = periods.join(link, (periods["instrument"] == link["instrument"])
-                     & (periods["ingest_batch"] == link["ingest_batch"])
-                     & (periods["session_start"] == link["_part_start"])).select(
-        link["instrument"], "_sid", "period_date")
-    counts = p.groupBy("instrument", "_sid").agg(F.count_distinct("period_date").alias("periods"))
-    return sessions.join(counts, ["instrument", "_sid"], "left").select(
-        "instrument", "session_start", "session_end", F.col("rows").cast("bigint"),
-        F.coalesce("periods", F.lit(0)).cast("bigint").alias("periods"))
+    """Merge the batches' sessions: intervals closer than ``gap`` belong to one session.
+
+    The intervals are those of a session's periods. Each row lies in one, so they leave no gap within a
+    session. An instrument's sessions start at least ``gap`` apart, which bounds its intervals a day.
+    """
+    parts = _dealt(spark.read.parquet(f"{state_dir}/session_periods"), "instrument")
+    return _sessionize(parts, "first_row", "last_row", gap).groupBy("instrument", "_sid").agg(
+        F.min("first_row").alias("session_start"), F.max("last_row").alias("session_end"),
+        F.sum("rows").alias("rows"), F.count_distinct("period_date").alias("periods")).drop("_sid")
 
 
 # Watermarked quarterly totals ------------------------------------------------------------

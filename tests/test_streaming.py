@@ -160,3 +160,22 @@ def test_ingest_parses_a_batch_once_and_quarantines(spark, data_root, scratch):
     # The reasons were found in the pass that wrote the canonical rows.
     kept = spark.read.parquet(f"{out}/canonical")
     assert kept.where("_quarantine IS NOT NULL").count() == got.count()
+
+
+def test_sessions_are_dealt_over_tasks_by_their_number_of_rows(spark, scratch, monkeypatch):
+    import datetime as dt
+    monkeypatch.setattr(monitors, "SESSION_ROWS_PER_TASK", 10)
+    src, st = os.path.join(scratch, "src"), os.path.join(scratch, "state")
+    os.makedirs(src)
+    base = dt.datetime(2020, 1, 1, 9)
+    # Made-up deliveries: each instrument gets two periods in turn, 20 minutes apart, and one row an hour later.
+    rows = [(f"I{i}", dt.date(2019, 3 + 3 * (k % 2), 30), base + dt.timedelta(minutes=m))
+            for i in range(30) for k, m in enumerate((0, 20, 40, 100))]
+    pd.DataFrame(rows, columns=["instrument", "period_date", "fetched_at"]).to_parquet(
+        os.path.join(src, "holdings_history_0.parquet"), index=False, coerce_timestamps="us")
+    run_to_end(monitors.start_fetch_sessions(history_stream(spark, src), st, os.path.join(scratch, "ck")))
+    got = monitors.fetch_sessions(spark, st)
+    assert got.rdd.getNumPartitions() == 10  # 90 stored rows: a session's periods
+    assert sorted((r.instrument, r.session_start, r.session_end, r.rows, r.periods) for r in got.collect()) == sorted(
+        x for i in range(30) for x in ((f"I{i}", base, base + dt.timedelta(minutes=40), 3, 2),
+                                       (f"I{i}", base + dt.timedelta(minutes=100), base + dt.timedelta(minutes=100), 1, 1)))
