@@ -27,7 +27,8 @@ from panelspark.sources.xlsx_reader import read_workbook
 CELL_SCHEMA = "_file string, _sheet string, _sheet_pos int, _row bigint, cells array<string>"
 _ARROW = pa.schema([("_file", pa.string()), ("_sheet", pa.string()), ("_sheet_pos", pa.int32()), ("_row", pa.int64()),
                     ("cells", pa.list_(pa.string()))])
-PARTITION_BYTES = 64 << 20
+# Decoding takes seconds for each megabyte, so only small workbooks share a task.
+PARTITION_BYTES = 1 << 20
 BATCH_ROWS = 5_000
 
 

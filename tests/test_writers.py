@@ -101,3 +101,12 @@ def test_stata_files_keep_text_numbers_and_days(spark, scratch):
     assert list(a["text"]) == ["", "zwölf"] and a["day"][1] == pd.Timestamp("2020-02-29")
     assert a["day"].isna()[0] and a["whole"].isna()[0] and list(a.columns) == ["text", "day", "flag", "whole"]
     assert read_dta(f"{scratch}/b.dta")["day"][0] == pd.Timestamp("1950-01-01")
+
+
+def test_large_workbooks_are_read_by_a_task_each(tmp_path):
+    from panelspark.sources.workbook_source import WorkbookReader
+    # Made-up contents: only the files' sizes count here.
+    for name, size in (("a.xlsx", 1000), ("b.xlsx", 1000), ("c.xlsx", 3_000_000), ("d.xlsx", 3_000_000)):
+        (tmp_path / name).write_bytes(b"x" * size)
+    parts = WorkbookReader(str(tmp_path)).partitions()
+    assert [[name for _, name in p.files] for p in parts] == [["a.xlsx", "b.xlsx"], ["c.xlsx"], ["d.xlsx"]]
