@@ -104,10 +104,16 @@ def lookup_in_rounds(requests: DataFrame, provider: Callable[[DataFrame], DataFr
     for attempt in range(1, tries + 1):
         # Stored, so that the outcome and the rows kept come from one and the same call.
         reply = materialize(provider(due.withColumn("attempt", F.lit(attempt))))
-        outcome = reply.groupBy(keys).agg(F.max("error").alias("_error"), F.count(F.lit(1)).alias("_rows"))
+        # Counted for each error first: a greatest text takes a sort of all rows, and these are far fewer.
+        counts = materialize(reply.groupBy(*keys, "error").agg(F.count(F.lit(1)).alias("_n")))
+        outcome = counts.groupBy(keys).agg(F.max("error").alias("_error"), F.sum("_n").alias("_rows"))
         good = F.col("_error").isNull() & F.col("_rows").isNotNull()
         sent = materialize(due.join(outcome, keys, "left").select(*requests.columns, "_error", "_rows", good.alias("_good")))
-        replies.append(reply.where("error IS NULL").drop("error").join(sent.where("_good").select(keys), keys, "left_semi"))
+        rows = reply.where("error IS NULL").drop("error")
+        # Rows are matched with the good requests only if some belong to others.
+        if counts.where("error IS NULL").agg(F.sum("_n")).first() != sent.where("_good").agg(F.sum("_rows")).first():
+            rows = rows.join(sent.where("_good").select(keys), keys, "left_semi")
+        replies.append(rows)
         reports.append(sent.where(F.col("_good") | F.lit(attempt == tries)).select(
             *requests.columns, F.lit(attempt).alias("attempts"),
             F.when(F.col("_good"), "ok").otherwise("exhausted").alias("status"),

@@ -50,6 +50,11 @@ def test_parse_date_text_layouts(spark):
                    d(2019, 1, 5), None, None, None, None, None, None, None, None]
 
 
+def test_parse_date_text_sixtieth_second(spark):
+    got = one_col(spark, ["2019-12-31 23:59:60", "2019-12-31 23:60:60", "2019-12-31 23:59:61"], parse_date_text)
+    assert got == [dt.datetime(2020, 1, 1), None, None]
+
+
 def test_isin_check_digit_known_codes(spark):
     # Published ISINs with their check digits, and one with a changed last digit.
     got = one_col(spark, ["US0378331005", "DE000BAY0017", "GB0002634946", "US0378331006"],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import duckdb
 import pytest
@@ -189,3 +190,10 @@ def test_duplicate_audit_tells_nulls_and_neighbouring_columns_apart(spark):
     # Tasks keep a digest of each distinct row, not its texts.
     plan = audit._jdf.queryExecution().optimizedPlan().toString()
     assert not any("Aggregate [instrument" in line for line in plan.splitlines())
+
+
+def test_parsing_a_row_takes_methods_that_java_compiles(spark, capsys):
+    # Java interprets methods of 8,000 bytes or more, which makes parsing several times slower.
+    h.normalize_holdings(history(spark)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
