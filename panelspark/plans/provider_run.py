@@ -18,7 +18,7 @@ from panelspark.plans.exports import snapshot_export_files
 from panelspark.plans.holdings import (FIRST_YEAR, LAST_YEAR, history_from_reply, holdings_by_type, holdings_snapshots,
                                        snapshot_inputs, snapshot_year_status)
 from panelspark.plans.universe import batch_universe_requests
-from panelspark.session import materialize
+from panelspark.session import materialize, store_columns
 from panelspark.sources.lookup import lookup_in_rounds
 
 # A request is one batch of ISINs and one range of periods, which ends at the year end.
@@ -60,7 +60,7 @@ def provider_snapshot_run(universe: DataFrame, provider: Callable[[DataFrame], D
     # The start of its range tells a year-end row from one of a whole year.
     history = history_from_reply(direct.unionByName(quarters), "from_date")
     typed = snapshot_inputs(history, universe, lo, hi)
-    snapshots = materialize(holdings_snapshots(history, universe, lo, hi, typed=typed))
+    snapshots = store_columns(holdings_snapshots(history, universe, lo, hi, typed=typed))
     years = snapshot_year_status(history, universe, lo, hi, snapshots=snapshots, typed=typed)
     files = snapshot_export_files(snapshots, holdings_by_type(snapshots), out_dir)
     return ProviderRun(snapshots, years, report.unionByName(more), files)

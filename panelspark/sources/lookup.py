@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelspark.session import materialize, ship_package
+from panelspark.session import materialize, ship_package, store_columns
 
 STATUS_FIELDS = [T.StructField("attempts", T.IntegerType()),
                  T.StructField("status", T.StringType()),
@@ -103,7 +103,7 @@ def lookup_in_rounds(requests: DataFrame, provider: Callable[[DataFrame], DataFr
     due = requests
     for attempt in range(1, tries + 1):
         # Stored, so that the outcome and the rows kept come from one and the same call.
-        reply = materialize(provider(due.withColumn("attempt", F.lit(attempt))))
+        reply = store_columns(provider(due.withColumn("attempt", F.lit(attempt))))
         # Counted for each error first: a greatest text takes a sort of all rows, and these are far fewer.
         counts = materialize(reply.groupBy(*keys, "error").agg(F.count(F.lit(1)).alias("_n")))
         outcome = counts.groupBy(keys).agg(F.max("error").alias("_error"), F.sum("_n").alias("_rows"))
