@@ -168,7 +168,7 @@ def classify_year_header(cells: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_
         F.when(role == "year", year).alias("year"))
 
 
-def _file_headers(cells: DataFrame, lo: int, hi: int) -> DataFrame:
+def file_headers(cells: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
     """One row per code sheet with its classified columns and header facts.
 
     Columns: source_file, max_row, columns ARRAY<STRUCT<position, label, role, year>> in
@@ -203,9 +203,10 @@ def balanced_panel_file_status(cells: DataFrame, header: DataFrame | None = None
     """One row per code sheet: whether it can become a panel, and the first reason it cannot.
 
     Checks in order: too_few_rows, no_year_column, no_isin_column, repeated_year.
+    ``header`` is the result of ``file_headers`` where it is at hand.
     Columns: source_file, ok, error, year_columns, data_rows.
     """
-    files = _file_headers(cells, lo, hi)
+    files = header if header is not None else file_headers(cells, lo, hi)
     keyed = (first_sheets(cells).where(F.col("_row") >= 3)
              .join(files.select(F.col("source_file").alias("_file"), "key_pos"), "_file")
              .where(F.get(F.col("cells"), F.col("key_pos")).isNotNull())
@@ -217,16 +218,17 @@ def balanced_panel_file_status(cells: DataFrame, header: DataFrame | None = None
         F.coalesce(F.col("data_rows"), F.lit(0)).cast("bigint").alias("data_rows"))
 
 
-def panel_layout(cells: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
+def panel_layout(cells: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR, header: DataFrame | None = None) -> DataFrame:
     """Per passing file: key column, year columns and metadata columns.
 
     Columns: source_file, key_pos, key_label, years ARRAY<STRUCT<position, year>>,
     metadata ARRAY<STRUCT<position, label>> (first position per label, key excluded),
     metadata_positions (all metadata positions other than the key) and their number,
     metadata_columns.
-    One row per file, so later joins against data rows stay cheap.
+    One row per file, so later joins against data rows stay cheap. ``header`` is the result of
+    ``file_headers`` where it is at hand.
     """
-    files = _file_headers(cells, lo, hi).where(_error_column().isNull())
+    files = (header if header is not None else file_headers(cells, lo, hi)).where(_error_column().isNull())
     meta = F.filter("columns", lambda c: (c["role"] == "metadata")
                     & (c["position"] != F.col("key_pos")))
     labels = F.array_distinct(F.transform(meta, lambda c: c["label"]))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.plans import year_panel as yp
+from panelspark.session import materialize, store_columns
 from conftest import cell_table
 
 LABELS = ["Region", "Company\nName", None, "isin", "Identifier", "year", " Year ", "year"]
@@ -77,6 +78,18 @@ def test_status_counts(spark):
     assert (s.ok, s.error, s.year_columns, s.data_rows) == (True, None, 2, 3)
 
 
+def test_rows_meet_a_small_stored_header_without_a_shuffle(spark):
+    cells = sheet(spark)
+    header = store_columns(yp.file_headers(cells))
+    rows = yp.data_rows(cells, materialize(yp.panel_layout(cells, header=header)))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    status = yp.balanced_panel_file_status(cells, header)
+    assert "BroadcastHashJoin" in status._jdf.queryExecution().executedPlan().toString()
+    assert rows.drop("cells").collect() == yp.data_rows(cells, yp.panel_layout(cells)).drop("cells").collect()
+    assert status.collect() == yp.balanced_panel_file_status(cells).collect()
+
+
 def test_metadata_first_row_and_first_nonnull(spark):
     cells = sheet(spark)
     first = {(r.isin, r.column_name): (r.first_row, r.value)
