render_panel_values: return the panel rows that were written, computed once

Symptom: the query computed the whole panel twice, first for the workbooks and again for its result.
Evidence: over 24,022 sheet rows it wrote 91 MB of shuffle data and read 99 MB; the second panel took 24 MB of each.
Fix: the numbered panel rows behind the workbooks are also what balanced_panel and the rendered values start from.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 925 -> 882 s, shuffle 0.94 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.15 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 3793 -> 3706 s, shuffle 5.65 -> 2.85 GB, spill 0.64 -> 0.78 GB, read 1.83 -> 0.88 GB, longest task 147 -> 143 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 919 -> 928 s, shuffle 0.94 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.15 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -8,6 +8,7 @@ folder's URI names. Only headers and small manifests (one row per file) ever rea
 from __future__ import annotations
 
 from collections import Counter
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -195,16 +196,15 @@ def write_consolidated_workbook(cells: DataFrame, out_dir: str,
         "sheet", "sheet_pos", F.coalesce("data_rows", F.lit(0)).alias("data_rows"), F.size("header").alias("columns"))
 
 
-def write_panel_workbooks(cells: DataFrame, out_dir: str, marker: str = ".", sheet_rows: int = MAX_SHEET_ROWS - 1) -> DataFrame:
-    """Write each code sheet's balanced panel as workbooks under the sheet's own labels.
+class PanelSheets(NamedTuple):
+    """What the panel workbooks are written from: the code sheets' headers, their layouts and their numbered panel rows."""
+    header: DataFrame
+    layout: DataFrame
+    rows: DataFrame
 
-    Columns: the key, 'Year', the usual metadata where the sheet has it, its other metadata in sheet
-    order, and 'Value' with ``marker`` for missing ones. Rows are sorted by key, year and data row.
-    The panel of ``a/x.xlsx`` goes to ``a/x.xlsx-panel-1.xlsx`` and, above ``sheet_rows`` rows, on in
-    further numbered workbooks, so that no two sources share a file. Sources that cannot become a panel
-    are listed with the reason in the JSON files of ``<out_dir>/rejected``.
-    Returns (source_file, part, file_name, rows).
-    """
+
+def panel_sheets(cells: DataFrame) -> PanelSheets:
+    """Each code sheet's panel in the order of its workbooks; ``_n`` is a row's number in the panel, from 1."""
     usual = list(year_panel.STANDARD_METADATA)
 
     def ordered(metadata: Column) -> Column:
@@ -216,7 +216,23 @@ def write_panel_workbooks(cells: DataFrame, out_dir: str, marker: str = ".", she
     header = store_columns(year_panel.file_headers(cells))
     # Ordered once for each sheet: rows take their metadata in the order of the layout.
     layout = materialize(year_panel.panel_layout(cells, header=header).withColumn("metadata", ordered(F.col("metadata"))))
-    numbered = row_number_within(year_panel.panel_rows(cells, layout), "source_file", [F.asc("isin"), F.asc("year"), F.asc("source_row")], "_n")
+    order = [F.asc("isin"), F.asc("year"), F.asc("source_row")]
+    return PanelSheets(header, layout, row_number_within(year_panel.panel_rows(cells, layout), "source_file", order, "_n"))
+
+
+def write_panel_workbooks(cells: DataFrame, out_dir: str, marker: str = ".", sheet_rows: int = MAX_SHEET_ROWS - 1,
+                          sheets: PanelSheets | None = None) -> DataFrame:
+    """Write each code sheet's balanced panel as workbooks under the sheet's own labels.
+
+    Columns: the key, 'Year', the usual metadata where the sheet has it, its other metadata in sheet
+    order, and 'Value' with ``marker`` for missing ones. Rows are sorted by key, year and data row.
+    The panel of ``a/x.xlsx`` goes to ``a/x.xlsx-panel-1.xlsx`` and, above ``sheet_rows`` rows, on in
+    further numbered workbooks, so that no two sources share a file. Sources that cannot become a panel
+    are listed with the reason in the JSON files of ``<out_dir>/rejected``. ``sheets`` is the result of
+    ``panel_sheets`` where it is at hand.
+    Returns (source_file, part, file_name, rows).
+    """
+    header, layout, numbered = sheets or panel_sheets(cells)
     value = F.coalesce(year_panel.plain_decimal(F.col("value")), F.lit(marker))
     rows = numbered.select(
         "source_file", (F.floor((F.col("_n") - 1) / sheet_rows) + 1).cast("int").alias("part"), ((F.col("_n") - 1) % sheet_rows + 1).alias("_row"),
@@ -271,8 +287,9 @@ def run_panel_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_render_panel_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's values as the workbooks show them, after writing these."""
     cells = year_panel._cells(spark, data_dir)
-    write_panel_workbooks(cells, work_dir(spark, "rendered-panels"))
-    return year_panel.render_panel_values(year_panel.balanced_panel(cells))
+    sheets = panel_sheets(cells)
+    write_panel_workbooks(cells, work_dir(spark, "rendered-panels"), sheets=sheets)
+    return year_panel.render_panel_values(year_panel.balanced_panel(cells, rows=sheets.rows))
 
 
 def run_financial_panel_export_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

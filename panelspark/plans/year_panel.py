@@ -326,14 +326,15 @@ def panel_rows(cells: DataFrame, layout: DataFrame, lo: int = FIRST_YEAR, hi: in
     return observed.unionByName(filled)
 
 
-def balanced_panel(cells: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
+def balanced_panel(cells: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR, rows: DataFrame | None = None) -> DataFrame:
     """Complete ISIN-by-year panel of every passing code sheet.
 
     Each distinct key of a file gets every year from ``lo`` to ``hi``: one row per data row of
     the key when the file has that year's column (repeated keys fan out), else one row with a
-    null value. Metadata comes from the key's lowest-numbered data row, nulls included.
+    null value. Metadata comes from the key's lowest-numbered data row, nulls included. ``rows`` is
+    the result of ``panel_rows`` where it is at hand.
     """
-    panel = panel_rows(cells, materialize(panel_layout(cells, lo, hi)), lo, hi)
+    panel = rows if rows is not None else panel_rows(cells, materialize(panel_layout(cells, lo, hi)), lo, hi)
     return panel.select("source_file", "isin", "year", *_standard_columns(F.col("meta")),
                         "value")
 
