incremental_snapshot_refresh: sort only year-end rows when a batch is stored

Symptom: storing a batch of new history rows spilled to disk on large batches.
Evidence: to write a folder for each year, every task sorted all its rows; over 4.5 million rows that took 134 MB in the largest task, the most of any step, and it grows with the rows a task reads.
Fix: only year-end rows go to a folder for each year. Other rows are stored in the order they came and read only for years that have no year-end rows, the only ones whose snapshots need them.
Effect: at 1 GB of input CPU 1086 -> 980 s, shuffle 0.20 -> 0.20 GB, spill 3.14 -> 0.00 GB, read 3.02 -> 2.84 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 906 -> 336 MB; at 6 GB of input CPU 8391 -> 6340 s, shuffle 2.70 -> 2.71 GB, spill 15.98 -> 2.69 GB, read 28.20 -> 25.90 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 973 -> 671 MB; with hot keys, at 1 GB of input CPU 1222 -> 926 s, shuffle 0.18 -> 0.18 GB, spill 3.13 -> 0.00 GB, read 2.91 -> 2.74 GB, longest task 41 -> 20 s, peak JVM execution memory of a task 906 -> 336 MB.

@@ -9,16 +9,22 @@ a restart recomputes the same years from the same history and writes the same fi
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.plans.holdings import (FIRST_YEAR, LAST_YEAR, RAW_COLUMNS, SNAPSHOT_COLUMNS,
-                                       holdings_by_type, holdings_snapshots, snapshot_inputs,
-                                       snapshot_year_status)
+                                       holdings_by_type, holdings_snapshots, in_universe, snapshot_inputs,
+                                       snapshot_year_status, year_end)
 from panelspark.session import materialize
 from panelspark.streaming.sources import run_to_end
 
 TABLES = ("snapshots", "by_type", "status")
+# The raw store's partition for rows of any year that are not year-end rows.
+OTHER_ROWS = 0
 
 
 def _replace_year(df: DataFrame, path: str, year: int) -> None:
@@ -54,20 +60,48 @@ def refresh_years(spark: SparkSession, history: DataFrame, universe: DataFrame,
                 _replace_year(df, f"{out_dir}/{table}", year)
 
 
+def store_batch(batch: DataFrame, batch_id: int, raw_path: str) -> None:
+    """Add a batch to the raw store, or replace what an earlier attempt at it wrote.
+
+    Year-end rows go to a partition for each year. To write several partitions, a task sorts its rows, which
+    takes several times the memory of the files it reads. So all other rows, most of a history by quarter, stay
+    in the order they came, in partition ``OTHER_ROWS``.
+    """
+    is_year_end = F.coalesce(F.col("period_date") == year_end(F.year("period_date")), F.lit(False))
+    rows = batch.select(*RAW_COLUMNS)
+    (rows.where(is_year_end).withColumn("period_year", F.year("period_date")).withColumn("ingest_batch", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("period_year", "ingest_batch").parquet(raw_path))
+    rows.where(~is_year_end).write.mode("overwrite").parquet(f"{raw_path}/period_year={OTHER_ROWS}/ingest_batch={batch_id}")
+
+
+def history_for(stored: DataFrame, universe: DataFrame, years: list[int]) -> DataFrame:
+    """The rows of the raw store that decide the snapshots of ``years``.
+
+    Other than year-end rows are read only for years in which the universe has no year-end row.
+    """
+    by_year = stored.where(F.col("period_year").isin(years))
+    complete = in_universe(by_year.where(F.col("period_date") == year_end(F.year("period_date"))), universe)
+    found = {r[0] for r in complete.select("period_year").distinct().collect()}
+    rows = by_year.select(*RAW_COLUMNS)
+    others = stored.where(F.col("period_year") == OTHER_ROWS)
+    # Ranges of dates, so that files and parts of files without such days are not read.
+    spans = [F.col("period_date").between(dt.date(y, 1, 1), dt.date(y, 12, 31)) for y in years if y not in found]
+    return rows.unionByName(others.where(reduce(or_, spans)).select(*RAW_COLUMNS)) if spans else rows
+
+
 def start_snapshot_refresh(stream: DataFrame, universe: DataFrame, out_dir: str, checkpoint: str):
     """Start the refresh query: append each batch to the raw store, then refresh its years."""
     spark = stream.sparkSession
     raw_path = f"{out_dir}/raw_history"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*RAW_COLUMNS).withColumn("period_year", F.year("period_date"))
-         .withColumn("ingest_batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period_year", "ingest_batch").parquet(raw_path))
+        store_batch(batch, batch_id, raw_path)
+        stored = spark.read.parquet(raw_path)
         # Distinct years of the batch: at most one value per calendar year.
-        years = [r[0] for r in batch.select(F.year("period_date")).distinct().collect()]
-        history = spark.read.parquet(raw_path).where(F.col("period_year").isin(years))
-        refresh_years(spark, history.select(*RAW_COLUMNS), universe, years, out_dir)
+        touched = stored.where(F.col("ingest_batch") == batch_id).select(F.year("period_date").alias("year")).distinct()
+        years = [r.year for r in touched.where(F.col("year").between(FIRST_YEAR, LAST_YEAR)).collect()]
+        refresh_years(spark, history_for(stored, universe, years), universe, years, out_dir)
 
     return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from panelspark.plans import holdings as h
@@ -96,6 +97,43 @@ def test_incremental_refresh_matches_batch(spark, data_root, scratch):
     assert rows_of(status.where(F.col("input_rows") > 0)) == rows_of(batch_status)
 
 
+def test_refresh_stores_only_year_end_rows_by_year(spark, scratch):
+    import datetime as dt
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    uni = spark.createDataFrame([("US0000000011",), ("US0000000022",)], "isin string")
+    fetched = dt.datetime(2021, 5, 1)
+
+    def row(instrument, day, shares, isin=None):
+        text = day.isoformat()
+        return (instrument, day, isin, text, text, None, None, "Fund", shares, fetched)
+
+    # Made-up deliveries: 2020 first has quarters only, then a year-end row of another list, then one of this list.
+    # 2019 has its year end from the start, and 1999 is before the first snapshot. One row comes twice.
+    quarter, end = dt.date(2020, 9, 30), dt.date(2020, 12, 31)
+    files = [[row("US0000000011", dt.date(2020, 3, 31), "5"), row("US0000000011", quarter, "7"), row("US0000000011", quarter, "7"),
+              row("US0000000022", dt.date(2019, 12, 31), "3"), row("US0000000011", dt.date(2019, 6, 30), "4"),
+              row("US0000000011", dt.date(1999, 12, 31), "1"), row("US0000000011", dt.date(1999, 3, 31), "1")],
+             [row("FI0000000033", end, "9"), row("us0000000022 ", quarter, "n.a.", "")],
+             [row("US0000000022", end, "8", "US0000000022")]]
+    schema = ("instrument string, period_date date, isin string, holdings_date string, earliest_holdings_date string, "
+              "prev_holdings_date string, cons_filing_date string, investor_type string, shares_held string, fetched_at timestamp")
+    for i, fallback in enumerate([True, True, False]):
+        pq.write_table(spark.createDataFrame(files[i], schema).toArrow(), os.path.join(src, f"holdings_history_{i}.parquet"))
+        got = refresh.refresh_to_end(history_stream(spark, src), uni, out, os.path.join(scratch, "ck"))
+        arrived = spark.createDataFrame([r for rows in files[:i + 1] for r in rows], schema)
+        assert rows_of(got) == rows_of(h.holdings_snapshots(arrived, uni))
+        assert {r.used_fallback for r in got.where("year(asof_date) = 2020").collect()} == {fallback}
+        status = refresh.read_refreshed(spark, out, "status").where("input_rows > 0")
+        assert rows_of(status.select("asof_date", "input_rows", "output_rows")) == rows_of(
+            h.snapshot_year_status(arrived, uni).where("input_rows > 0").select("asof_date", "input_rows", "output_rows"))
+    stored = spark.read.parquet(f"{out}/raw_history")
+    assert stored.count() == 10
+    by_year = stored.where(F.col("period_year") != refresh.OTHER_ROWS)
+    assert {(r.period_year, r.period_date) for r in by_year.collect()} == {
+        (y, dt.date(y, 12, 31)) for y in (1999, 2019, 2020)}
+
+
 def test_session_across_midnight_and_batches(spark, scratch):
     import datetime as dt
     src = os.path.join(scratch, "src")
